@@ -32,9 +32,16 @@ def read_change_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CHANGE_LOG_SCHEMA).parquet(path)
 
 
-def read_change_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a folder of landed change-log parquet files with the declared schema."""
+def read_change_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                           file_glob: str | None = None) -> DataFrame:
+    """Stream a folder of landed change-log parquet files with the declared schema.
+
+    ``file_glob`` restricts the files picked up, e.g. one table among several
+    in a shared folder.
+    """
     reader = spark.readStream.schema(CHANGE_LOG_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
