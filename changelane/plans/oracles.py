@@ -11,9 +11,21 @@ from importlib import resources
 
 # job name -> SQL file under changelane/plans/sql
 ORACLE_FILES = {
+    "assign_keys": "event_keys.sql",
+    "payload_fingerprint": "payload_fingerprints.sql",
+    "order_change_counts": "changes_per_order.sql",
+    "message_trace_totals": "payload_totals_per_table.sql",
+    "table_op_mix": "events_per_table_op.sql",
+    "anomaly_counts": "daily_anomalies.sql",
+    "key_kind_summary": "keys_per_table_and_kind.sql",
 }
 
 
+def _read(name: str) -> str:
+    return (resources.files("changelane.plans") / "sql" / name).read_text()
+
+
 def oracle_queries() -> dict[str, str]:
-    base = resources.files("changelane.plans") / "sql"
-    return {job: (base / fname).read_text() for job, fname in ORACLE_FILES.items()}
+    """Job name -> DuckDB SQL; ``{event_keys}`` expands to the keying statement."""
+    keys = _read("event_keys.sql").rstrip().rstrip(";")
+    return {job: _read(f).replace("{event_keys}", keys) for job, f in ORACLE_FILES.items()}
