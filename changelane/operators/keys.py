@@ -134,3 +134,12 @@ def assign_keys(df: DataFrame, rules: Iterable[KeyRule], value: str = "value") -
     """Every input row once, with a non-null ``key``, its ``key_kind`` and the value unchanged."""
     out = with_keys(df, rules, value)
     return out.drop(E.EVENT)
+
+
+def typed_rule_key(image: Column, rule: KeyRule) -> Column:
+    """Rule key of a typed row image (a struct), as keying its business envelope gives.
+
+    Integer and string key columns render the same digits and text as in the
+    JSON envelope, so no serialisation round trip is needed.
+    """
+    return F.concat(F.lit(rule.prefix), E.nz(image[rule.column].cast("string")))

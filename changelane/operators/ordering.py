@@ -20,6 +20,7 @@ from changelane.functions import events as E
 from changelane.functions.murmur import kafka_partition
 from changelane.functions.positions import has_replay_position, log_order, order_position
 from changelane.operators.keys import with_keys
+from changelane.session import checkpoint_root
 from changelane.sources.config import KeyRule
 
 # Width, in landing offsets, of the chunks an audit processes independently.
@@ -92,7 +93,11 @@ def key_ordered_partitions(df: DataFrame, rules: Iterable[KeyRule], partitions:
     """Each key in one partition (chosen from the key alone), its events in log order."""
     keyed = with_keys(df, rules)
     laid = with_partition(keyed.withColumn("_ord", log_order(F.col("seq"))), partitions)
-    laid = laid.select("partition", "key", "seq", "value", "_ord")
+    # Range partitioning samples its input before shuffling it; a reliable
+    # checkpoint (in the cluster's checkpoint folder) keeps that from parsing
+    # the log twice and gives retries a short lineage.
+    checkpoint_root(df.sparkSession)
+    laid = laid.select("partition", "key", "seq", "value", "_ord").checkpoint(eager=True)
     out = with_offsets(laid, "partition", [F.col("key"), F.col("_ord")])
     return out.select("partition", "offset", "key", "seq", "value")
 

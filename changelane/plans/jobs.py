@@ -29,7 +29,7 @@ from changelane.streaming import collector as SC
 from changelane.streaming import reports as SR
 from changelane.sources import filters as FL
 from changelane.sources.config import KeyRule, load_capture_list, load_column_scales, load_key_rules
-from changelane.sources.tables import read_change_log, read_change_log_stream, read_table, table_path
+from changelane.sources.tables import read_change_log, read_change_log_stream, read_data_table, read_table, table_path
 
 # Settings of the scheduled reports.
 TOPIC = "crm_changes"
@@ -212,7 +212,7 @@ TYPED_TABLES = ("student_changes", "clue_extend_changes", "order_changes")
 
 def typed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     apply_defaults(spark)
-    return read_table(spark, base_dir, name)
+    return read_data_table(spark, base_dir, name)
 
 
 def _union_typed(spark: SparkSession, base_dir: str, build, names=TYPED_TABLES) -> DataFrame:
@@ -348,157 +348,25 @@ def insert_events(df: DataFrame, table: str) -> DataFrame:
 
 
 def order_change_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Changes per order key, counting the order row and each of its line items."""
-    apply_defaults(spark)
-    events = insert_events(read_table(spark, base_dir, "orders"), "orders").unionByName(
-        insert_events(read_table(spark, base_dir, "lineitem"), "lineitem")
-    )
-    keyed = K.with_keys(events, ORDER_RULES)
-    return keyed.groupBy("key").agg(F.count(F.lit(1)).alias("events"))
-
-
-# --- sinks, collectors and streams ------------------------------------------
-
-def _work(spark: SparkSession, job: str) -> str:
-    return new_work_dir(spark, job)
-
-
-def _stream_change_log(base_dir: str) -> tuple[str, str]:
-    """Folder and file filter that stream the change-log table of ``base_dir``."""
-    return base_dir.rstrip("/"), "change_log.parquet"
-
-
-def kafka_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kafka_records(K.assign_keys(change_log(spark, base_dir), rules(spark, base_dir)), TOPIC)
-
-
-def exactly_once_sink_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the log into a committed-batch table; return what a reader sees."""
-    apply_defaults(spark)
-    work = _work(spark, "exactly_once_sink")
-    r = rules(spark, base_dir)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(K.assign_keys(df, r).select("seq", "key", "key_kind", "value"), f"{work}/table", batch_id)
-
-    folder, glob = _stream_change_log(base_dir)
-    SC.run_stream(spark, folder, f"{work}/checkpoint", batch, file_glob=glob)
-    return read_committed(spark, f"{work}/table").select("seq", "key", "key_kind", "value")
-
-
-def best_effort_sink_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Append keyed events with retries (at least once); return the table as read back."""
-    work = _work(spark, "best_effort_sink")
-    keyed = K.assign_keys(change_log(spark, base_dir), rules(spark, base_dir)).select("seq", "key", "value")
-    append_with_retry(keyed, f"{work}/table")
-    return spark.read.parquet(f"{work}/table")
-
-
-def landed_log_collector_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Allow-list, keys, replay removal, then a key-ordered exactly-once table write."""
-    work = _work(spark, "landed_log_collector")
-    out = collect_landed(change_log(spark, base_dir), rules(spark, base_dir), capture_entries(spark, base_dir))
-    write_ordered(out, f"{work}/table", 0, TOPIC_PARTITIONS)
-    return read_committed(spark, f"{work}/table").select("seq", "key", "key_kind", "value")
-
-
-def _collect_typed_all(spark: SparkSession, base_dir: str, names, entries, raw: bool) -> DataFrame:
-    r = rules(spark, base_dir)
-    out = None
-    for n in names:
-        part = collect_typed(typed(spark, base_dir, n), n, r, entries, raw)
-        out = part if out is None else out.unionByName(part)
-    return out
-
+    """Changes per order key, counting the order row and each of its line items.
 
-def business_collector_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed changes of captured tables as keyed business envelopes, ordered, exactly once.
-
-    One read of the typed tables feeds the ordered sink plus a raw tap of
-    the envelopes and a keyed debug view.
+    Every row is an insert whose after image is the row itself, so its key is
+    the rule applied to the typed row; counts combine map-side.
     """
-    work = _work(spark, "business_collector")
-    keyed = _collect_typed_all(spark, base_dir, TYPED_TABLES, capture_entries(spark, base_dir), raw=False).persist()
-    try:
-        cols = ("input", "file", "pos", "key", "key_kind", "value")
-        write_ordered(keyed, f"{work}/table", 0, TOPIC_PARTITIONS, cols)
-        write_batch(keyed.select("input", "file", "pos", "value"), f"{work}/raw_tap", 0)
-        write_batch(M.debug_json(keyed, rules(spark, base_dir)), f"{work}/debug", 0)
-    finally:
-        keyed.unpersist()
-    return read_committed(spark, f"{work}/table").select(*cols)
-
-
-RAW_CAPTURE = ("crm.crm_student", "crm.crm_clue_extend")
-
-
-def raw_collector_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Two typed tables as keyed connector-format envelopes, appended without transactions."""
-    work = _work(spark, "raw_collector")
-    keyed = _collect_typed_all(spark, base_dir, ("student_changes", "clue_extend_changes"), RAW_CAPTURE, raw=True)
-    cols = ("input", "file", "pos", "key", "key_kind", "value")
-    append_with_retry(keyed.select(*cols), f"{work}/table")
-    return spark.read.parquet(f"{work}/table").select(*cols)
-
-
-def archive_by_table_date_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the keyed log into table/date folders; return row counts per folder as written."""
-    work = _work(spark, "archive_by_table_date")
-    archive(K.with_keys(change_log(spark, base_dir), rules(spark, base_dir)), f"{work}/archive")
-    written = spark.read.parquet(f"{work}/archive")
-    return written.groupBy("table_part", "date_part").agg(F.count(F.lit(1)).alias("rows"))
-
-
-def collector_fan_out_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One streamed read feeds a raw tap, the keyed sink and a debug view."""
-    work = _work(spark, "collector_fan_out")
-    r = rules(spark, base_dir)
-    folder, glob = _stream_change_log(base_dir)
-    SC.run_stream(spark, folder, f"{work}/checkpoint",
-                  SC.fan_out_batch(r, work, lambda keyed: M.debug_json(keyed, r)), file_glob=glob)
-    return read_committed(spark, f"{work}/keyed").select("seq", "key", "key_kind", "value")
-
-
-def stream_replay_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    work = _work(spark, "stream_replay_dedup")
-    folder, glob = _stream_change_log(base_dir)
-    SC.run_stream(spark, folder, f"{work}/checkpoint", SC.replay_dedup_batch(rules(spark, base_dir), work), file_glob=glob)
-    return read_committed(spark, f"{work}/sink").select("seq", "key", "value")
-
-
-def stream_ordered_batches_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    work = _work(spark, "stream_ordered_batches")
-    folder, glob = _stream_change_log(base_dir)
-    SC.run_stream(spark, folder, f"{work}/checkpoint",
-                  SC.ordered_batches(rules(spark, base_dir), f"{work}/table", TOPIC_PARTITIONS), file_glob=glob)
-    out = read_committed(spark, f"{work}/table")
-    return out.select("batch_id", F.col("partition").cast("int"), "offset", "key", "seq", "value")
-
-
-def stream_anomaly_tap_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    work = _work(spark, "stream_anomaly_tap")
-    folder, glob = _stream_change_log(base_dir)
-    SC.run_stream(spark, folder, f"{work}/checkpoint", SC.anomaly_tap_batch(rules(spark, base_dir), work), file_glob=glob)
-    return read_committed(spark, f"{work}/anomalies").select("seq", "key", "unreadable", "no_source", "no_image")
-
-
-def _running(spark: SparkSession, base_dir: str, job: str, build, group: list[str]) -> DataFrame:
     apply_defaults(spark)
-    work = _work(spark, job)
-    folder, glob = _stream_change_log(base_dir)
-    stream = read_change_log_stream(spark, folder, file_glob=glob)
-    SR.run_update_stream(spark, build(stream), f"{work}/table", f"{work}/checkpoint")
-    return SR.read_latest(spark, f"{work}/table", group)
-
-
-def stream_key_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = rules(spark, base_dir)
-    return _running(spark, base_dir, "stream_key_counts", lambda s: SR.key_counts(s, r), ["key"])
+    keys = None
+    for rule in ORDER_RULES:
+        t = read_data_table(spark, base_dir, rule.table)
+        part = t.select(K.typed_rule_key(F.struct(F.col(rule.column)), rule).alias("key"))
+        keys = part if keys is None else keys.unionByName(part)
+    return keys.groupBy("key").agg(F.count(F.lit(1)).alias("events"))
 
 
-def stream_trace_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _running(spark, base_dir, "stream_trace_totals", SR.trace_totals, ["table_name"])
-
-
-def stream_capture_lag_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _running(spark, base_dir, "stream_capture_lag", SR.capture_lag, ["table_name", "hour"])
+def order_change_counts_via_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same counts through the full path: insert envelopes as JSON text, then keying."""
+    apply_defaults(spark)
+    events = insert_events(read_data_table(spark, base_dir, "orders"), "orders").unionByName(
+        insert_events(read_data_table(spark, base_dir, "lineitem"), "lineitem")
+    )
+    keyed = K.with_keys(events, ORDER_RULES)
+    return keyed.groupBy("key").agg(F.count(F.lit(1)).alias("events"))

@@ -27,9 +27,25 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def read_change_log(spark: SparkSession, path: str) -> DataFrame:
+def read_data_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read a data (not configuration) table, spread over the cluster's task slots."""
+    return spread(read_table(spark, base_dir, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a batch input into at least ``min_partitions`` tasks when it has fewer.
+
+    Parsing JSON is CPU-bound; a log stored as a few large row groups would
+    otherwise be parsed by a few tasks.  Inputs with enough file splits (the
+    normal case for a large log) are returned untouched, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def read_change_log(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """Read a landed change log with its declared schema; every row is kept as stored."""
-    return spark.read.schema(CHANGE_LOG_SCHEMA).parquet(path)
+    return spread(spark.read.schema(CHANGE_LOG_SCHEMA).parquet(path), min_partitions)
 
 
 def read_change_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,

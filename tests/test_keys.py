@@ -77,3 +77,30 @@ def test_key_does_not_depend_on_partitioning(spark, small_dir):
 def test_raw_and_business_envelopes_agree(spark, mid_dir):
     out = jobs.raw_business_key_agreement_job(spark, mid_dir)
     assert out.where(~F.col("agree")).count() == 0
+
+
+def test_typed_order_keys_equal_envelope_keys(spark, small_dir):
+    fast = jobs.order_change_counts_job(spark, small_dir)
+    full = jobs.order_change_counts_via_envelopes(spark, small_dir)
+    assert fast.exceptAll(full).count() == 0 and full.exceptAll(fast).count() == 0
+    rows = jobs.read_table(spark, small_dir, "orders").count() + jobs.read_table(spark, small_dir, "lineitem").count()
+    assert fast.agg(F.sum("events")).first()[0] == rows
+
+
+def test_approx_distinct_keys_exact_for_small_groups(spark, mid_dir):
+    from changelane.operators.keys import with_keys as wk
+    from changelane.operators.monitor import approx_distinct_keys
+    from changelane.functions import events as E
+
+    log = jobs.change_log(spark, mid_dir)
+    exact = wk(log, CRM_KEY_RULES).groupBy(E.source_table().alias("table_name"), F.to_date("landed_at").alias("day")).agg(
+        F.count_distinct("key").alias("exact"))
+    est = approx_distinct_keys(log, CRM_KEY_RULES)
+    cond = est["table_name"].eqNullSafe(exact["table_name"]) & (est["day"] == exact["day"])
+    rows = est.join(exact, cond, "full").select(est["keys"], exact["exact"]).collect()
+    assert all(r.keys is not None and r.exact is not None for r in rows)
+    for r in rows:
+        if r.exact <= 100:
+            assert r.keys == r.exact
+        else:
+            assert abs(r.keys - r.exact) <= 0.05 * r.exact

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from changelane.operators.keys import with_keys
 from changelane.plans import jobs
 from changelane.sources.config import CRM_KEY_RULES
+from changelane.sources.tables import read_change_log, table_path
 
 
 def _plan(df):
@@ -12,7 +13,8 @@ def _plan(df):
 
 
 def test_keying_parses_once_without_exchange(spark, small_dir):
-    keyed = with_keys(jobs.change_log(spark, small_dir), CRM_KEY_RULES)
+    log = read_change_log(spark, table_path(small_dir, "change_log"), min_partitions=1)
+    keyed = with_keys(log, CRM_KEY_RULES)
     filtered = keyed.where(F.col("key_kind") != "rule").select("seq", "key")
     plan = _plan(filtered)
     typed_parses = plan.count("StructField(source,MapType")
