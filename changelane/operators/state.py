@@ -86,7 +86,3 @@ def replica_view(state: DataFrame) -> DataFrame:
         F.col("position.pos").alias("pos"), F.col("position.row").alias("row"),
     )
 
-
-def entity_history_order(df: DataFrame, rules: Iterable[KeyRule]) -> DataFrame:
-    """Keyed events with their log-order sort key, for per-entity timelines."""
-    return with_keys(df, rules).withColumn("_ord", log_order(F.col("seq")))
