@@ -102,14 +102,19 @@ def key_ordered_partitions(df: DataFrame, rules: Iterable[KeyRule], partitions:
     return out.select("partition", "offset", "key", "seq", "value")
 
 
-def ordered_layout(keyed: DataFrame, partitions: int) -> DataFrame:
-    """Physical layout for writing: ``partitions`` tasks, keys whole, log order within.
-
-    Needs ``key``, ``seq`` and the parsed event.  Unlike ``with_offsets`` it is
-    a single shuffle; a hot key's partition is as large as the key itself.
+def ordered_layout(keyed: DataFrame, partitions: int, tasks: int | None = None) -> DataFrame:
+    """Physical layout for writing: keys whole per ``partition``, log order within.
+
+    Needs ``key``, ``seq`` and the parsed event.  Rows are range-partitioned on
+    (partition, key, log order) over ``tasks`` tasks (default: the session's
+    shuffle partitions), so a hot key is spread over consecutive tasks rather
+    than piled into one.  Written with ``partitionBy("partition")``, each
+    partition folder holds its keys in order across files taken in name order.
     """
+    n = tasks or int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid = with_partition(keyed.withColumn("_ord", log_order(F.col("seq"))), partitions)
-    return laid.repartition(partitions, "partition").sortWithinPartitions("partition", "key", "_ord").drop("_ord")
+    cols = [F.col("partition"), F.col("key"), F.col("_ord")]
+    return laid.repartitionByRange(n, *cols).sortWithinPartitions(*cols).drop("_ord")
 
 
 def partition_balance(df: DataFrame, rules: Iterable[KeyRule], partitions: int = 12) -> DataFrame:

@@ -37,3 +37,35 @@ def test_append_with_retry_never_loses_rows(spark):
 
     assert append_with_retry(df, path, attempts=3, backoff_s=0, on_attempt=flaky) == 2
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == list(range(10))
+
+
+def test_ordered_write_keeps_keys_whole_and_in_log_order(spark, odd_dir):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    from changelane.plans import jobs
+    from changelane.plans.collectors import collect_landed, write_ordered
+    from tests import brute
+
+    table = new_work_dir(spark, "test_ordered_write")
+    out = collect_landed(jobs.change_log(spark, odd_dir), jobs.rules(spark, odd_dir), jobs.capture_entries(spark, odd_dir))
+    # Few keys per task: force many tasks so hot keys span several files.
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        assert write_ordered(out, table, 0, 12)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    seen_in = {}
+    total = 0
+    for folder in sorted(glob.glob(f"{table}/data/batch_id=0/partition=*")):
+        last = {}
+        for f in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
+            for r in pq.read_table(f).to_pylist():
+                total += 1
+                assert seen_in.setdefault(r["key"], folder) == folder
+                k = brute.log_order_key(r["seq"], brute.parse(r["value"]))
+                assert last.get(r["key"], k) <= k
+                last[r["key"]] = k
+    assert total == read_committed(spark, table).count()
