@@ -41,7 +41,7 @@ def twos_complement_base64_long(u: Column) -> Column:
 
 
 def py_twos_complement_b64(d: Decimal | None, scale: int) -> str | None:
-    """Reference encoder for one value, for tests and local checks."""
+    """Plain-Python encoder for one value, for tests and local checks."""
     if d is None:
         return None
     u = int(d.scaleb(scale))

@@ -32,13 +32,13 @@ VECTORS = {"21": -973932308, "foobar": -790332482, "a-little-bit-long-string": -
            "lkjh234lh9fiuh90y23oiuhsafujhadof229phr9h19h89h8": -58897971}
 
 
-def test_reference_vectors():
+def test_published_vectors():
     for text, want in VECTORS.items():
         got = py_murmur2(text.encode())
         assert (got - (1 << 32) if got >= 1 << 31 else got) == want
 
 
-def test_spark_matches_reference(spark):
+def test_spark_matches_python(spark):
     keys = list(VECTORS) + ["", "a", "ab", "abc", "student_100000001", "学生😊", "order_null", "x" * 301]
     df = spark.createDataFrame([(k,) for k in keys], "key string")
     for r in df.select("key", murmur2("key").alias("h"), kafka_partition("key", 12).alias("p")).collect():
