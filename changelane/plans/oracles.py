@@ -12,6 +12,25 @@ from importlib import resources
 # job name -> SQL file under changelane/plans/sql
 ORACLE_FILES = {
     "assign_keys": "event_keys.sql",
+    "entity_key": "rule_keys.sql",
+    "default_key": "default_keys.sql",
+    "position_key": "position_keys.sql",
+    "content_key": "content_keys.sql",
+    "error_key": "error_keys.sql",
+    "replay_dedup": "first_copy_per_position.sql",
+    "compacted_latest": "last_event_per_key.sql",
+    "filter_captured_tables": "captured_or_nameless.sql",
+    "filter_tables_by_pattern": "pattern_listed_or_nameless.sql",
+    "changes_after_mark": "after_start_mark.sql",
+    "parse_envelope": "envelope_fields.sql",
+    "message_trace": "trace_per_event.sql",
+    "anomaly_report": "flagged_events.sql",
+    "hot_keys_top": "top_keys.sql",
+    "replay_report": "repeated_positions.sql",
+    "schema_drift": "image_members.sql",
+    "per_key_order_audit": "order_inversions_per_key.sql",
+    "parent_moves": "child_parent_moves.sql",
+    "landed_log_collector": "collected_landed_log.sql",
     "payload_fingerprint": "payload_fingerprints.sql",
     "order_change_counts": "changes_per_order.sql",
     "message_trace_totals": "payload_totals_per_table.sql",
@@ -26,6 +45,6 @@ def _read(name: str) -> str:
 
 
 def oracle_queries() -> dict[str, str]:
-    """Job name -> DuckDB SQL; ``{event_keys}`` expands to the keying statement."""
-    keys = _read("event_keys.sql").rstrip().rstrip(";")
-    return {job: _read(f).replace("{event_keys}", keys) for job, f in ORACLE_FILES.items()}
+    """Job name -> DuckDB SQL; ``{keyed_events}`` expands to the shared keyed-events statement."""
+    keyed = _read("keyed_events.sql").rstrip().rstrip(";")
+    return {job: _read(f).replace("{keyed_events}", keyed) for job, f in ORACLE_FILES.items()}

@@ -1,50 +1,2 @@
 -- Business key and key kind of every landed event (DuckDB).
-WITH p AS (
-    SELECT seq, value, j, j IS NOT NULL AS ok
-    FROM (SELECT seq, value,
-                 CASE WHEN coalesce(json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT', false)
-                      THEN value END AS j
-          FROM change_log)
-), q AS (
-    SELECT seq, value, ok,
-           CASE WHEN json_type(j, '$.source') = 'OBJECT' THEN json_extract(j, '$.source') END AS s,
-           CASE WHEN json_type(j, '$.after') = 'OBJECT' THEN json_extract(j, '$.after')
-                WHEN json_type(j, '$.before') = 'OBJECT' THEN json_extract(j, '$.before') END AS img,
-           json_extract_string(j, '$.ts_ms') AS ts,
-           json_extract_string(j, '$.op') AS op,
-           substr(sha256(coalesce(value, 'null')), 1, 16) AS fp
-    FROM p
-), r AS (
-    SELECT q.*,
-           json_extract_string(s, '$.table') AS t,
-           json_extract_string(s, '$.file') AS file,
-           json_extract_string(s, '$.pos') AS pos,
-           json_extract_string(s, '$.row') AS "row",
-           json_extract_string(s, '$.ts_ms') AS sts
-    FROM q
-), k AS (
-    SELECT r.*, kr.prefix, kr.key_column,
-           CASE WHEN ts IS NOT NULL AND regexp_full_match(ts, '-?[0-9]+') AND CAST(ts AS HUGEINT) <> 0 THEN CAST(ts AS HUGEINT)
-                WHEN sts IS NOT NULL AND regexp_full_match(sts, '-?[0-9]+') AND CAST(sts AS HUGEINT) <> 0 THEN CAST(sts AS HUGEINT)
-                ELSE 0 END AS tsv
-    FROM r LEFT JOIN key_rules kr ON kr.table_name = r.t AND r.img IS NOT NULL
-)
-SELECT seq,
-       CASE WHEN NOT ok THEN 'error-' || fp
-            WHEN img IS NOT NULL AND prefix IS NOT NULL
-                THEN prefix || coalesce(json_extract_string(img, '$."' || key_column || '"'), 'null')
-            WHEN img IS NOT NULL
-                THEN coalesce(nullif(t, ''), 'unknown_table') || '_' || coalesce(json_extract_string(img, '$.id'), 'null')
-            WHEN ts IS NOT NULL AND NOT regexp_full_match(ts, '-?[0-9]+') THEN 'error-' || fp
-            WHEN (file IS NOT NULL AND file <> '') OR pos IS NOT NULL OR "row" IS NOT NULL OR tsv <> 0
-                THEN 'unknown-' || CAST(tsv AS VARCHAR) || '-' || coalesce(file, 'null') || '-' || coalesce(pos, 'null')
-                     || '-' || coalesce("row", 'null') || '-' || coalesce(op, 'null')
-            ELSE 'unknown-' || fp END AS key,
-       CASE WHEN NOT ok THEN 'error'
-            WHEN img IS NOT NULL AND prefix IS NOT NULL THEN 'rule'
-            WHEN img IS NOT NULL THEN 'default'
-            WHEN ts IS NOT NULL AND NOT regexp_full_match(ts, '-?[0-9]+') THEN 'error'
-            WHEN (file IS NOT NULL AND file <> '') OR pos IS NOT NULL OR "row" IS NOT NULL OR tsv <> 0 THEN 'position'
-            ELSE 'content' END AS key_kind,
-       value
-FROM k
+SELECT seq, key, key_kind, value FROM ({keyed_events})

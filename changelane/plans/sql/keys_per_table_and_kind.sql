@@ -1,12 +1,3 @@
 -- Events and distinct keys per source table and key kind (DuckDB).
-WITH keyed AS (
-{event_keys}
-), t AS (
-    SELECT seq, CASE WHEN json_type(j, '$.source') = 'OBJECT' THEN json_extract_string(j, '$.source.table') END AS table_name
-    FROM (SELECT seq, CASE WHEN coalesce(json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT', false)
-                           THEN value END AS j
-          FROM change_log)
-)
-SELECT t.table_name, keyed.key_kind, count(*) AS events, count(DISTINCT keyed.key) AS distinct_keys
-FROM keyed JOIN (SELECT DISTINCT * FROM t) t USING (seq)
-GROUP BY 1, 2
+SELECT t AS table_name, key_kind, count(*) AS events, count(DISTINCT key) AS distinct_keys
+FROM ({keyed_events}) GROUP BY 1, 2

@@ -9,7 +9,7 @@ import pytest
 from changelane.plans import jobs
 from changelane.plans.oracles import oracle_queries
 
-TABLES = ("change_log", "key_rules", "orders", "lineitem")
+TABLES = ("change_log", "key_rules", "capture_list", "orders", "lineitem")
 
 
 def _norm(v):
