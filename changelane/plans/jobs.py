@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from changelane.functions.decimals import decode_decimal_base64, insert_point
 from changelane.functions.normalize import BUSINESS, normalize, to_json_text
 from changelane.operators import envelopes as EN
+from changelane.operators.arrivals import late_arrivals
 from changelane.operators import inspect as I
 from changelane.operators import keys as K
 from changelane.operators import monitor as M
@@ -166,6 +167,10 @@ def approx_distinct_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.approx_distinct_keys(change_log(spark, base_dir), rules(spark, base_dir))
 
 
+def late_arrivals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return late_arrivals(change_log(spark, base_dir))
+
+
 def replay_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return O.replay_report(change_log(spark, base_dir))
 
