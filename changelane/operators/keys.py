@@ -143,3 +143,62 @@ def typed_rule_key(image: Column, rule: KeyRule) -> Column:
     JSON envelope, so no serialisation round trip is needed.
     """
     return F.concat(F.lit(rule.prefix), E.nz(image[rule.column].cast("string")))
+
+
+def _typed_member_text(image: Column, image_type, name: str) -> Column:
+    """Text of an image member as keying its business envelope reads it ('null' when absent)."""
+    from pyspark.sql.types import ArrayType, MapType, StructType
+
+    from changelane.functions.normalize import BUSINESS, normalize, to_json_text
+
+    if name not in image_type.fieldNames():
+        return F.lit("null")
+    dtype = image_type[name].dataType
+    c = normalize(image[name], dtype, BUSINESS)
+    if isinstance(dtype, (StructType, ArrayType, MapType)):
+        c = F.when(c.isNotNull(), to_json_text(c, BUSINESS))
+    return E.nz(c.cast("string"))
+
+
+def typed_keys(df: DataFrame, rules: Iterable[KeyRule], value: str = "value", op_text: Column | None = None) -> DataFrame:
+    """``key`` and ``key_kind`` of typed change records, equal to keying their envelope text.
+
+    ``df`` has the typed columns (op, ts_ms, source, before, after) and the
+    rendered envelope in ``value`` (used only for content fingerprints).
+    ``op_text`` is the op as the envelope writes it (business envelopes write
+    'unknown' for a missing op).  No JSON is parsed.
+    """
+    rules = tuple(rules)
+    img_t = df.schema["after"].dataType
+    image = F.coalesce(F.col("after"), F.col("before"))
+    table = F.col("source.table")
+    has_image = image.isNotNull()
+    rule_key = None
+    for r in rules:
+        k = F.concat(F.lit(r.prefix), _typed_member_text(image, img_t, r.column))
+        rule_key = F.when(table == r.table, k) if rule_key is None else rule_key.when(table == r.table, k)
+    has_rule = table.isin([r.table for r in rules]) if rules else F.lit(False)
+    default = F.concat(
+        F.coalesce(F.nullif(table, F.lit("")), F.lit("unknown_table")), F.lit("_"), _typed_member_text(image, img_t, "id")
+    )
+    ts, sts = F.col("ts_ms"), F.col("source.ts_ms")
+    tsv = F.when(ts.isNotNull() & (ts != 0), ts).when(sts.isNotNull() & (sts != 0), sts).otherwise(F.lit(0).cast("bigint"))
+    file, pos, row = F.col("source.file"), F.col("source.pos"), F.col("source.row")
+    positioned = (file.isNotNull() & (file != "")) | pos.isNotNull() | row.isNotNull() | (tsv != 0)
+    op = F.col("op") if op_text is None else op_text
+    position = F.concat_ws(
+        "-", F.lit("unknown"), tsv.cast("string"), E.nz(file), E.nz(pos.cast("string")), E.nz(row.cast("string")), E.nz(op)
+    )
+    kind = (
+        F.when(has_image & has_rule, F.lit("rule"))
+        .when(has_image, F.lit("default"))
+        .when(positioned, F.lit("position"))
+        .otherwise(F.lit("content"))
+    )
+    key = (
+        F.when(kind == "rule", rule_key)
+        .when(kind == "default", default)
+        .when(kind == "position", position)
+        .otherwise(F.concat(F.lit("unknown-"), E.payload_fingerprint(F.col(value))))
+    )
+    return df.withColumn("key_kind", kind).withColumn("key", key)

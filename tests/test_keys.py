@@ -104,3 +104,24 @@ def test_approx_distinct_keys_exact_for_small_groups(spark, mid_dir):
             assert r.keys == r.exact
         else:
             assert abs(r.keys - r.exact) <= 0.05 * r.exact
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+@pytest.mark.parametrize("raw", [False, True])
+def test_typed_keys_equal_keys_of_envelope_text(spark, request, folder, raw):
+    from changelane.operators.envelopes import business_envelope_text, raw_envelope_text
+    from changelane.operators.keys import typed_keys
+
+    base = request.getfixturevalue(folder)
+    for name in jobs.TYPED_TABLES:
+        df = jobs.typed(spark, base, name)
+        text = raw_envelope_text(df) if raw else business_envelope_text(df)
+        env = df.select("*", text.alias("value"), F.monotonically_increasing_id().alias("rid"))
+        op_text = F.col("op") if raw else F.coalesce(F.col("op"), F.lit("unknown"))
+        fast = typed_keys(env, CRM_KEY_RULES, "value", op_text).select("rid", "key", "key_kind")
+        slow = with_keys(env.select("rid", "value"), CRM_KEY_RULES).select("rid", "key", "key_kind")
+        env.persist()
+        try:
+            assert fast.exceptAll(slow).count() == 0, name
+        finally:
+            env.unpersist()
