@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from changelane.functions import events as E
 from changelane.functions.murmur import kafka_partition
-from changelane.functions.positions import has_replay_position, log_order, order_position
+from changelane.functions.positions import file_number, has_replay_position, log_order, order_position
 from changelane.operators.keys import with_keys
 from changelane.session import checkpoint_root
 from changelane.sources.config import KeyRule
@@ -42,6 +42,22 @@ def replay_group():
     )
 
 
+def with_delivery_columns(keyed: DataFrame) -> DataFrame:
+    """Add the small per-event columns delivery needs, so the parsed event can be dropped.
+
+    ``_ord`` is the log-order sort key, ``_rid`` the replay identity (JSON
+    text of the full position and op, null without one) and ``_fno`` the
+    binlog file number.  Carrying these instead of the parsed images keeps
+    later shuffles to the payload and a few numbers.
+    """
+    return keyed.select(
+        "*",
+        log_order(F.col("seq")).alias("_ord"),
+        F.when(has_replay_position(), F.to_json(replay_group())).alias("_rid"),
+        file_number().alias("_fno"),
+    )
+
+
 def drop_replays(keyed: DataFrame, keep: Iterable[str] = ("seq", "key", "value")) -> DataFrame:
     """Keep the first-landed (smallest seq) copy of each replayed full position.
 
@@ -51,11 +67,15 @@ def drop_replays(keyed: DataFrame, keep: Iterable[str] = ("seq", "key", "value")
     only the copies of one event.
     """
     keep = list(keep)
-    if E.EVENT not in keyed.columns:
-        keyed = E.with_event(keyed)
+    if "_rid" in keyed.columns:
+        group = F.col("_rid")
+    else:
+        if E.EVENT not in keyed.columns:
+            keyed = E.with_event(keyed)
+        group = F.when(has_replay_position(), F.to_json(replay_group()))
     g = keyed.select(
-        replay_group().alias("_g"),
-        F.when(~has_replay_position(), F.col("seq")).alias("_s"),
+        group.alias("_g"),
+        F.when(group.isNull(), F.col("seq")).alias("_s"),
         F.struct(*keep).alias("_r"),
         F.col("seq"),
     )
@@ -112,7 +132,9 @@ def ordered_layout(keyed: DataFrame, partitions: int, tasks: int | None = None)
     partition folder holds its keys in order across files taken in name order.
     """
     n = tasks or int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = with_partition(keyed.withColumn("_ord", log_order(F.col("seq"))), partitions)
+    if "_ord" not in keyed.columns:
+        keyed = keyed.withColumn("_ord", log_order(F.col("seq")))
+    laid = with_partition(keyed, partitions)
     cols = [F.col("partition"), F.col("key"), F.col("_ord")]
     return laid.repartitionByRange(n, *cols).sortWithinPartitions(*cols).drop("_ord")
 
