@@ -32,6 +32,7 @@ ORACLE_FILES = {
     "parent_moves": "child_parent_moves.sql",
     "landed_log_collector": "collected_landed_log.sql",
     "late_arrivals": "landed_behind_greater_positions.sql",
+    "archive_by_table_date": "rows_per_table_day.sql",
     "payload_fingerprint": "payload_fingerprints.sql",
     "order_change_counts": "changes_per_order.sql",
     "message_trace_totals": "payload_totals_per_table.sql",

@@ -27,9 +27,22 @@ def date_part() -> Column:
     return F.coalesce(F.when(sts.isNotNull(), day), F.lit(NONE))
 
 
-def archive(keyed: DataFrame, path: str) -> None:
-    """Write keyed events (seq, key, key_kind, value) under table/date folders."""
+def archive(keyed: DataFrame, path: str, seq_block: int = 1 << 20, max_records_per_file: int = 5_000_000) -> None:
+    """Write keyed events (seq, key, key_kind, value) under table/date folders.
+
+    Rows of one folder are split by blocks of ``seq_block`` landing offsets,
+    so a hot table-day is written by as many tasks as it spans blocks while a
+    small folder stays in one file; files are capped at
+    ``max_records_per_file`` rows.
+    """
     out = keyed.select(
         "seq", "key", "key_kind", "value", table_part().alias("table_part"), date_part().alias("date_part")
     )
-    out.repartition("table_part", "date_part").write.mode("overwrite").partitionBy("table_part", "date_part").parquet(path)
+    salt = F.floor(F.col("seq") / seq_block)
+    (
+        out.repartition("table_part", "date_part", salt)
+        .write.mode("overwrite")
+        .option("maxRecordsPerFile", max_records_per_file)
+        .partitionBy("table_part", "date_part")
+        .parquet(path)
+    )
