@@ -90,3 +90,56 @@ def test_decimal_decode_matches_python(spark, mid_dir):
                 want[(r.seq, side, col, text)] += 1
     got = Counter(tuple(r) for r in jobs.decimal_decode_job(spark, mid_dir).collect())
     assert got == want
+
+
+def _pos(r):
+    return (r.source["file"], r.source["pos"]) if r.source is not None else (None, None)
+
+
+def test_column_jobs_match_python(spark, odd_dir):
+    st = jobs.typed(spark, odd_dir, "student_changes")
+    after_t = st.schema["after"].dataType
+    rows = [r for r in st.collect() if r.after is not None]
+
+    def col(r, name, as_json=False):
+        v = render(r.after[name], after_t[name].dataType, False)
+        return json.loads(json.dumps(v)) if v is not None else None
+
+    def norm(v):
+        return json.loads(v) if isinstance(v, str) and v[:1] in "[{" else v
+
+    checks = {
+        "decimal_plain": lambda r: (*_pos(r), col(r, "deposit"), col(r, "commission_rate"), col(r, "lifetime_value")),
+        "binary_base64": lambda r: (*_pos(r), col(r, "avatar_md5"), col(r, "id_card_scan")),
+        "struct_normalize": lambda r: (*_pos(r), col(r, "address")),
+        "map_normalize": lambda r: (*_pos(r), col(r, "coupon_balance"), col(r, "ext")),
+    }
+    for job, fn in checks.items():
+        got = Counter(json.dumps([norm(v) for v in r], sort_keys=True) for r in getattr(jobs, f"{job}_job")(spark, odd_dir).collect())
+        want = Counter(json.dumps(list(fn(r)), sort_keys=True) for r in rows)
+        assert got == want, job
+
+    cl = jobs.typed(spark, odd_dir, "clue_extend_changes")
+    want = Counter(json.dumps([*_pos(r), render(r.after, cl.schema["after"].dataType, False)], sort_keys=True)
+                   for r in cl.collect() if r.after is not None)
+    got = Counter(json.dumps([r.file, r.pos, json.loads(r.image)], sort_keys=True) for r in jobs.json_encode_job(spark, odd_dir).collect())
+    assert got == want
+
+    od = jobs.typed(spark, odd_dir, "order_changes")
+    want = Counter(json.dumps(["student_changes", *_pos(r), col(r, "exam_scores"), col(r, "tags")], sort_keys=True) for r in rows)
+    want.update(json.dumps(["order_changes", *_pos(r), render(r.after["sku_lines"], od.schema["after"].dataType["sku_lines"].dataType, False), None],
+                           sort_keys=True) for r in od.collect() if r.after is not None)
+    got = Counter(json.dumps([r.input, r.file, r.pos, norm(r.scores), norm(r.tags)], sort_keys=True)
+                  for r in jobs.array_normalize_job(spark, odd_dir).collect())
+    assert got == want
+
+
+def test_op_code_and_promote_source(spark, odd_dir):
+    want_op, want_src = Counter(), Counter()
+    for name in jobs.TYPED_TABLES:
+        for r in jobs.typed(spark, odd_dir, name).collect():
+            want_op[(name, *_pos(r), r.op if r.op is not None else "unknown")] += 1
+            s = r.source
+            want_src[(name, *_pos(r), s["db"] if s else None, s["table"] if s else None)] += 1
+    assert Counter(tuple(r) for r in jobs.op_code_job(spark, odd_dir).collect()) == want_op
+    assert Counter(tuple(r) for r in jobs.promote_source_job(spark, odd_dir).collect()) == want_src
