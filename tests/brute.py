@@ -51,3 +51,51 @@ def log_order_key(seq, obj):
 
 def fingerprint(value):
     return hashlib.sha256(("null" if value is None else value).encode("utf-8")).hexdigest()[:16]
+
+
+def _text(v):
+    """A JSON member as keying reads it: string content, numbers as written, 'null' when missing."""
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, (dict, list)):
+        return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+    return str(v)
+
+
+def _is_int(v):
+    if isinstance(v, bool):
+        return False
+    if isinstance(v, int):
+        return True
+    return isinstance(v, str) and re.fullmatch(r"-?[0-9]+", v) is not None
+
+
+def business_key(value, rules):
+    """(key, key_kind) of one landed value, following the key steps in order."""
+    fp = fingerprint(value)
+    obj = parse(value)
+    if obj is None:
+        return "error-" + fp, "error"
+    after, before = obj.get("after"), obj.get("before")
+    img = after if isinstance(after, dict) else before if isinstance(before, dict) else None
+    s = src(obj)
+    t = s.get("table") if s else None
+    t = None if t is None else _text(t)
+    if img is not None:
+        if t in rules:
+            prefix, column = rules[t]
+            return prefix + _text(img.get(column)), "rule"
+        return (t if t else "unknown_table") + "_" + _text(img.get("id")), "default"
+    ts = obj.get("ts_ms")
+    if ts is not None and not _is_int(ts):
+        return "error-" + fp, "error"
+    sts = (s or {}).get("ts_ms")
+    tsv = int(ts) if ts is not None and int(ts) != 0 else int(sts) if _is_int(sts) and int(sts) != 0 else 0
+    s = s or {}
+    f = s.get("file")
+    if (f is not None and _text(f) != "") or s.get("pos") is not None or s.get("row") is not None or tsv != 0:
+        parts = ["unknown", str(tsv), _text(f), _text(s.get("pos")), _text(s.get("row")), _text(obj.get("op"))]
+        return "-".join(parts), "position"
+    return "unknown-" + fp, "content"

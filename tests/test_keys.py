@@ -125,3 +125,63 @@ def test_typed_keys_equal_keys_of_envelope_text(spark, request, folder, raw):
             assert fast.exceptAll(slow).count() == 0, name
         finally:
             env.unpersist()
+
+
+def _random_events(n, seed=7):
+    # Made-up events mixing every member type and kind of damage the keys must survive.
+    import json
+    import random
+
+    rnd = random.Random(seed)
+    tables = ["crm_student", "crm_follow", "crm_order", "crm_clue_extend", "audit_log", "", " crm_student",
+              "CRM_STUDENT", None, 5]
+    images = [None, {}, {"id": 7}, {"id": "x"}, {"student_id": 9}, {"trade_no": "007"}, {"clue_id": True},
+              {"id": None}, "str", [1], {"id": {"a": 1}}, {"id": 18446744073709551615}]
+    out = []
+    for i in range(n):
+        r = rnd.random()
+        if r < 0.05:
+            out.append(rnd.choice([None, "", "null", "{bad", "[1]", '"s"', "5", '{"op":"c","after":{"id":1}']))
+            continue
+        ev = {}
+        if rnd.random() < 0.8:
+            ev["op"] = rnd.choice(["c", "u", "d", "t", "r", None, 5])
+        if rnd.random() < 0.8:
+            ev["ts_ms"] = rnd.choice([None, 0, 1000, 1780272084421, "abc", "12", -3])
+        if rnd.random() < 0.85:
+            if rnd.random() < 0.1:
+                ev["source"] = rnd.choice([None, "str", [1]])
+            else:
+                src = {}
+                for k, choices in (("table", tables), ("db", ["crm", "crm_archive", None]),
+                                   ("file", [None, "", "mysql-bin.000003", "x"]), ("pos", [None, 0, 154, "7"]),
+                                   ("row", [None, 0, 2]), ("ts_ms", [None, 0, 900, "q"])):
+                    if rnd.random() < 0.7:
+                        src[k] = rnd.choice(choices)
+                ev["source"] = src
+        for side in ("before", "after"):
+            if rnd.random() < 0.6:
+                ev[side] = rnd.choice(images)
+        out.append(json.dumps(ev, separators=(",", ":")))
+    return out
+
+
+def test_random_events_match_plain_python_keys(spark):
+    from tests import brute
+
+    values = _random_events(3000)
+    rules = {r.table: (r.prefix, r.column) for r in CRM_KEY_RULES}
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "seq bigint, value string")
+    got = {r.seq: (r.key, r.key_kind) for r in assign_keys(df, CRM_KEY_RULES).collect()}
+    bad = [(v, got[i], brute.business_key(v, rules)) for i, v in enumerate(values) if got[i] != brute.business_key(v, rules)]
+    assert not bad, bad[:5]
+
+
+def test_collector_independent_of_partitioning(spark, odd_dir):
+    from changelane.plans.collectors import collect_landed
+
+    log = jobs.change_log(spark, odd_dir)
+    r, e = jobs.rules(spark, odd_dir), jobs.capture_entries(spark, odd_dir)
+    a = collect_landed(log, r, e).select("seq", "key", "key_kind", "value")
+    b = collect_landed(log.repartition(13), r, e).select("seq", "key", "key_kind", "value")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -81,3 +81,28 @@ def test_order_audit_matches_brute_force_with_tiny_chunks(spark, small_dir):
 def test_partition_balance_sums(spark, small_dir):
     out = jobs.partition_balance_job(spark, small_dir)
     assert out.agg(F.sum("events")).first()[0] == jobs.change_log(spark, small_dir).count()
+
+
+def test_replica_matches_brute_force(spark, odd_dir):
+    rules = {r.table for r in CRM_KEY_RULES}
+    best = {}
+    for r in jobs.change_log(spark, odd_dir).select("seq", "value").collect():
+        o = brute.parse(r.value)
+        s = brute.src(o)
+        p = brute.order_position(o)
+        if not s or s.get("db") != "crm" or s.get("table") not in rules or p is None:
+            continue
+        a, b = o.get("after"), o.get("before")
+        img = a if isinstance(a, dict) else b if isinstance(b, dict) else None
+        if img is None or img.get("id") is None:
+            continue
+        k = (s["table"], brute._text(img["id"]))
+        cand = ((p, r.seq), o.get("op"), img, s.get("file"))
+        if k not in best or cand[0] > best[k][0]:
+            best[k] = cand
+    want = {}
+    for (t, rid), ((p, _), op, img, f) in best.items():
+        if op != "d":
+            want[(t, rid)] = ({m: None if v is None else brute._text(v) for m, v in img.items()}, f, p[1], p[2])
+    got = {(r.table_name, r.row_id): (dict(r.image), r.file, r.pos, r.row) for r in jobs.replica_upsert_job(spark, odd_dir).collect()}
+    assert got == want
