@@ -21,7 +21,7 @@ from changelane.operators import monitor as M
 from changelane.operators import ordering as O
 from changelane.operators import state as S
 from changelane.functions import events as E
-from changelane.plans.collectors import collect_landed, collect_typed, write_ordered
+from changelane.plans.collectors import TYPED_COLUMNS, collect_landed, write_ordered
 from changelane.session import apply_defaults, new_work_dir
 from changelane.sinks.archive import archive
 from changelane.sinks.kafka import kafka_records
@@ -30,7 +30,14 @@ from changelane.streaming import collector as SC
 from changelane.streaming import reports as SR
 from changelane.sources import filters as FL
 from changelane.sources.config import KeyRule, load_capture_list, load_column_scales, load_key_rules
-from changelane.sources.tables import read_change_log, read_change_log_stream, read_data_table, read_table, table_path
+from changelane.sources.tables import (
+    read_change_log,
+    read_change_log_stream,
+    read_data_table,
+    read_table,
+    read_typed_changes_stream,
+    table_path,
+)
 
 # Settings of the scheduled reports.
 TOPIC = "crm_changes"
@@ -422,43 +429,34 @@ def landed_log_collector_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_committed(spark, f"{work}/table").select("seq", "key", "key_kind", "value")
 
 
-def _collect_typed_all(spark: SparkSession, base_dir: str, names, entries, raw: bool) -> DataFrame:
-    r = rules(spark, base_dir)
-    out = None
-    for n in names:
-        part = collect_typed(typed(spark, base_dir, n), n, r, entries, raw)
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def business_collector_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed changes of captured tables as keyed business envelopes, ordered, exactly once.
+    """Typed changes of captured tables as keyed business envelopes, streamed exactly once.
 
-    One read of the typed tables feeds the ordered sink plus a raw tap of
-    the envelopes and a keyed debug view.
+    The typed tables are read as streams; each micro-batch is written in key
+    order to a committed-batch table, with a raw tap of the envelopes and a
+    keyed debug view.  A restart on the same checkpoint resumes after the
+    last committed batch.
     """
+    apply_defaults(spark)
     work = _work(spark, "business_collector")
-    keyed = _collect_typed_all(spark, base_dir, TYPED_TABLES, capture_entries(spark, base_dir), raw=False).persist()
-    try:
-        cols = ("input", "file", "pos", "key", "key_kind", "value")
-        write_ordered(keyed, f"{work}/table", 0, TOPIC_PARTITIONS, cols)
-        write_batch(keyed.select("input", "file", "pos", "value"), f"{work}/raw_tap", 0)
-        write_batch(M.debug_json(keyed, rules(spark, base_dir)), f"{work}/debug", 0)
-    finally:
-        keyed.unpersist()
-    return read_committed(spark, f"{work}/table").select(*cols)
+    sources = [(n, read_typed_changes_stream(spark, base_dir, n)) for n in TYPED_TABLES]
+    SC.run_typed_collector(spark, sources, rules(spark, base_dir), capture_entries(spark, base_dir),
+                           work, f"{work}/checkpoint", TOPIC_PARTITIONS)
+    return read_committed(spark, f"{work}/table").select(*TYPED_COLUMNS)
 
 
 RAW_CAPTURE = ("crm.crm_student", "crm.crm_clue_extend")
 
 
 def raw_collector_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Two typed tables as keyed connector-format envelopes, appended without transactions."""
+    """Two typed tables as keyed connector-format envelopes, streamed and appended without transactions."""
+    apply_defaults(spark)
     work = _work(spark, "raw_collector")
-    keyed = _collect_typed_all(spark, base_dir, ("student_changes", "clue_extend_changes"), RAW_CAPTURE, raw=True)
-    cols = ("input", "file", "pos", "key", "key_kind", "value")
-    append_with_retry(keyed.select(*cols), f"{work}/table")
-    return spark.read.parquet(f"{work}/table").select(*cols)
+    names = ("student_changes", "clue_extend_changes")
+    sources = [(n, read_typed_changes_stream(spark, base_dir, n)) for n in names]
+    SC.run_typed_collector(spark, sources, rules(spark, base_dir), RAW_CAPTURE, work, f"{work}/checkpoint",
+                           TOPIC_PARTITIONS, raw=True)
+    return spark.read.parquet(f"{work}/table").select(*TYPED_COLUMNS)
 
 
 def archive_by_table_date_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -472,10 +470,8 @@ def archive_by_table_date_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def collector_fan_out_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """One streamed read feeds a raw tap, the keyed sink and a debug view."""
     work = _work(spark, "collector_fan_out")
-    r = rules(spark, base_dir)
     folder, glob = _stream_change_log(base_dir)
-    SC.run_stream(spark, folder, f"{work}/checkpoint",
-                  SC.fan_out_batch(r, work, lambda keyed: M.debug_json(keyed, r)), file_glob=glob)
+    SC.run_stream(spark, folder, f"{work}/checkpoint", SC.fan_out_batch(rules(spark, base_dir), work), file_glob=glob)
     return read_committed(spark, f"{work}/keyed").select("seq", "key", "key_kind", "value")
 
 

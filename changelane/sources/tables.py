@@ -69,3 +69,9 @@ def read_typed_changes(spark: SparkSession, path: str) -> DataFrame:
     The schema is taken from the parquet footer, which declares it exactly.
     """
     return spark.read.parquet(path)
+
+
+def read_typed_changes_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Stream one typed change table of ``base_dir`` with the schema its files declare."""
+    schema = read_table(spark, base_dir, name).schema
+    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))

@@ -35,3 +35,24 @@ def test_typed_collectors(spark, odd_dir, name, raw):
     else:
         assert got == want
     assert not any(r[5] and '"db":"crm_archive"' in r[5] for r in got)
+
+
+def test_typed_collector_taps_carry_sink_keys(spark, odd_dir):
+    import json
+
+    from changelane.session import new_work_dir
+    from changelane.sinks.tables import read_committed
+    from changelane.sources.tables import read_typed_changes_stream
+    from changelane.streaming.collector import run_typed_collector
+
+    work = new_work_dir(spark, "test_typed_taps")
+    sources = [(n, read_typed_changes_stream(spark, odd_dir, n)) for n in jobs.TYPED_TABLES]
+    run_typed_collector(spark, sources, jobs.rules(spark, odd_dir), jobs.capture_entries(spark, odd_dir),
+                        work, f"{work}/ck", 12)
+    table = Counter((r.key, r.value) for r in read_committed(spark, f"{work}/table").collect())
+    debug = Counter()
+    for r in read_committed(spark, f"{work}/debug").collect():
+        d = json.loads(r.debug)
+        debug[(d["key"], json.dumps(d["value"], sort_keys=True))] += 1
+    assert debug == Counter({(k, json.dumps(json.loads(v), sort_keys=True)): n for (k, v), n in table.items()})
+    assert read_committed(spark, f"{work}/raw_tap").count() == sum(table.values())
