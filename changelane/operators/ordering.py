@@ -47,14 +47,14 @@ def with_delivery_columns(keyed: DataFrame) -> DataFrame:
 
     ``_ord`` is the log-order sort key, ``_rid`` the replay identity (JSON
     text of the full position and op, null without one) and ``_fno`` the
-    binlog file number.  Carrying these instead of the parsed images keeps
+    binlog file number (-1 when the file name carries none).  Carrying these instead of the parsed images keeps
     later shuffles to the payload and a few numbers.
     """
     return keyed.select(
         "*",
         log_order(F.col("seq")).alias("_ord"),
         F.when(has_replay_position(), F.to_json(replay_group())).alias("_rid"),
-        file_number().alias("_fno"),
+        F.coalesce(file_number(), F.lit(-1).cast("bigint")).alias("_fno"),
     )
 
 

@@ -1,8 +1,8 @@
 """Table sinks with explicit delivery guarantees.
 
 Exactly once (``write_batch`` / ``read_committed``): every batch is written to
-its own folder ``data/batch_id=N`` with overwrite, and only then a commit
-record for N is appended to ``_commits``.  Readers see the union of committed
+its own folder ``data/batch_id=N`` with overwrite, and only then its commit
+record ``_commits/batch_id=N`` is written.  Readers see the union of committed
 batches, so a batch that failed before its commit is invisible, and its retry
 replaces the folder instead of adding to it.  Streaming jobs call
 ``write_batch`` from ``foreachBatch`` with Spark's batch id, which is stable
@@ -36,14 +36,28 @@ def _data_dir(table_dir: str) -> str:
 def committed_ids(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """Committed batch ids of a table (one row per batch), or None before the first commit."""
     try:
-        return spark.read.schema("batch_id bigint").json(_commit_dir(table_dir)).distinct()
+        ids = spark.read.schema("committed boolean, batch_id bigint").option(
+            "basePath", _commit_dir(table_dir)
+        ).json(_commit_dir(table_dir))
     except AnalysisException:
         return None
+    return ids.select("batch_id").distinct()
 
 
 def is_committed(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
-    ids = committed_ids(spark, table_dir)
-    return ids is not None and not ids.where(F.col("batch_id") == batch_id).isEmpty()
+    """Whether batch ``batch_id`` is committed: one path lookup, whatever the table's age."""
+    try:
+        spark.read.schema("committed boolean").json(f"{_commit_dir(table_dir)}/batch_id={batch_id}")
+    except AnalysisException:
+        return False
+    return True
+
+
+def commit(spark: SparkSession, table_dir: str, batch_id: int) -> None:
+    """Write the commit record of one batch (idempotent)."""
+    spark.range(1).select(F.lit(True).alias("committed")).coalesce(1).write.mode("overwrite").json(
+        f"{_commit_dir(table_dir)}/batch_id={batch_id}"
+    )
 
 
 def write_batch(
@@ -63,9 +77,7 @@ def write_batch(
     writer.parquet(f"{_data_dir(table_dir)}/batch_id={batch_id}")
     if before_commit is not None:
         before_commit(batch_id)
-    spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id")).coalesce(1).write.mode(
-        "append"
-    ).json(_commit_dir(table_dir))
+    commit(spark, table_dir, batch_id)
     return True
 
 
