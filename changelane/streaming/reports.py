@@ -65,13 +65,12 @@ def read_latest(spark: SparkSession, out_dir: str, group: list[str]) -> DataFram
     return latest.select(*group, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def run_update_stream(spark: SparkSession, agg: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Run a streaming aggregation in update mode until the available input is done."""
-    q = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(upsert_batch(out_dir))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def run_update_stream(spark: SparkSession, agg: DataFrame, out_dir: str, checkpoint: str,
+                      processing_time: str | None = None):
+    """Run a streaming aggregation in update mode (until the input is done, or continuously)."""
+    writer = agg.writeStream.outputMode("update").foreachBatch(upsert_batch(out_dir)).option("checkpointLocation", checkpoint)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    q = writer.trigger(availableNow=True).start()
     q.awaitTermination()
+    return q

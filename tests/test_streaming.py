@@ -79,3 +79,16 @@ def test_streaming_collector_resumes_without_repeats(spark):
     assert seqs == [1, 2, 2, 3, 5, 6]
     assert out.where(F.col("key").isNull()).count() == 0
     assert len(rows) == 9
+
+
+def test_processing_time_trigger_keeps_running_until_stopped(spark):
+    work = new_work_dir(spark, "test_stream_continuous")
+    rows = _batches(spark, f"{work}/landing")
+    q = SC.run_stream(spark, f"{work}/landing", f"{work}/ck", SC.replay_dedup_batch(CRM_KEY_RULES, f"{work}/out"),
+                      processing_time="1 second")
+    try:
+        q.processAllAvailable()
+        assert q.isActive
+    finally:
+        q.stop()
+    assert 0 < read_committed(spark, f"{work}/out/sink").count() <= len(rows)
