@@ -63,40 +63,49 @@ def capture_entries(spark: SparkSession, base_dir: str):
 # --- reading, filtering, parsing -------------------------------------------
 
 def read_change_log_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landed change log exactly as stored (declared schema, malformed rows kept)."""
     return change_log(spark, base_dir)
 
 
 def changes_after_mark_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Skip history: events positioned after the configured start mark, plus unpositioned events."""
     return FL.changes_after_mark(change_log(spark, base_dir), FL.position_mark(*START_MARK))
 
 
 def filter_captured_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events of allow-listed db.table entries; events without a table name pass."""
     return FL.filter_captured_tables(change_log(spark, base_dir), capture_entries(spark, base_dir))
 
 
 def filter_tables_by_pattern_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events whose db.table fully matches an allow-list pattern in the configured database."""
     return FL.filter_tables_by_pattern(change_log(spark, base_dir), PATTERN_DATABASE, TABLE_PATTERNS)
 
 
 def parse_envelope_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Envelope fields of every event (op, ts_ms, source position, which images exist)."""
     return I.parse_envelope(change_log(spark, base_dir))
 
 
 def row_image_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chosen row image of every event (after, else before) as a text map."""
     return I.row_image(change_log(spark, base_dir))
 
 
 def payload_fingerprint_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 16-hex-digit SHA-256 fingerprint of every payload, used by fallback keys."""
     return I.payload_fingerprints(change_log(spark, base_dir))
 
 
 def opaque_passthrough_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every value forwarded as text ('null' for SQL NULL), flagged when it is a change envelope."""
     return I.opaque_passthrough(change_log(spark, base_dir))
 
 
 # --- business keys -----------------------------------------------------------
 
 def assign_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every event with its business key and key kind, value unchanged."""
     out = K.assign_keys(change_log(spark, base_dir), rules(spark, base_dir))
     return out.select("seq", "key", "key_kind", "value")
 
@@ -107,105 +116,129 @@ def _keys_of_kind(spark: SparkSession, base_dir: str, kinds: tuple[str, ...]) ->
 
 
 def entity_key_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events keyed by their table's rule (children take the parent's key)."""
     k = _keys_of_kind(spark, base_dir, ("rule",))
     return k.select("seq", E.source_table().alias("table_name"), "key")
 
 
 def default_key_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events with a row image but no rule for their table, keyed <table>_<id>."""
     k = _keys_of_kind(spark, base_dir, ("default",))
     return k.select("seq", E.source_table().alias("table_name"), "key")
 
 
 def position_key_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Image-less events keyed by their log position."""
     return _keys_of_kind(spark, base_dir, ("position",)).select("seq", "key")
 
 
 def content_key_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Image-less events without any position, keyed by payload fingerprint."""
     return _keys_of_kind(spark, base_dir, ("content",)).select("seq", "key")
 
 
 def error_key_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unreadable events, keyed by payload fingerprint so they are still delivered."""
     return _keys_of_kind(spark, base_dir, ("error",)).select("seq", "key")
 
 
 def key_kind_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events and distinct keys per source table and key kind: how much of the log falls back."""
     return M.key_kind_summary(change_log(spark, base_dir), rules(spark, base_dir))
 
 
 def parent_moves_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Child-row updates that move the row to another parent key."""
     return S.parent_moves(change_log(spark, base_dir), rules(spark, base_dir))
 
 
 # --- monitoring ----------------------------------------------------------------
 
 def debug_json_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Debug records {key, value} of every event."""
     return M.debug_json(change_log(spark, base_dir), rules(spark, base_dir))
 
 
 def message_trace_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Key, source table and UTF-8 payload size of every event."""
     return M.message_trace(change_log(spark, base_dir), rules(spark, base_dir))
 
 
 def message_trace_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source table: events, payload bytes and the largest payload."""
     return M.message_trace_totals(change_log(spark, base_dir))
 
 
 def anomaly_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events that are unreadable, lack a source or lack a row image (still delivered)."""
     return M.anomaly_report(change_log(spark, base_dir), rules(spark, base_dir))
 
 
 def anomaly_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily counts of landed events and of each anomaly kind, for alerting."""
     return M.anomaly_counts(change_log(spark, base_dir))
 
 
 def hot_keys_top_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty busiest business keys and their share of the log (ordered-delivery skew)."""
     return M.hot_keys_top(change_log(spark, base_dir), rules(spark, base_dir), 20)
 
 
 def table_op_mix_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readable events by source database, table and operation."""
     return M.table_op_mix(change_log(spark, base_dir))
 
 
 def capture_lag_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate p50/p95/p99 and exact min/max capture lag per source table."""
     return M.capture_lag_quantiles(change_log(spark, base_dir))
 
 
 def approx_distinct_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct keys per source table and landing day (HLL sketches)."""
     return M.approx_distinct_keys(change_log(spark, base_dir), rules(spark, base_dir))
 
 
 def late_arrivals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events that landed after a greater position of their database, and how far behind."""
     return late_arrivals(change_log(spark, base_dir))
 
 
 def replay_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full positions delivered more than once, with how their copies differ."""
     return O.replay_report(change_log(spark, base_dir))
 
 
 def schema_drift_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row-image members seen per table, with first and last binlog time."""
     return M.schema_drift(change_log(spark, base_dir))
 
 
 def per_key_order_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys whose events landed out of log order, with inversion counts."""
     return O.per_key_order_audit(change_log(spark, base_dir), rules(spark, base_dir))
 
 
 def partition_balance_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events, keys, bytes and hot-key share per topic partition under the default partitioner."""
     return O.partition_balance(change_log(spark, base_dir), rules(spark, base_dir), TOPIC_PARTITIONS)
 
 
 # --- ordering, dedup, state -----------------------------------------------------
 
 def key_ordered_partitions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every event laid out by topic partition with dense offsets, each key whole and in log order."""
     return O.key_ordered_partitions(change_log(spark, base_dir), rules(spark, base_dir), TOPIC_PARTITIONS)
 
 
 def replay_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log without replays: first copy per full position and op; unpositioned events all kept."""
     keyed = K.with_keys(change_log(spark, base_dir), rules(spark, base_dir))
     return O.drop_replays(keyed, ("seq", "key", "value"))
 
 
 def compacted_latest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last event of every key in log order, with the key's event count (a compacted topic)."""
     return S.compacted_latest(change_log(spark, base_dir), rules(spark, base_dir))
 
 
@@ -236,6 +269,7 @@ def _union_typed(spark: SparkSession, base_dir: str, build, names=TYPED_TABLES)
 
 
 def op_code_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Operation code of every typed change record ('unknown' when missing)."""
     return _union_typed(
         spark, base_dir,
         lambda df, n: df.select(F.lit(n).alias("input"), *EN.position_columns(), EN.op_code(df).alias("op")),
@@ -243,6 +277,7 @@ def op_code_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def promote_source_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Source database and table of every typed change record as top-level columns."""
     def build(df, n):
         db, table = EN.promoted_source(df)
         return df.select(F.lit(n).alias("input"), *EN.position_columns(), db.alias("database"), table.alias("table_name"))
@@ -251,35 +286,42 @@ def promote_source_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def business_envelope_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Business-envelope JSON of every typed change record."""
     return _union_typed(spark, base_dir, EN.business_envelope)
 
 
 def raw_envelope_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connector-format JSON of every typed change record."""
     return _union_typed(spark, base_dir, EN.raw_envelope)
 
 
 def decimal_plain_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Student decimals rendered as plain text with their declared scale."""
     df = typed(spark, base_dir, "student_changes")
     cols = {"deposit": "deposit", "commission_rate": "commission_rate", "lifetime_value": "lifetime_value"}
     return EN.after_image_columns(df, cols)
 
 
 def binary_base64_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Student binary columns rendered as base64 without line breaks."""
     df = typed(spark, base_dir, "student_changes")
     return EN.after_image_columns(df, {"avatar_md5": "avatar_md5", "id_card_scan": "id_card_scan"})
 
 
 def struct_normalize_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Student address structs rendered as JSON with nested decimals as text."""
     df = typed(spark, base_dir, "student_changes")
     return EN.after_image_columns(df, {"address": "address"}, as_json=True)
 
 
 def map_normalize_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Student map columns rendered as JSON objects with string keys."""
     df = typed(spark, base_dir, "student_changes")
     return EN.after_image_columns(df, {"coupon_balance": "coupon_balance", "ext": "ext"}, as_json=True)
 
 
 def array_normalize_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Student score/tag arrays and order line arrays rendered as JSON arrays."""
     students = EN.after_image_columns(
         typed(spark, base_dir, "student_changes"), {"scores": "exam_scores", "tags": "tags"}, as_json=True
     ).select(F.lit("student_changes").alias("input"), "file", "pos", "scores", "tags")
@@ -290,6 +332,7 @@ def array_normalize_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def json_encode_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole clue row images rendered as business JSON."""
     return EN.image_json(typed(spark, base_dir, "clue_extend_changes"), "after")
 
 
@@ -396,6 +439,7 @@ def _stream_change_log(base_dir: str) -> tuple[str, str]:
 
 
 def kafka_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyed events as Kafka records for the change topic (UTF-8 key and value)."""
     return kafka_records(K.assign_keys(change_log(spark, base_dir), rules(spark, base_dir)), TOPIC)
 
 
@@ -476,6 +520,7 @@ def collector_fan_out_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_replay_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming replay removal with a 24-hour horizon on landing time."""
     work = _work(spark, "stream_replay_dedup")
     folder, glob = _stream_change_log(base_dir)
     SC.run_stream(spark, folder, f"{work}/checkpoint", SC.replay_dedup_batch(rules(spark, base_dir), work), file_glob=glob)
@@ -483,6 +528,7 @@ def stream_replay_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_ordered_batches_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every micro-batch laid out by topic partition with offsets, keys whole and in order."""
     work = _work(spark, "stream_ordered_batches")
     folder, glob = _stream_change_log(base_dir)
     SC.run_stream(spark, folder, f"{work}/checkpoint",
@@ -492,6 +538,7 @@ def stream_ordered_batches_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_anomaly_tap_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Side table of anomalous events written next to the streaming keyed sink."""
     work = _work(spark, "stream_anomaly_tap")
     folder, glob = _stream_change_log(base_dir)
     SC.run_stream(spark, folder, f"{work}/checkpoint", SC.anomaly_tap_batch(rules(spark, base_dir), work), file_glob=glob)
@@ -508,13 +555,16 @@ def _running(spark: SparkSession, base_dir: str, job: str, build, group: list[st
 
 
 def stream_key_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running event count per business key over the streamed log."""
     r = rules(spark, base_dir)
     return _running(spark, base_dir, "stream_key_counts", lambda s: SR.key_counts(s, r), ["key"])
 
 
 def stream_trace_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running per-table events and payload bytes over the streamed log."""
     return _running(spark, base_dir, "stream_trace_totals", SR.trace_totals, ["table_name"])
 
 
 def stream_capture_lag_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running capture lag per source table and landing hour over the streamed log."""
     return _running(spark, base_dir, "stream_capture_lag", SR.capture_lag, ["table_name", "hour"])
