@@ -370,6 +370,7 @@ def decimal_decode_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def raw_business_key_agreement_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Business and connector envelopes of the same typed change keyed alike, row by row."""
     r = rules(spark, base_dir)
 
     def build(df, n):
