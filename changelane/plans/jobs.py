@@ -64,7 +64,8 @@ def capture_entries(spark: SparkSession, base_dir: str):
 
 def read_change_log_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed change log exactly as stored (declared schema, malformed rows kept)."""
-    return change_log(spark, base_dir)
+    apply_defaults(spark)
+    return read_change_log(spark, table_path(base_dir, "change_log"), min_partitions=1)
 
 
 def changes_after_mark_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -342,7 +343,9 @@ def decimal_decode_job(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_change_log(spark, table_path(base_dir, "raw_change_log"))
     scales = load_column_scales(read_table(spark, base_dir, "column_scales"))
     schema = "source map<string,string>, before map<string,variant>, after map<string,variant>, _bad string"
-    p = raw.select("seq", F.from_json("value", schema, {"columnNameOfCorruptRecord": "_bad"}).alias("e"))
+    # Parse once below a one-element explode so the filter cannot re-inline the parser.
+    parsed = F.from_json("value", schema, {"columnNameOfCorruptRecord": "_bad"})
+    p = raw.select("seq", F.explode(F.array(parsed)).alias("e"))
     p = p.where(F.col("e").isNotNull() & F.col("e._bad").isNull())
     db, table = F.col("e.source")["db"], F.col("e.source")["table"]
     cells = []

@@ -27,3 +27,15 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     out = jobs.payload_fingerprint_job(spark, small_dir)
     plan = _plan(out)
     assert "ReadSchema: struct<seq:bigint,value:string>" in plan
+
+
+def test_reports_parse_each_event_once(spark, small_dir):
+    for job in ("anomaly_report", "replay_dedup", "compacted_latest", "per_key_order_audit", "schema_drift"):
+        plan = _plan(getattr(jobs, f"{job}_job")(spark, small_dir))
+        assert plan.count("StructField(source,MapType") == 1, job
+        assert "Python" not in plan and "ArrowEval" not in plan, job
+
+
+def test_raw_decimal_decoding_parses_once(spark, small_dir):
+    plan = _plan(jobs.decimal_decode_job(spark, small_dir))
+    assert plan.count("from_json(StructField(source,MapType") == 1
