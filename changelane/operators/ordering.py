@@ -47,8 +47,9 @@ def with_delivery_columns(keyed: DataFrame) -> DataFrame:
 
     ``_ord`` is the log-order sort key, ``_rid`` the replay identity (JSON
     text of the full position and op, null without one) and ``_fno`` the
-    binlog file number (-1 when the file name carries none).  Carrying these instead of the parsed images keeps
-    later shuffles to the payload and a few numbers.
+    binlog file number (-1 when the file name carries none).  Carrying these
+    instead of the parsed images keeps later shuffles to the payload and a
+    few numbers.
     """
     return keyed.select(
         "*",
@@ -125,7 +126,8 @@ def key_ordered_partitions(df: DataFrame, rules: Iterable[KeyRule], partitions:
 def ordered_layout(keyed: DataFrame, partitions: int, tasks: int | None = None) -> DataFrame:
     """Physical layout for writing: keys whole per ``partition``, log order within.
 
-    Needs ``key``, ``seq`` and the parsed event.  Rows are range-partitioned on
+    Needs ``key``, ``seq`` and either ``_ord`` (see ``with_delivery_columns``)
+    or the parsed event.  Rows are range-partitioned on
     (partition, key, log order) over ``tasks`` tasks (default: the session's
     shuffle partitions), so a hot key is spread over consecutive tasks rather
     than piled into one.  Written with ``partitionBy("partition")``, each
