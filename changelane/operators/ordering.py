@@ -90,13 +90,15 @@ def with_partition(keyed: DataFrame, partitions: int) -> DataFrame:
     return keyed.withColumn("partition", kafka_partition("key", partitions))
 
 
-def with_offsets(df: DataFrame, group: str, order: list, name: str = "offset") -> DataFrame:
+def with_offsets(df: DataFrame, group: str, order: list, name: str = "offset", few_groups: bool = True) -> DataFrame:
     """Dense 0-based offsets within each ``group`` value, following ``order``.
 
     A distributed index: rows are range-partitioned and sorted by
-    (group, order), each task numbers its own rows, and a small table of
-    per-(task, group) counts -- bounded by tasks x groups, not by data --
-    supplies the starting offset of every task's run.
+    (group, order), each task numbers its own rows, and a table of
+    per-(task, group) counts supplies the starting offset of every task's
+    run.  With ``few_groups`` (e.g. topic partitions) that table is bounded by
+    tasks x groups and is broadcast; otherwise (e.g. one group per key) it is
+    joined by a shuffle.
     """
     sort_cols = [F.col(group)] + list(order)
     ranged = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
@@ -104,7 +106,8 @@ def with_offsets(df: DataFrame, group: str, order: list, name: str = "offset") -
     runs = ranged.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     w = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_base", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-    joined = ranged.join(F.broadcast(runs.select("_pid", group, "_first", "_base")), ["_pid", group])
+    runs = runs.select("_pid", group, "_first", "_base")
+    joined = ranged.join(F.broadcast(runs) if few_groups else runs, ["_pid", group])
     return joined.withColumn(name, F.col("_base") + F.col("_mid") - F.col("_first")).drop(
         "_pid", "_mid", "_first", "_base"
     )

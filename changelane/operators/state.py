@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from changelane.functions import events as E
 from changelane.functions.positions import log_order, order_position
 from changelane.operators.keys import entity_key_of, rule_role, with_keys
+from changelane.session import checkpoint_root
 from changelane.sources.config import KeyRule
 
 
@@ -86,3 +87,26 @@ def replica_view(state: DataFrame) -> DataFrame:
         F.col("position.pos").alias("pos"), F.col("position.row").alias("row"),
     )
 
+
+
+def entity_history(df: DataFrame, rules: Iterable[KeyRule]) -> DataFrame:
+    """Each key's change history as ordered rows: key, ordinal (0-based, log order), events and event fields.
+
+    Exact copies (equal seq) count once.  Ordinals come from a distributed
+    index over (key, log order), so a hot key is numbered by many tasks and
+    never gathered into one row or one task.
+    """
+    from changelane.operators.ordering import with_offsets
+
+    keyed = with_keys(df, rules)
+    rows = keyed.select(
+        "key", "seq", E.source_table().alias("table_name"), E.op().alias("op"), E.src("file").alias("file"),
+        E.as_long(E.src("pos")).alias("pos"), E.as_long(E.src("row")).cast("int").alias("row"),
+        log_order(F.col("seq")).alias("_ord"),
+    ).dropDuplicates(["seq"])
+    checkpoint_root(df.sparkSession)
+    numbered = with_offsets(rows.checkpoint(eager=True), "key", [F.col("_ord")], "ordinal", few_groups=False)
+    counts = numbered.groupBy("key").agg(F.count(F.lit(1)).alias("events"))
+    return numbered.join(counts, "key").select(
+        "key", "ordinal", "events", "seq", "table_name", "op", "file", "pos", "row"
+    )

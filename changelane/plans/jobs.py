@@ -243,6 +243,11 @@ def compacted_latest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.compacted_latest(change_log(spark, base_dir), rules(spark, base_dir))
 
 
+def entity_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each key's change history as ordered rows (key, ordinal, events, seq, table_name, op, file, pos, row)."""
+    return S.entity_history(change_log(spark, base_dir), rules(spark, base_dir))
+
+
 def replica_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the log into a replica table (new version folder) and return its visible rows."""
     work = new_work_dir(spark, "replica_upsert")

@@ -106,3 +106,25 @@ def test_replica_matches_brute_force(spark, odd_dir):
             want[(t, rid)] = ({m: None if v is None else brute._text(v) for m, v in img.items()}, f, p[1], p[2])
     got = {(r.table_name, r.row_id): (dict(r.image), r.file, r.pos, r.row) for r in jobs.replica_upsert_job(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_entity_history_matches_brute_force(spark, odd_dir):
+    from changelane.operators.state import entity_history
+
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = entity_history(jobs.change_log(spark, odd_dir), CRM_KEY_RULES).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    by_seq = {}
+    for seq, key, value in _keyed_rows(spark, odd_dir):
+        by_seq[seq] = (key, value)
+    groups = defaultdict(list)
+    for seq, (key, value) in by_seq.items():
+        groups[key].append((brute.log_order_key(seq, brute.parse(value)), seq))
+    want = {}
+    for key, items in groups.items():
+        for i, (_, seq) in enumerate(sorted(items)):
+            want[(key, i)] = (len(items), seq)
+    assert {(r.key, r.ordinal): (r.events, r.seq) for r in got} == want
+    assert len(got) == len(want)
