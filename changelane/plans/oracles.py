@@ -33,6 +33,14 @@ ORACLE_FILES = {
     "landed_log_collector": "collected_landed_log.sql",
     "late_arrivals": "landed_behind_greater_positions.sql",
     "archive_by_table_date": "rows_per_table_day.sql",
+    "exactly_once_sink": "event_keys.sql",
+    "collector_fan_out": "event_keys.sql",
+    "best_effort_sink": "keyed_payloads.sql",
+    "stream_replay_dedup": "first_copy_per_position.sql",
+    "stream_anomaly_tap": "flagged_events.sql",
+    "stream_key_counts": "events_per_key.sql",
+    "stream_trace_totals": "payload_totals_per_table.sql",
+    "stream_capture_lag": "lag_per_table_hour.sql",
     "payload_fingerprint": "payload_fingerprints.sql",
     "order_change_counts": "changes_per_order.sql",
     "message_trace_totals": "payload_totals_per_table.sql",
