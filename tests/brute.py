@@ -1,9 +1,13 @@
 """Plain-Python statements of event semantics, used to check the Spark jobs."""
 
+import datetime as dt
 import hashlib
 import json
 import re
 
+EPOCH = dt.datetime(1970, 1, 1)
+MILLISECOND = dt.timedelta(milliseconds=1)
+
 
 def parse(value):
     """The event object, or None when the text is not a JSON object."""

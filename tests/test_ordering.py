@@ -128,3 +128,27 @@ def test_entity_history_matches_brute_force(spark, odd_dir):
             want[(key, i)] = (len(items), seq)
     assert {(r.key, r.ordinal): (r.events, r.seq) for r in got} == want
     assert len(got) == len(want)
+
+
+def test_capture_lag_quantiles_within_rank_tolerance(spark, mid_dir):
+    import bisect
+
+    lags = defaultdict(list)
+    for r in jobs.change_log(spark, mid_dir).select("landed_at", "value").collect():
+        o = brute.parse(r.value)
+        s = brute.src(o)
+        if not s or s.get("table") is None or not isinstance(s.get("ts_ms"), int) or isinstance(s.get("ts_ms"), bool):
+            continue
+        landed_ms = (r.landed_at - brute.EPOCH) // brute.MILLISECOND
+        lags[s["table"]].append((landed_ms - s["ts_ms"]) / 1000.0)
+    out = {r.table_name: r for r in jobs.capture_lag_quantiles_job(spark, mid_dir).collect()}
+    assert set(out) == set(lags)
+    for t, vals in lags.items():
+        vals.sort()
+        r, n = out[t], len(vals)
+        assert r.events == n and r.min_lag == vals[0] and r.max_lag == vals[-1]
+        for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            lo, hi = bisect.bisect_left(vals, v), bisect.bisect_right(vals, v)
+            assert lo < hi, (t, q)  # a value of the table
+            assert lo <= q * n + 0.01 * n + 1 and hi >= q * n - 0.01 * n - 1, (t, q)
+
