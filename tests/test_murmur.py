@@ -45,3 +45,34 @@ def test_spark_matches_python(spark):
         ref = py_murmur2(r.key.encode())
         assert r.h == ref
         assert r.p == (ref & 0x7FFFFFFF) % 12
+
+
+def test_partition_balance_matches_python(spark, odd_dir):
+    from collections import defaultdict
+
+    from changelane.plans import jobs
+
+    keyed = jobs.assign_keys_job(spark, odd_dir).collect()
+    per = defaultdict(lambda: defaultdict(int))
+    size = defaultdict(int)
+    for r in keyed:
+        p = (py_murmur2(r.key.encode()) & 0x7FFFFFFF) % 12
+        per[p][r.key] += 1
+        size[p] += len(("null" if r.value is None else r.value).encode("utf-8"))
+    want = {p: (sum(k.values()), len(k), size[p], max(k.values()) / sum(k.values())) for p, k in per.items()}
+    got = {r.partition: (r.events, r.distinct_keys, r.bytes, r.top_share) for r in jobs.partition_balance_job(spark, odd_dir).collect()}
+    assert got.keys() == want.keys()
+    for p in want:
+        assert got[p][:3] == want[p][:3] and abs(got[p][3] - want[p][3]) < 1e-12
+
+
+def test_kafka_records_round_trip(spark, odd_dir):
+    from collections import Counter
+
+    from changelane.plans import jobs
+
+    recs = jobs.kafka_records_job(spark, odd_dir).collect()
+    assert {r.topic for r in recs} == {"crm_changes"}
+    got = Counter((bytes(r.key).decode("utf-8"), bytes(r.value).decode("utf-8")) for r in recs)
+    want = Counter((r.key, "null" if r.value is None else r.value) for r in jobs.assign_keys_job(spark, odd_dir).collect())
+    assert got == want
