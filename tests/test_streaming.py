@@ -92,3 +92,26 @@ def test_processing_time_trigger_keeps_running_until_stopped(spark):
     finally:
         q.stop()
     assert 0 < read_committed(spark, f"{work}/out/sink").count() <= len(rows)
+
+
+def test_stream_ordered_batches_laws(spark, odd_dir):
+    from collections import Counter, defaultdict
+
+    from changelane.plans import jobs
+    from tests import brute
+
+    out = jobs.stream_ordered_batches_job(spark, odd_dir).collect()
+    want = Counter((r.seq, r.key, r.value) for r in jobs.assign_keys_job(spark, odd_dir).collect())
+    assert Counter((r.seq, r.key, r.value) for r in out) == want
+    home, runs = {}, defaultdict(list)
+    for r in out:
+        assert home.setdefault(r.key, r.partition) == r.partition
+        runs[(r.batch_id, r.partition)].append(r)
+    for rs in runs.values():
+        rs.sort(key=lambda r: r.offset)
+        assert [r.offset for r in rs] == list(range(len(rs)))
+        last = {}
+        for r in rs:
+            k = brute.log_order_key(r.seq, brute.parse(r.value))
+            assert last.get(r.key, k) <= k
+            last[r.key] = k
