@@ -132,16 +132,17 @@ def ordered_layout(keyed: DataFrame, partitions: int, tasks: int | None = None)
     Needs ``key``, ``seq`` and either ``_ord`` (see ``with_delivery_columns``)
     or the parsed event.  Rows are range-partitioned on
     (partition, key, log order) over ``tasks`` tasks (default: the session's
-    shuffle partitions), so a hot key is spread over consecutive tasks rather
-    than piled into one.  Written with ``partitionBy("partition")``, each
+    shuffle partitions, merged by adaptive execution when small), so a hot
+    key is spread over consecutive tasks rather than piled into one.  Written with ``partitionBy("partition")``, each
     partition folder holds its keys in order across files taken in name order.
     """
-    n = tasks or int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if "_ord" not in keyed.columns:
         keyed = keyed.withColumn("_ord", log_order(F.col("seq")))
     laid = with_partition(keyed, partitions)
     cols = [F.col("partition"), F.col("key"), F.col("_ord")]
-    return laid.repartitionByRange(n, *cols).sortWithinPartitions(*cols).drop("_ord")
+    # Without an explicit count adaptive execution may merge adjacent ranges of a small batch.
+    ranged = laid.repartitionByRange(tasks, *cols) if tasks else laid.repartitionByRange(*cols)
+    return ranged.sortWithinPartitions(*cols).drop("_ord")
 
 
 def partition_balance(df: DataFrame, rules: Iterable[KeyRule], partitions: int = 12) -> DataFrame:
