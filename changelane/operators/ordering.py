@@ -130,11 +130,12 @@ def ordered_layout(keyed: DataFrame, partitions: int, tasks: int | None = None)
     """Physical layout for writing: keys whole per ``partition``, log order within.
 
     Needs ``key``, ``seq`` and either ``_ord`` (see ``with_delivery_columns``)
-    or the parsed event.  Rows are range-partitioned on
-    (partition, key, log order) over ``tasks`` tasks (default: the session's
-    shuffle partitions, merged by adaptive execution when small), so a hot
-    key is spread over consecutive tasks rather than piled into one.  Written with ``partitionBy("partition")``, each
-    partition folder holds its keys in order across files taken in name order.
+    or the parsed event.  Rows are range-partitioned on (partition, key, log
+    order) over ``tasks`` tasks (default: the session's shuffle partitions,
+    merged by adaptive execution when small), so a hot key is spread over
+    consecutive tasks rather than piled into one.  Written with
+    ``partitionBy("partition")``, each partition folder holds its keys in
+    order across files taken in name order.
     """
     if "_ord" not in keyed.columns:
         keyed = keyed.withColumn("_ord", log_order(F.col("seq")))
