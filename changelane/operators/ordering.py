@@ -90,7 +90,8 @@ def with_partition(keyed: DataFrame, partitions: int) -> DataFrame:
     return keyed.withColumn("partition", kafka_partition("key", partitions))
 
 
-def with_offsets(df: DataFrame, group: str, order: list, name: str = "offset", few_groups: bool = True) -> DataFrame:
+def with_offsets(df: DataFrame, group: str, order: list, name: str = "offset", few_groups: bool = True,
+                 total: str | None = None) -> DataFrame:
     """Dense 0-based offsets within each ``group`` value, following ``order``.
 
     A distributed index: rows are range-partitioned and sorted by
@@ -98,7 +99,9 @@ def with_offsets(df: DataFrame, group: str, order: list, name: str = "offset", f
     per-(task, group) counts supplies the starting offset of every task's
     run.  With ``few_groups`` (e.g. topic partitions) that table is bounded by
     tasks x groups and is broadcast; otherwise (e.g. one group per key) it is
-    joined by a shuffle.
+    joined by a shuffle.  ``total`` names an optional column for the group's
+    row count, taken from the same table (no join on the group alone, which
+    would gather a hot group into one task).
     """
     sort_cols = [F.col(group)] + list(order)
     ranged = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
@@ -106,7 +109,11 @@ def with_offsets(df: DataFrame, group: str, order: list, name: str = "offset", f
     runs = ranged.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     w = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_base", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-    runs = runs.select("_pid", group, "_first", "_base")
+    extra = []
+    if total:
+        runs = runs.withColumn(total, F.sum("_cnt").over(Window.partitionBy(group)))
+        extra = [total]
+    runs = runs.select("_pid", group, "_first", "_base", *extra)
     joined = ranged.join(F.broadcast(runs) if few_groups else runs, ["_pid", group])
     return joined.withColumn(name, F.col("_base") + F.col("_mid") - F.col("_first")).drop(
         "_pid", "_mid", "_first", "_base"

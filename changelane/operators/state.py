@@ -105,8 +105,6 @@ def entity_history(df: DataFrame, rules: Iterable[KeyRule]) -> DataFrame:
         log_order(F.col("seq")).alias("_ord"),
     ).dropDuplicates(["seq"])
     checkpoint_root(df.sparkSession)
-    numbered = with_offsets(rows.checkpoint(eager=True), "key", [F.col("_ord")], "ordinal", few_groups=False)
-    counts = numbered.groupBy("key").agg(F.count(F.lit(1)).alias("events"))
-    return numbered.join(counts, "key").select(
-        "key", "ordinal", "events", "seq", "table_name", "op", "file", "pos", "row"
-    )
+    numbered = with_offsets(rows.checkpoint(eager=True), "key", [F.col("_ord")], "ordinal",
+                            few_groups=False, total="events")
+    return numbered.select("key", "ordinal", "events", "seq", "table_name", "op", "file", "pos", "row")

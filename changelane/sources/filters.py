@@ -23,17 +23,21 @@ def _nameless() -> Column:
     return ~E.is_event() | ~E.has_source() | t.isNull() | (t == "")
 
 
-def _keep(df: DataFrame, cond: Column) -> DataFrame:
+def _keep(df: DataFrame, cond: Column, keep_event: bool = False) -> DataFrame:
     cols = [c for c in df.columns if c != E.EVENT]
     parsed = df if E.EVENT in df.columns else E.with_event(df)
-    return parsed.where(cond).select(*cols)
+    return parsed.where(cond).select(*cols, *([E.EVENT] if keep_event else []))
 
 
-def filter_captured_tables(df: DataFrame, entries: Iterable[str]) -> DataFrame:
-    """Keep events whose ``db.table`` is an allow-list entry (exact match), and nameless events."""
+def filter_captured_tables(df: DataFrame, entries: Iterable[str], keep_event: bool = False) -> DataFrame:
+    """Keep events whose ``db.table`` is an allow-list entry (exact match), and nameless events.
+
+    With ``keep_event`` the parsed event column is handed on, so keying the
+    kept rows does not parse them again.
+    """
     full = F.concat(E.src("db"), F.lit("."), E.source_table())
     entries = sorted(set(entries))
-    return _keep(df, _nameless() | F.coalesce(full.isin(entries), F.lit(False)))
+    return _keep(df, _nameless() | F.coalesce(full.isin(entries), F.lit(False)), keep_event)
 
 
 def table_pattern(patterns: Iterable[str]) -> str:

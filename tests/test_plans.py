@@ -39,3 +39,10 @@ def test_reports_parse_each_event_once(spark, small_dir):
 def test_raw_decimal_decoding_parses_once(spark, small_dir):
     plan = _plan(jobs.decimal_decode_job(spark, small_dir))
     assert plan.count("from_json(StructField(source,MapType") == 1
+
+
+def test_allow_list_then_keys_parses_once(spark, small_dir):
+    from changelane.plans.collectors import collect_landed
+
+    out = collect_landed(jobs.change_log(spark, small_dir), jobs.rules(spark, small_dir), jobs.capture_entries(spark, small_dir))
+    assert _plan(out).count("StructField(source,MapType") == 1
