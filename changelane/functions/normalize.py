@@ -103,3 +103,8 @@ def to_json_text(c: Column, style: str = BUSINESS) -> Column:
     """Serialise a normalised struct/array/map: null fields omitted (business) or written (raw)."""
     opts = {"ignoreNullFields": "true" if style == BUSINESS else "false"}
     return F.to_json(c, opts)
+
+
+def normalize_frame(df, style: str = BUSINESS):
+    """Every column of ``df`` normalised (one projection, any depth)."""
+    return df.select(*[normalize(F.col(f"`{f.name}`"), f.dataType, style).alias(f.name) for f in df.schema.fields])

@@ -91,3 +91,44 @@ def image_json(df: DataFrame, side: str = "after") -> DataFrame:
     """file, pos and a whole row image as business JSON, for rows that have it."""
     img = normalize(F.col(side), _field_type(df, side), BUSINESS)
     return df.where(F.col(side).isNotNull()).select(*position_columns(), to_json_text(img, BUSINESS).alias("image"))
+
+
+def decode_decimal_members(raw_log: DataFrame, scales) -> DataFrame:
+    """Decimal members of connector-format images, decoded to plain text.
+
+    For every landed event that is a JSON object, every ``after``/``before``
+    image and every member listed in ``scales`` for the event's source
+    database and table: a JSON string is read as base64 two's-complement
+    bytes of the unscaled value, a JSON number is taken as written; both are
+    rendered with exactly the column's scale.  Returns seq, side,
+    column_name, value.  Images are parsed to variants so strings and numbers
+    stay distinguishable; the parse sits below a one-element explode so
+    filters cannot re-inline it.
+    """
+    from changelane.functions.decimals import decode_decimal_base64, insert_point
+
+    schema = "source map<string,string>, before map<string,variant>, after map<string,variant>, _bad string"
+    parsed = F.from_json("value", schema, {"columnNameOfCorruptRecord": "_bad"})
+    p = raw_log.select("seq", F.explode(F.array(parsed)).alias("e"))
+    p = p.where(F.col("e").isNotNull() & F.col("e._bad").isNull())
+    db, table = F.col("e.source")["db"], F.col("e.source")["table"]
+    cells = []
+    for side in ("after", "before"):
+        for sc in scales:
+            v = F.col(f"e.{side}")[sc.column]
+            hit = (db == sc.db) & (table == sc.table)
+            cells.append(
+                F.when(hit & v.isNotNull() & ~F.is_variant_null(v), F.struct(
+                    F.lit(side).alias("side"), F.lit(sc.column).alias("column_name"),
+                    F.lit(sc.scale).alias("scale"), F.schema_of_variant(v).alias("kind"),
+                    F.variant_get(v, "$", "string").alias("text"),
+                ))
+            )
+    cell = p.select("seq", F.explode(F.filter(F.array(*cells), lambda c: c.isNotNull())).alias("c"))
+    text, scale = F.col("c.text"), F.col("c.scale")
+    number = F.regexp_extract(text, r"^(-?)([0-9]*)\.?([0-9]*)$", 0) != ""
+    int_part = F.regexp_extract(text, r"^-?([0-9]*)", 1)
+    frac = F.regexp_extract(text, r"\.([0-9]*)$", 1)
+    as_number = insert_point(F.concat(F.regexp_extract(text, "^(-?)", 1), int_part, F.rpad(frac, scale, "0")), scale)
+    value = F.when(F.col("c.kind") == "STRING", decode_decimal_base64(text, scale)).when(number, as_number)
+    return cell.select("seq", "c.side", "c.column_name", value.alias("value"))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelane.functions.decimals import decode_decimal_base64, insert_point
 from changelane.functions.normalize import BUSINESS, normalize, to_json_text
 from changelane.operators import envelopes as EN
 from changelane.operators.arrivals import late_arrivals
@@ -346,35 +345,7 @@ def decimal_decode_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decode connector-format decimals of the raw log using the configured scales."""
     apply_defaults(spark)
     raw = read_change_log(spark, table_path(base_dir, "raw_change_log"))
-    scales = load_column_scales(read_table(spark, base_dir, "column_scales"))
-    schema = "source map<string,string>, before map<string,variant>, after map<string,variant>, _bad string"
-    # Parse once below a one-element explode so the filter cannot re-inline the parser.
-    parsed = F.from_json("value", schema, {"columnNameOfCorruptRecord": "_bad"})
-    p = raw.select("seq", F.explode(F.array(parsed)).alias("e"))
-    p = p.where(F.col("e").isNotNull() & F.col("e._bad").isNull())
-    db, table = F.col("e.source")["db"], F.col("e.source")["table"]
-    cells = []
-    for side in ("after", "before"):
-        for sc in scales:
-            v = F.col(f"e.{side}")[sc.column]
-            hit = (db == sc.db) & (table == sc.table)
-            cells.append(
-                F.when(hit & v.isNotNull() & ~F.is_variant_null(v), F.struct(
-                    F.lit(side).alias("side"), F.lit(sc.column).alias("column_name"),
-                    F.lit(sc.scale).alias("scale"), F.schema_of_variant(v).alias("kind"),
-                    F.variant_get(v, "$", "string").alias("text"),
-                ))
-            )
-    cell = p.select("seq", F.explode(F.filter(F.array(*cells), lambda c: c.isNotNull())).alias("c"))
-    text, scale = F.col("c.text"), F.col("c.scale")
-    number = F.regexp_extract(text, r"^(-?)([0-9]*)\.?([0-9]*)$", 0) != ""
-    int_part = F.regexp_extract(text, r"^-?([0-9]*)", 1)
-    frac = F.regexp_extract(text, r"\.([0-9]*)$", 1)
-    as_number = insert_point(
-        F.concat(F.regexp_extract(text, "^(-?)", 1), int_part, F.rpad(frac, scale, "0")), scale
-    )
-    value = F.when(F.col("c.kind") == "STRING", decode_decimal_base64(text, scale)).when(number, as_number)
-    return cell.select("seq", "c.side", "c.column_name", value.alias("value"))
+    return EN.decode_decimal_members(raw, load_column_scales(read_table(spark, base_dir, "column_scales")))
 
 
 def raw_business_key_agreement_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -82,3 +82,11 @@ def test_envelopes_of_typed_records(spark, mid_dir):
         if s.after is not None and s.after["deposit"] is not None:
             assert bj["after"]["deposit"] == f"{s.after['deposit']:.2f}"
             assert rj["after"]["deposit"] == py_twos_complement_b64(s.after["deposit"], 2)
+
+
+def test_normalize_frame_rewrites_every_column(spark):
+    from changelane.functions.normalize import normalize_frame
+
+    df = spark.createDataFrame([(Decimal("1.50"), b"ab", 3)], "d decimal(4,2), b binary, n int")
+    assert normalize_frame(df).collect()[0].asDict() == {"d": "1.50", "b": "YWI=", "n": 3}
+    assert normalize_frame(df, RAW).collect()[0].asDict() == {"d": "AJY=", "b": "YWI=", "n": 3}
