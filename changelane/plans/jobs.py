@@ -409,6 +409,11 @@ def order_change_counts_via_envelopes(spark: SparkSession, base_dir: str) -> Dat
 
 # --- sinks, collectors and streams ------------------------------------------
 
+# Schemas of partitioned outputs, for reading back batches that may be empty.
+ORDERED_SCHEMA = "partition int, seq bigint, key string, key_kind string, value string"
+ORDERED_TYPED_SCHEMA = "partition int, input string, file string, pos bigint, key string, key_kind string, value string"
+ARCHIVE_SCHEMA = "seq bigint, key string, key_kind string, value string, table_part string, date_part string"
+
 def _work(spark: SparkSession, job: str) -> str:
     return new_work_dir(spark, job)
 
@@ -450,7 +455,7 @@ def landed_log_collector_job(spark: SparkSession, base_dir: str) -> DataFrame:
     work = _work(spark, "landed_log_collector")
     out = collect_landed(change_log(spark, base_dir), rules(spark, base_dir), capture_entries(spark, base_dir))
     write_ordered(out, f"{work}/table", 0, TOPIC_PARTITIONS)
-    return read_committed(spark, f"{work}/table").select("seq", "key", "key_kind", "value")
+    return read_committed(spark, f"{work}/table", ORDERED_SCHEMA).select("seq", "key", "key_kind", "value")
 
 
 def business_collector_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -466,7 +471,7 @@ def business_collector_job(spark: SparkSession, base_dir: str) -> DataFrame:
     sources = [(n, read_typed_changes_stream(spark, base_dir, n)) for n in TYPED_TABLES]
     SC.run_typed_collector(spark, sources, rules(spark, base_dir), capture_entries(spark, base_dir),
                            work, f"{work}/checkpoint", TOPIC_PARTITIONS)
-    return read_committed(spark, f"{work}/table").select(*TYPED_COLUMNS)
+    return read_committed(spark, f"{work}/table", ORDERED_TYPED_SCHEMA).select(*TYPED_COLUMNS)
 
 
 RAW_CAPTURE = ("crm.crm_student", "crm.crm_clue_extend")
@@ -487,7 +492,7 @@ def archive_by_table_date_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the keyed log into table/date folders; return row counts per folder as written."""
     work = _work(spark, "archive_by_table_date")
     archive(K.with_keys(change_log(spark, base_dir), rules(spark, base_dir)), f"{work}/archive")
-    written = spark.read.parquet(f"{work}/archive")
+    written = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{work}/archive")
     return written.groupBy("table_part", "date_part").agg(F.count(F.lit(1)).alias("rows"))
 
 

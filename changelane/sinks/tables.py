@@ -82,14 +82,21 @@ def write_batch(
 
 
 def read_committed(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame:
-    """The rows of all committed batches (with their ``batch_id``)."""
+    """The rows of all committed batches (with their ``batch_id``).
+
+    Give ``schema`` (data and partition columns, without ``batch_id``) for
+    tables written with ``partitionBy``: an empty batch then leaves no data
+    file to infer from.
+    """
     ids = committed_ids(spark, table_dir)
-    reader = spark.read
     if ids is None:
         if schema is None:
             raise FileNotFoundError(f"no committed batch in {table_dir}")
         return spark.createDataFrame([], f"batch_id bigint, {schema}")
-    data = reader.option("basePath", _data_dir(table_dir)).parquet(_data_dir(table_dir))
+    reader = spark.read.option("basePath", _data_dir(table_dir))
+    if schema is not None:
+        reader = reader.schema(f"{schema}, batch_id bigint")
+    data = reader.parquet(_data_dir(table_dir))
     data = data.withColumn("batch_id", F.col("batch_id").cast("bigint"))
     # One row per committed batch: small, and it only grows with the number of batches.
     return data.join(F.broadcast(ids), "batch_id", "left_semi")
