@@ -51,21 +51,21 @@ def test_ordered_write_keeps_keys_whole_and_in_log_order(spark, odd_dir):
 
     table = new_work_dir(spark, "test_ordered_write")
     out = collect_landed(jobs.change_log(spark, odd_dir), jobs.rules(spark, odd_dir), jobs.capture_entries(spark, odd_dir))
-    # Few keys per task: force many tasks so hot keys span several files.
-    spark.conf.set("spark.sql.shuffle.partitions", "16")
-    try:
-        assert write_ordered(out, table, 0, 12)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    # A fixed 16 tasks (no merging of small ranges), so the hot key spans several files.
+    assert write_ordered(out, table, 0, 12, tasks=16)
     seen_in = {}
+    files_of = {}
     total = 0
     for folder in sorted(glob.glob(f"{table}/data/batch_id=0/partition=*")):
         last = {}
         for f in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
             for r in pq.read_table(f).to_pylist():
                 total += 1
+                files_of.setdefault(r["key"], set()).add(f)
                 assert seen_in.setdefault(r["key"], folder) == folder
                 k = brute.log_order_key(r["seq"], brute.parse(r["value"]))
                 assert last.get(r["key"], k) <= k
                 last[r["key"]] = k
     assert total == read_committed(spark, table).count()
+    # The hot student (about a tenth of the log) is written by more than one task.
+    assert len(files_of["student_100000001"]) > 1
