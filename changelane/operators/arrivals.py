@@ -109,8 +109,12 @@ def behind_counts(points: DataFrame, queries: DataFrame, chunk: int = SEQ_CHUNK,
     return done
 
 
-def late_arrivals(df: DataFrame) -> DataFrame:
-    """Rows landed after a greater position of their database, with how far behind they were."""
+def late_arrivals(df: DataFrame, chunk: int = SEQ_CHUNK, bucket: int = POS_BUCKET) -> DataFrame:
+    """Rows landed after a greater position of their database, with how far behind they were.
+
+    ``chunk`` (landing offsets) and ``bucket`` (binlog positions) bound the
+    work of each window task.
+    """
     parsed = E.with_event(df)
     pos = order_position()
     rows = parsed.where(pos.isNotNull()).select(
@@ -120,7 +124,7 @@ def late_arrivals(df: DataFrame) -> DataFrame:
     rows = rows.checkpoint()
     points = rows.groupBy("db", "p").agg(F.min("seq").alias("s"))
     queries = rows.select("db", F.col("seq").alias("s"), "p").distinct()
-    counts = behind_counts(points, queries)
+    counts = behind_counts(points, queries, chunk, bucket)
     joined = rows.alias("r").join(
         counts.alias("c"),
         (F.col("r.seq") == F.col("c.s")) & F.col("r.db").eqNullSafe(F.col("c.db")) & (F.col("r.p") == F.col("c.p")),

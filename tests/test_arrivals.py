@@ -38,3 +38,11 @@ def test_late_arrivals_match_brute_force(spark, request, folder):
     rows = [(r.seq, r.value) for r in log.select("seq", "value").collect()]
     got = Counter((r.seq, r.db, r.file, r.pos, r.row, r.behind) for r in late_arrivals(log).collect())
     assert got == _expected(rows)
+
+
+def test_late_arrivals_with_tiny_chunks_and_buckets(spark, small_dir):
+    # Chunks of 5 offsets and buckets of 500 positions force many prefix-table entries and seams.
+    log = jobs.change_log(spark, small_dir)
+    rows = [(r.seq, r.value) for r in log.select("seq", "value").collect()]
+    got = Counter((r.seq, r.db, r.file, r.pos, r.row, r.behind) for r in late_arrivals(log, chunk=5, bucket=500).collect())
+    assert got == _expected(rows)
