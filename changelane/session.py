@@ -20,6 +20,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A damaged image may repeat a member name; keep the last one instead of failing the job.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    # Running per-key state (e.g. counts per business key) can outgrow the heap; keep it in RocksDB.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
