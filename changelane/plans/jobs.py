@@ -181,7 +181,8 @@ def anomaly_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hot_keys_top_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty busiest business keys and their share of the log (ordered-delivery skew)."""
-    return M.hot_keys_top(change_log(spark, base_dir), rules(spark, base_dir), 20)
+    stored = read_change_log(spark, table_path(base_dir, "change_log"), min_partitions=1)
+    return M.hot_keys_top(change_log(spark, base_dir), rules(spark, base_dir), 20, count_from=stored)
 
 
 def table_op_mix_job(spark: SparkSession, base_dir: str) -> DataFrame:
