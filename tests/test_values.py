@@ -90,3 +90,15 @@ def test_normalize_frame_rewrites_every_column(spark):
     df = spark.createDataFrame([(Decimal("1.50"), b"ab", 3)], "d decimal(4,2), b binary, n int")
     assert normalize_frame(df).collect()[0].asDict() == {"d": "1.50", "b": "YWI=", "n": 3}
     assert normalize_frame(df, RAW).collect()[0].asDict() == {"d": "AJY=", "b": "YWI=", "n": 3}
+
+
+def test_results_do_not_depend_on_caller_session_settings(spark, small_dir):
+    from changelane.plans import jobs
+
+    other = spark.newSession()
+    other.conf.set("spark.sql.ansi.enabled", "false")
+    other.conf.set("spark.sql.session.timeZone", "America/New_York")
+    for job in ("decimal_plain", "anomaly_counts", "business_envelope", "capture_lag_quantiles"):
+        a = getattr(jobs, f"{job}_job")(spark, small_dir).collect()
+        b = getattr(jobs, f"{job}_job")(other, small_dir).collect()
+        assert sorted(map(str, a)) == sorted(map(str, b)), job
