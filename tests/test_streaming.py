@@ -28,6 +28,7 @@ def _land(spark, folder, rows):
 
 
 def _batches(spark, landing):
+    # Made-up landed rows in three arrival batches, including deliberately corrupted text ("{bad").
     a = [(1, T0, _event("mysql-bin.000001", 10, 1000, 7)),
          (2, T0, "{bad"),
          (2, T0, "{bad"),
