@@ -3,7 +3,7 @@
 Consumers prune by table and day through the folder layout
 (``table_part=<table>/date_part=<yyyy-mm-dd>``).  Events with no usable
 table name or binlog time go to ``__none__``.  Each row is written once; the
-write is an ordinary partitioned overwrite of a fresh folder.
+write creates a new folder and never replaces an existing one.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def archive(keyed: DataFrame, path: str, seq_block: int = 1 << 20, max_records_p
     Rows of one folder are split by blocks of ``seq_block`` landing offsets,
     so a hot table-day is written by as many tasks as it spans blocks while a
     small folder stays in one file; files are capped at
-    ``max_records_per_file`` rows.
+    ``max_records_per_file`` rows.  ``path`` must not exist yet.
     """
     out = keyed.select(
         "seq", "key", "key_kind", "value", table_part().alias("table_part"), date_part().alias("date_part")
@@ -41,7 +41,7 @@ def archive(keyed: DataFrame, path: str, seq_block: int = 1 << 20, max_records_p
     salt = F.floor(F.col("seq") / seq_block)
     (
         out.repartition("table_part", "date_part", salt)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("table_part", "date_part")
         .parquet(path)

@@ -1,10 +1,11 @@
 """Table sinks with explicit delivery guarantees.
 
-Exactly once (``write_batch`` / ``read_committed``): every batch is written to
-its own folder ``data/batch_id=N`` with overwrite, and only then its commit
-record ``_commits/batch_id=N`` is written.  Readers see the union of committed
-batches, so a batch that failed before its commit is invisible, and its retry
-replaces the folder instead of adding to it.  Streaming jobs call
+Exactly once (``write_batch`` / ``read_committed``): every attempt at batch N
+writes to a fresh folder ``data/batch_id=N/attempt=<id>``; only then the
+commit record ``_commits/batch_id=N`` naming that attempt is written.  Readers
+see the committed attempt of each committed batch, so an attempt that failed
+before its commit stays invisible, and a retry adds a new attempt instead of
+adding rows.  Nothing is overwritten or deleted.  Streaming jobs call
 ``write_batch`` from ``foreachBatch`` with Spark's batch id, which is stable
 across restarts on the same checkpoint.
 
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -24,6 +26,8 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+COMMIT_SCHEMA = "committed boolean, attempt string"
+
 
 def _commit_dir(table_dir: str) -> str:
     return f"{table_dir}/_commits"
@@ -33,31 +37,40 @@ def _data_dir(table_dir: str) -> str:
     return f"{table_dir}/data"
 
 
+def new_attempt() -> str:
+    return uuid.uuid4().hex
+
+
 def committed_ids(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """Committed batch ids of a table (one row per batch), or None before the first commit."""
+    """(batch_id, attempt) of every committed batch, or None before the first commit."""
     try:
-        ids = spark.read.schema("committed boolean, batch_id bigint").option(
+        ids = spark.read.schema(f"{COMMIT_SCHEMA}, batch_id bigint").option(
             "basePath", _commit_dir(table_dir)
         ).json(_commit_dir(table_dir))
     except AnalysisException:
         return None
-    return ids.select("batch_id").distinct()
+    return ids.where(F.col("committed")).select("batch_id", "attempt").dropDuplicates(["batch_id"])
 
 
 def is_committed(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
-    """Whether batch ``batch_id`` is committed: one path lookup, whatever the table's age."""
+    """Whether batch ``batch_id`` has a readable commit record (one path lookup)."""
     try:
-        spark.read.schema("committed boolean").json(f"{_commit_dir(table_dir)}/batch_id={batch_id}")
+        rec = spark.read.schema(COMMIT_SCHEMA).json(f"{_commit_dir(table_dir)}/batch_id={batch_id}")
     except AnalysisException:
         return False
-    return True
+    return not rec.where(F.col("committed")).isEmpty()
 
 
-def commit(spark: SparkSession, table_dir: str, batch_id: int) -> None:
-    """Write the commit record of one batch (idempotent)."""
-    spark.range(1).select(F.lit(True).alias("committed")).coalesce(1).write.mode("overwrite").json(
-        f"{_commit_dir(table_dir)}/batch_id={batch_id}"
-    )
+def commit(spark: SparkSession, table_dir: str, batch_id: int, attempt: str) -> bool:
+    """Write the commit record of one batch; False when another attempt committed it first."""
+    record = spark.range(1).select(F.lit(True).alias("committed"), F.lit(attempt).alias("attempt"))
+    try:
+        record.coalesce(1).write.mode("errorifexists").json(f"{_commit_dir(table_dir)}/batch_id={batch_id}")
+    except AnalysisException:
+        if is_committed(spark, table_dir, batch_id):
+            return False
+        raise
+    return True
 
 
 def write_batch(
@@ -71,22 +84,22 @@ def write_batch(
     spark = df.sparkSession
     if is_committed(spark, table_dir, batch_id):
         return False
-    writer = df.write.mode("overwrite")
+    attempt = new_attempt()
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{_data_dir(table_dir)}/batch_id={batch_id}")
+    writer.parquet(f"{_data_dir(table_dir)}/batch_id={batch_id}/attempt={attempt}")
     if before_commit is not None:
         before_commit(batch_id)
-    commit(spark, table_dir, batch_id)
-    return True
+    return commit(spark, table_dir, batch_id, attempt)
 
 
 def read_committed(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame:
     """The rows of all committed batches (with their ``batch_id``).
 
-    Give ``schema`` (data and partition columns, without ``batch_id``) for
-    tables written with ``partitionBy``: an empty batch then leaves no data
-    file to infer from.
+    Give ``schema`` (data and partition columns, without ``batch_id`` and
+    ``attempt``) for tables written with ``partitionBy``: an empty batch then
+    leaves no data file to infer from.
     """
     ids = committed_ids(spark, table_dir)
     if ids is None:
@@ -95,11 +108,11 @@ def read_committed(spark: SparkSession, table_dir: str, schema: str | None = Non
         return spark.createDataFrame([], f"batch_id bigint, {schema}")
     reader = spark.read.option("basePath", _data_dir(table_dir))
     if schema is not None:
-        reader = reader.schema(f"{schema}, batch_id bigint")
+        reader = reader.schema(f"{schema}, batch_id bigint, attempt string")
     data = reader.parquet(_data_dir(table_dir))
-    data = data.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    data = data.withColumn("batch_id", F.col("batch_id").cast("bigint")).withColumn("attempt", F.col("attempt").cast("string"))
     # One row per committed batch: small, and it only grows with the number of batches.
-    return data.join(F.broadcast(ids), "batch_id", "left_semi")
+    return data.join(F.broadcast(ids), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def append_with_retry(df: DataFrame, path: str, attempts: int = 5, backoff_s: float = 1.0,

@@ -56,7 +56,7 @@ def test_ordered_write_keeps_keys_whole_and_in_log_order(spark, odd_dir):
     seen_in = {}
     files_of = {}
     total = 0
-    for folder in sorted(glob.glob(f"{table}/data/batch_id=0/partition=*")):
+    for folder in sorted(glob.glob(f"{table}/data/batch_id=0/attempt=*/partition=*")):
         last = {}
         for f in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
             for r in pq.read_table(f).to_pylist():
