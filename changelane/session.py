@@ -6,7 +6,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -66,3 +66,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/changelane/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store the path names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write a result once under the shared folder and read it back, so that later steps neither recompute it
+    nor depend on the executors that made it, and read only the columns they use."""
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
