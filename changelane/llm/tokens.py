@@ -141,8 +141,10 @@ def unit_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     at = np.flatnonzero(space[1:] & ~space[:-1]) + 1
     before = data[at - 1]
     wide = (before >= 0x80) & ((data[np.maximum(at - 2, 0)] == 0xC2) | np.isin(data[np.maximum(at - 3, 0)], [0xE1, 0xE2, 0xE3]))
-    rows = offsets[:-1][np.diff(offsets) > 0]
-    return np.union1d(at[(before >= 32) & ~wide], rows)
+    cut = np.zeros(len(data), bool)
+    cut[at[(before >= 32) & ~wide]] = True
+    cut[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(cut)
 
 
 @lru_cache(maxsize=2)
