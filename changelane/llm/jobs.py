@@ -26,10 +26,10 @@ def tokenizer_file(name: str = VOCABULARY) -> str:
 
 def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
-    docs = table(spark, base_dir, "documents").select("doc_id", "text")
-    counted = counts.count_tokens(docs, tokenizer_file(), new_work_dir(spark, "token-counts"))
     size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
-    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+    docs = table(spark, base_dir, "documents").select("doc_id", "text", size.alias("n_bytes"))
+    counted = counts.count_tokens(docs, tokenizer_file(), new_work_dir(spark, "token-counts"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
