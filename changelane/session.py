@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import logging
 import tempfile
 import uuid
@@ -78,5 +79,12 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """Write a result once under the shared folder and read it back, so that later steps neither recompute it
     nor depend on the executors that made it, and read only the columns they use."""
     path = new_work_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now; else they stay until the driver happens to
+    collect its garbage, which may be after the job."""
+    gc.collect()
+    spark._jvm.System.gc()
