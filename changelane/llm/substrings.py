@@ -13,19 +13,19 @@ from pyspark.sql import functions as F
 
 from changelane.llm.anchors import repeated_runs, row_key
 from changelane.llm.fm_index import FmIndex
-from changelane.llm.texts import flat, words
-from changelane.session import stored
+from changelane.llm.texts import flat, slices, words
+from changelane.session import release_shuffles, stored
 
 GRAM = 8
 #: Passages that one index holds on average.
-SHARD_PASSAGES = 20_000
+SHARD_PASSAGES = 10_000
 #: An anchor that occurs more often is replaced by its windows' own hashes, so that its passages spread.
 CROWDED = 20_000
 
 
 def _passages(batches: Iterator[pa.RecordBatch], window: int, crowded: int) -> Iterator[pa.RecordBatch]:
     """The words that each run's windows cover, joined by single spaces, with the anchor that names its shard."""
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole)):
         keys, starts, texts, anchors = [], [], [], []
         for key, text, runs in zip(batch.column("row_key").to_pylist(), batch.column("text"), batch.column("runs").to_pylist(), strict=True):
             row = text.as_buffer().to_pybytes().split()
@@ -87,6 +87,7 @@ def repeated_spans(docs: DataFrame, *, window: int = 35, shard_passages: int = S
     passages = stored(
         repeated_runs(docs, window, GRAM).mapInArrow(lambda b: _passages(b, window, crowded), "row_key long, start int, passage binary, anchor long"), "passages"
     )
+    release_shuffles(docs.sparkSession)
     names = [F.xxhash64("passage").alias("id"), F.xxhash64("passage", F.lit(1)).alias("other_id")]
     placed = passages.select("row_key", "start", *names)
     distinct = passages.groupBy("anchor", "passage").agg(F.count("*").alias("copies"))
@@ -113,7 +114,7 @@ def remove_repeats(docs: DataFrame, *, window: int = 35, **sizes: int) -> DataFr
     rows = docs.select(*rest, row_key().alias("__key")).join(found, "__key", "left").drop("__key")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             kept, sizes, gone = [], [], []
             for text, spans in zip(batch.column("text"), batch.column("__spans").to_pylist(), strict=True):
                 row = text.as_buffer().to_pybytes().split() if text.is_valid else []

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelane.llm.anchors import repeated_runs
-from changelane.session import stored
+from changelane.llm.texts import slices
+from changelane.session import release_shuffles, stored
 
 
 def _shared(a: list[bytes], b: list[bytes]) -> int:
@@ -34,7 +35,7 @@ def _places(runs: list[dict]) -> set[tuple[int, int]]:
 
 def _suffixes(batches: Iterator[pa.RecordBatch], before: int, after: int) -> Iterator[pa.RecordBatch]:
     """Suffixes at the anchors, as far as they are compared, and the words before them, nearest first."""
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole)):
         out: list[list] = [[], [], [], [], []]
         for doc_id, text, runs in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("runs").to_pylist(), strict=True):
             row = text.as_buffer().to_pybytes().split()
@@ -101,6 +102,7 @@ def repeated_passages(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
     found = repeated_runs(docs, min_words, half)
     suffixes = stored(found.mapInArrow(
         lambda b: _suffixes(b, half, min_words), "doc_id long, place int, anchor long, suffix binary, prefix binary"), "suffixes")
+    release_shuffles(docs.sparkSession)
     names = [F.xxhash64("suffix", "prefix").alias("id"), F.xxhash64("prefix", "suffix", F.lit(1)).alias("other_id")]
     distinct = suffixes.groupBy("anchor", "suffix", "prefix").agg(F.count("*").alias("copies")).select("*", *names)
     together = distinct.repartition("anchor")

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that a task works on at a time; a longer document is taken alone.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xC2B2AE3D27D4EB4F
