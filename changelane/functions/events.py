@@ -25,7 +25,7 @@ TYPED_EVENT_SCHEMA = (
 )
 # Every member as raw JSON text: parses any object, whatever its members hold.
 LOOSE_EVENT_SCHEMA = "op string, ts_ms string, source string, before string, after string, _bad string"
-_CORRUPT = {"columnNameOfCorruptRecord": "_bad"}
+_CORRUPT = {"columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false"}
 _INTEGER = r"^-?[0-9]+$"
 
 
@@ -65,7 +65,8 @@ def with_event(df: DataFrame, value: str = "value") -> DataFrame:
     parsed a second time, loosely.  The result passes a one-element explode,
     which keeps later filters from re-inlining the parser.
     """
-    v = F.col(value)
+    # The parser stops at the end of the first object; text after it makes the value unreadable.
+    v = F.when(F.endswith(F.rtrim(F.col(value), F.lit(" \t\r\n")), F.lit("}")), F.col(value))
     typed = df.select("*", F.from_json(v, TYPED_EVENT_SCHEMA, _CORRUPT).alias("_ev_t"))
     t = F.col("_ev_t")
     both = typed.select(

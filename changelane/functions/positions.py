@@ -26,7 +26,7 @@ def pos() -> Column:
 
 
 def row() -> Column:
-    return as_long(src("row")).cast("int")
+    return as_long(src("row")).try_cast("int")
 
 
 def has_order_position() -> Column:

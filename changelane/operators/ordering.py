@@ -20,7 +20,7 @@ from changelane.functions import events as E
 from changelane.functions.murmur import kafka_partition
 from changelane.functions.positions import file_number, has_replay_position, log_order, order_position
 from changelane.operators.keys import with_keys
-from changelane.session import checkpoint_root
+from changelane.session import checkpoint_root, stored
 from changelane.sources.config import KeyRule
 
 # Width, in landing offsets, of the chunks an audit processes independently.
@@ -36,7 +36,7 @@ def replay_group():
             E.source_table().alias("table_name"),
             E.src("file").alias("file"),
             E.as_long(E.src("pos")).alias("pos"),
-            E.as_long(E.src("row")).cast("int").alias("row"),
+            E.as_long(E.src("row")).try_cast("int").alias("row"),
             E.op().alias("op"),
         ),
     )
@@ -97,7 +97,8 @@ def with_offsets(df: DataFrame, group: str, order: list, name: str = "offset", f
     A distributed index: rows are range-partitioned and sorted by
     (group, order), each task numbers its own rows, and a table of
     per-(task, group) counts supplies the starting offset of every task's
-    run.  With ``few_groups`` (e.g. topic partitions) that table is bounded by
+    run.  The numbered rows are stored once: planned twice, the ranges would
+    fall differently and rows would find no run.  With ``few_groups`` (e.g. topic partitions) that table is bounded by
     tasks x groups and is broadcast; otherwise (e.g. one group per key) it is
     joined by a shuffle.  ``total`` names an optional column for the group's
     row count, taken from the same table (no join on the group alone, which
@@ -106,6 +107,7 @@ def with_offsets(df: DataFrame, group: str, order: list, name: str = "offset", f
     sort_cols = [F.col(group)] + list(order)
     ranged = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
     ranged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    ranged = stored(ranged, "ranges")
     runs = ranged.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     w = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_base", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))

@@ -60,7 +60,7 @@ def replica_changes(df: DataFrame, rules: Iterable[KeyRule], database: str = "cr
         order_position().alias("position"),
         E.src("file").alias("file"),
         F.col("seq"),
-        (E.op() == "d").alias("deleted"),
+        E.op().eqNullSafe(F.lit("d")).alias("deleted"),
         img.alias("image"),
     )
 
@@ -101,7 +101,7 @@ def entity_history(df: DataFrame, rules: Iterable[KeyRule]) -> DataFrame:
     keyed = with_keys(df, rules)
     rows = keyed.select(
         "key", "seq", E.source_table().alias("table_name"), E.op().alias("op"), E.src("file").alias("file"),
-        E.as_long(E.src("pos")).alias("pos"), E.as_long(E.src("row")).cast("int").alias("row"),
+        E.as_long(E.src("pos")).alias("pos"), E.as_long(E.src("row")).try_cast("int").alias("row"),
         log_order(F.col("seq")).alias("_ord"),
     ).dropDuplicates(["seq"])
     checkpoint_root(df.sparkSession)

@@ -35,6 +35,7 @@ from changelane.sources.tables import (
     read_data_table,
     read_table,
     read_typed_changes_stream,
+    stream_path,
     table_path,
 )
 
@@ -383,10 +384,10 @@ def insert_events(df: DataFrame, table: str) -> DataFrame:
     return df.select(to_json_text(ev, BUSINESS).alias("value"))
 
 
-def order_change_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Changes per order key, counting the order row and each of its line items.
+def order_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per order key straight from the typed tables, without building events.
 
-    Every row is an insert whose after image is the row itself, so its key is
+    Every row would be an insert whose after image is the row itself, so its key is
     the rule applied to the typed row; counts combine map-side.
     """
     apply_defaults(spark)
@@ -398,8 +399,8 @@ def order_change_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return keys.groupBy("key").agg(F.count(F.lit(1)).alias("events"))
 
 
-def order_change_counts_via_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The same counts through the full path: insert envelopes as JSON text, then keying."""
+def order_change_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes per order key: every order and line item becomes an insert event, which is then keyed."""
     apply_defaults(spark)
     events = insert_events(read_data_table(spark, base_dir, "orders"), "orders").unionByName(
         insert_events(read_data_table(spark, base_dir, "lineitem"), "lineitem")
@@ -419,9 +420,9 @@ def _work(spark: SparkSession, job: str) -> str:
     return new_work_dir(spark, job)
 
 
-def _stream_change_log(base_dir: str) -> tuple[str, str]:
-    """Folder and file filter that stream the change-log table of ``base_dir``."""
-    return base_dir.rstrip("/"), "change_log.parquet"
+def _stream_change_log(base_dir: str) -> str:
+    """What to stream for the change-log table of ``base_dir``."""
+    return stream_path(base_dir, "change_log")
 
 
 def kafka_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -438,8 +439,8 @@ def exactly_once_sink_job(spark: SparkSession, base_dir: str) -> DataFrame:
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(K.assign_keys(df, r).select("seq", "key", "key_kind", "value"), f"{work}/table", batch_id)
 
-    folder, glob = _stream_change_log(base_dir)
-    SC.run_stream(spark, folder, f"{work}/checkpoint", batch, file_glob=glob)
+    path = _stream_change_log(base_dir)
+    SC.run_stream(spark, path, f"{work}/checkpoint", batch)
     return read_committed(spark, f"{work}/table").select("seq", "key", "key_kind", "value")
 
 
@@ -500,25 +501,25 @@ def archive_by_table_date_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def collector_fan_out_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """One streamed read feeds a raw tap, the keyed sink and a debug view."""
     work = _work(spark, "collector_fan_out")
-    folder, glob = _stream_change_log(base_dir)
-    SC.run_stream(spark, folder, f"{work}/checkpoint", SC.fan_out_batch(rules(spark, base_dir), work), file_glob=glob)
+    path = _stream_change_log(base_dir)
+    SC.run_stream(spark, path, f"{work}/checkpoint", SC.fan_out_batch(rules(spark, base_dir), work))
     return read_committed(spark, f"{work}/keyed").select("seq", "key", "key_kind", "value")
 
 
 def stream_replay_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming replay removal with a 24-hour horizon on landing time."""
     work = _work(spark, "stream_replay_dedup")
-    folder, glob = _stream_change_log(base_dir)
-    SC.run_stream(spark, folder, f"{work}/checkpoint", SC.replay_dedup_batch(rules(spark, base_dir), work), file_glob=glob)
+    path = _stream_change_log(base_dir)
+    SC.run_stream(spark, path, f"{work}/checkpoint", SC.replay_dedup_batch(rules(spark, base_dir), work))
     return read_committed(spark, f"{work}/sink").select("seq", "key", "value")
 
 
 def stream_ordered_batches_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every micro-batch laid out by topic partition with offsets, keys whole and in order."""
     work = _work(spark, "stream_ordered_batches")
-    folder, glob = _stream_change_log(base_dir)
-    SC.run_stream(spark, folder, f"{work}/checkpoint",
-                  SC.ordered_batches(rules(spark, base_dir), f"{work}/table", TOPIC_PARTITIONS), file_glob=glob)
+    path = _stream_change_log(base_dir)
+    SC.run_stream(spark, path, f"{work}/checkpoint",
+                  SC.ordered_batches(rules(spark, base_dir), f"{work}/table", TOPIC_PARTITIONS))
     out = read_committed(spark, f"{work}/table")
     return out.select("batch_id", F.col("partition").cast("int"), "offset", "key", "seq", "value")
 
@@ -526,16 +527,16 @@ def stream_ordered_batches_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_anomaly_tap_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Side table of anomalous events written next to the streaming keyed sink."""
     work = _work(spark, "stream_anomaly_tap")
-    folder, glob = _stream_change_log(base_dir)
-    SC.run_stream(spark, folder, f"{work}/checkpoint", SC.anomaly_tap_batch(rules(spark, base_dir), work), file_glob=glob)
+    path = _stream_change_log(base_dir)
+    SC.run_stream(spark, path, f"{work}/checkpoint", SC.anomaly_tap_batch(rules(spark, base_dir), work))
     return read_committed(spark, f"{work}/anomalies").select("seq", "key", "unreadable", "no_source", "no_image")
 
 
 def _running(spark: SparkSession, base_dir: str, job: str, build, group: list[str]) -> DataFrame:
     apply_defaults(spark)
     work = _work(spark, job)
-    folder, glob = _stream_change_log(base_dir)
-    stream = read_change_log_stream(spark, folder, file_glob=glob)
+    path = _stream_change_log(base_dir)
+    stream = read_change_log_stream(spark, path)
     SR.run_update_stream(spark, build(stream), f"{work}/table", f"{work}/checkpoint")
     return SR.read_latest(spark, f"{work}/table", group)
 

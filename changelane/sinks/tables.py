@@ -20,10 +20,11 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelane.session import path_exists
+
 log = logging.getLogger(__name__)
 
 COMMIT_SCHEMA = "committed boolean, attempt string"
@@ -43,33 +44,30 @@ def new_attempt() -> str:
 
 def committed_ids(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """(batch_id, attempt) of every committed batch, or None before the first commit."""
-    try:
-        ids = spark.read.schema(f"{COMMIT_SCHEMA}, batch_id bigint").option(
-            "basePath", _commit_dir(table_dir)
-        ).json(_commit_dir(table_dir))
-    except AnalysisException:
+    if not path_exists(spark, _commit_dir(table_dir)):
         return None
-    return ids.where(F.col("committed")).select("batch_id", "attempt").dropDuplicates(["batch_id"])
+    ids = spark.read.schema(f"{COMMIT_SCHEMA}, batch_id bigint").option(
+        "basePath", _commit_dir(table_dir)
+    ).json(_commit_dir(table_dir))
+    return ids.where(F.col("committed")).groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
 
 
 def is_committed(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
     """Whether batch ``batch_id`` has a readable commit record (one path lookup)."""
-    try:
-        rec = spark.read.schema(COMMIT_SCHEMA).json(f"{_commit_dir(table_dir)}/batch_id={batch_id}")
-    except AnalysisException:
+    folder = f"{_commit_dir(table_dir)}/batch_id={batch_id}"
+    if not path_exists(spark, folder):
         return False
+    rec = spark.read.schema(COMMIT_SCHEMA).json(folder)
     return not rec.where(F.col("committed")).isEmpty()
 
 
 def commit(spark: SparkSession, table_dir: str, batch_id: int, attempt: str) -> bool:
     """Write the commit record of one batch; False when another attempt committed it first."""
     record = spark.range(1).select(F.lit(True).alias("committed"), F.lit(attempt).alias("attempt"))
-    try:
-        record.coalesce(1).write.mode("errorifexists").json(f"{_commit_dir(table_dir)}/batch_id={batch_id}")
-    except AnalysisException:
-        if is_committed(spark, table_dir, batch_id):
-            return False
-        raise
+    if is_committed(spark, table_dir, batch_id):
+        return False
+    # A crash may have left the folder without a record, so an existing one is no obstacle.
+    record.coalesce(1).write.mode("append").json(f"{_commit_dir(table_dir)}/batch_id={batch_id}")
     return True
 
 
@@ -111,8 +109,7 @@ def read_committed(spark: SparkSession, table_dir: str, schema: str | None = Non
         reader = reader.schema(f"{schema}, batch_id bigint, attempt string")
     data = reader.parquet(_data_dir(table_dir))
     data = data.withColumn("batch_id", F.col("batch_id").cast("bigint")).withColumn("attempt", F.col("attempt").cast("string"))
-    # One row per committed batch: small, and it only grows with the number of batches.
-    return data.join(F.broadcast(ids), ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return data.join(ids, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def append_with_retry(df: DataFrame, path: str, attempts: int = 5, backoff_s: float = 1.0,

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 # A landed change log: landing offset, landing time and one JSON event as text.
 CHANGE_LOG_SCHEMA = "seq bigint, landed_at timestamp, value string"
 
+# Landed files that one micro-batch takes at most.
+FILES_PER_BATCH = 256
+
 SOURCE_STRUCT = (
     "struct<version:string, connector:string, name:string, ts_ms:bigint, snapshot:string, db:string, "
     "sequence:string, `table`:string, server_id:bigint, gtid:string, file:string, pos:bigint, `row`:int, "
@@ -22,6 +25,11 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """A pattern that matches one table only, stored as a single file or as a folder of part files."""
+    return table_path(base_dir, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one parquet table ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(base_dir, name))
@@ -48,18 +56,12 @@ def read_change_log(spark: SparkSession, path: str, min_partitions: int | None =
     return spread(spark.read.schema(CHANGE_LOG_SCHEMA).parquet(path), min_partitions)
 
 
-def read_change_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                           file_glob: str | None = None) -> DataFrame:
-    """Stream a folder of landed change-log parquet files with the declared schema.
+def read_change_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream landed change-log parquet files (a folder, or a pattern) with the declared schema.
 
-    ``file_glob`` restricts the files picked up, e.g. one table among several
-    in a shared folder.
+    A first start works through the backlog in batches of ``max_files_per_trigger`` files.
     """
-    reader = spark.readStream.schema(CHANGE_LOG_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(CHANGE_LOG_SCHEMA).option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
 
 
@@ -74,4 +76,5 @@ def read_typed_changes(spark: SparkSession, path: str) -> DataFrame:
 def read_typed_changes_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Stream one typed change table of ``base_dir`` with the schema its files declare."""
     schema = read_table(spark, base_dir, name).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(FILES_PER_BATCH))
+    return reader.parquet(stream_path(base_dir, name))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from changelane.operators.inspect import parse_envelope
 from changelane.operators.keys import assign_keys, with_keys
 from changelane.plans import jobs
 from changelane.sources.config import CRM_KEY_RULES
@@ -80,8 +81,8 @@ def test_raw_and_business_envelopes_agree(spark, mid_dir):
 
 
 def test_typed_order_keys_equal_envelope_keys(spark, small_dir):
-    fast = jobs.order_change_counts_job(spark, small_dir)
-    full = jobs.order_change_counts_via_envelopes(spark, small_dir)
+    fast = jobs.order_row_counts(spark, small_dir)
+    full = jobs.order_change_counts_job(spark, small_dir)
     assert fast.exceptAll(full).count() == 0 and full.exceptAll(fast).count() == 0
     rows = jobs.read_table(spark, small_dir, "orders").count() + jobs.read_table(spark, small_dir, "lineitem").count()
     assert fast.agg(F.sum("events")).first()[0] == rows
@@ -185,3 +186,10 @@ def test_collector_independent_of_partitioning(spark, odd_dir):
     a = collect_landed(log, r, e).select("seq", "key", "key_kind", "value")
     b = collect_landed(log.repartition(13), r, e).select("seq", "key", "key_kind", "value")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_text_that_is_no_single_object_is_unreadable(spark):
+    made_up = ['{"op":"c"} junk', "{'op':'c'}", '{"op":"c"}  \n', '{"op":"c","source":{"row":3000000000,"pos":1}}']
+    rows = parse_envelope(spark.createDataFrame(list(enumerate(made_up)), "seq long, value string")).orderBy("seq").collect()
+    assert [r.is_event for r in rows] == [False, False, True, True]
+    assert rows[3].source_row is None and rows[3].source_pos == 1

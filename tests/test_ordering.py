@@ -2,14 +2,17 @@
 
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from changelane.operators.keys import with_keys
 from changelane.operators.ordering import drop_replays, key_ordered_partitions, per_key_order_audit
 from changelane.operators.state import compacted_latest
 from changelane.plans import jobs
+from changelane.session import stored
 from changelane.sources.config import CRM_KEY_RULES
 from tests import brute
+from tests.conftest import DATA_DIR
 
 
 def _keyed_rows(spark, base):
@@ -152,3 +155,20 @@ def test_capture_lag_quantiles_within_rank_tolerance(spark, mid_dir):
             assert lo < hi, (t, q)  # a value of the table
             assert lo <= q * n + 0.01 * n + 1 and hi >= q * n - 0.01 * n - 1, (t, q)
 
+
+
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_offsets_keep_every_row_of_a_larger_log(spark, coalesce):
+    """Written in full: a count alone would not read the payload, and rows once went missing with it."""
+    base = f"{DATA_DIR}/sf0.1"
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, coalesce)
+    try:
+        out = stored(jobs.key_ordered_partitions_job(spark, base), "test")
+        rows = spark.read.parquet(f"{base}/change_log.parquet").count()
+        per = out.groupBy("partition").agg(F.count("*").alias("n"), F.count_distinct("offset").alias("d"), F.max("offset").alias("m")).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sum(r.n for r in per) == rows
+    assert all(r.n == r.d == r.m + 1 for r in per)

@@ -69,3 +69,12 @@ def test_ordered_write_keeps_keys_whole_and_in_log_order(spark, odd_dir):
     assert total == read_committed(spark, table).count()
     # The hot student (about a tenth of the log) is written by more than one task.
     assert len(files_of["student_100000001"]) > 1
+
+
+def test_a_commit_folder_without_a_record_does_not_block_the_batch(spark, tmp_path):
+    table = str(tmp_path / "table")
+    (tmp_path / "table" / "_commits" / "batch_id=0").mkdir(parents=True)  # as a crash during the commit leaves it
+    rows = spark.range(5)
+    assert write_batch(rows, table, 0)
+    assert not write_batch(rows, table, 0)
+    assert read_committed(spark, table).count() == 5
