@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,13 @@ def _shared(a: list[bytes], b: list[bytes]) -> int:
     return n
 
 
-def _places(runs: list[dict]) -> set[tuple[int, int]]:
-    """Where suffixes start. An anchor that repeats within a run gives two neighbouring ones at each end of it."""
-    found = {(r["place"], r["anchor"]) for r in runs}
+def _places(runs: list[dict], row: list[bytes], gram: int) -> set[tuple[int, int]]:
+    """Where suffixes start. Of an anchor that repeats within a run, these are the first two and the last two places."""
+    found = set()
     for r in runs:
-        if r["last"] > r["place"]:
-            found |= {(at, r["anchor"]) for at in (r["place"] + 1, r["last"] - 1, r["last"])}
+        anchor = row[r["place"] : r["place"] + gram]
+        again = [at for at in range(r["place"] + 1, r["last"] + 1) if row[at : at + gram] == anchor]
+        found |= {(at, r["anchor"]) for at in (r["place"], *again[:1], *again[-2:])}
     return found
 
 
@@ -39,7 +41,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch], before: int, after: int) -> Ite
         out: list[list] = [[], [], [], [], []]
         for doc_id, text, runs in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("runs").to_pylist(), strict=True):
             row = text.as_buffer().to_pybytes().split()
-            for place, anchor in _places(runs):
+            for place, anchor in _places(runs, row, before):
                 values = doc_id, place, anchor, b" ".join(row[place : place + after]), b" ".join(row[max(0, place - before) : place][::-1])
                 for column, value in zip(out, values, strict=True):
                     column.append(value)
@@ -91,10 +93,11 @@ def repeated_passages(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
     """``doc_id, start, end, n_words``: word ranges of at least ``min_words`` words that also stand elsewhere.
 
     Suffixes are kept only at anchors, which equal passages have at equal places. Each is compared with the
-    one before and after it, to the right and to the left of the anchor, once in order of the words from the
-    anchor on and once of those before it. Equal suffixes with equal words before them are sorted once. Every
-    passage of 1.5 times ``min_words`` words is found; a shorter one can be missed only where other texts share
-    more words on each side of the anchor and too few in all.
+    one before and after it, to the right and to the left of the anchor. The longest match to the right may hide
+    a longer one in all, so suffixes are sorted anew from every second word before the anchor on; the neighbour
+    then shares at least those words too, and every passage of more than ``min_words`` words is found. Of those
+    of just ``min_words`` words, one can be missed where other texts share more to the right of the anchor.
+    Equal suffixes with equal words before them are sorted once.
     All copies of a passage are reported, within one document too. Documents without any are absent, as are
     null and empty texts; rows that repeat an id are reported together under it; other columns are ignored.
     """
@@ -107,9 +110,11 @@ def repeated_passages(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
     distinct = suffixes.groupBy("anchor", "suffix", "prefix").agg(F.count("*").alias("copies")).select("*", *names)
     together = distinct.repartition("anchor")
     schema = "id long, other_id long, left int, right int"
-    by_suffix = together.sortWithinPartitions("anchor", "suffix", "prefix").mapInArrow(lambda b: _compare(b, min_words), schema)
-    by_prefix = together.sortWithinPartitions("anchor", "prefix", "suffix").mapInArrow(lambda b: _compare(b, min_words), schema)
-    matches = by_suffix.union(by_prefix).distinct()
+    orders = []
+    for n in (*range(0, half, 2), half):
+        begin = F.substring_index(F.col("prefix").cast("string"), " ", n)
+        orders.append(together.sortWithinPartitions("anchor", begin, "suffix").mapInArrow(lambda b: _compare(b, min_words), schema))
+    matches = reduce(DataFrame.union, orders).distinct()
     spans = suffixes.select("doc_id", "place", *names).join(matches, ["id", "other_id"]).select(
         "doc_id", F.struct((F.col("place") - F.col("left")).alias("a"), (F.col("place") + F.col("right")).alias("b")).alias("span"))
     gathered = spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans"))

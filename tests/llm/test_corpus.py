@@ -142,6 +142,25 @@ def test_shared_passages_are_found_in_every_copy(docs, texts, none):
     assert suffixes.repeated_passages(none).count() == 0
 
 
+def test_passages_are_found_beside_longer_matches_on_either_side(spark):
+    """Every text shares more than 50 words with the first; others share more of one side and too little in all."""
+    shared = [f"w{i}" for i in range(51)]
+    rows = [" ".join(["a", *shared, "b"]), " ".join(["c", *shared, "d"])]
+    for n in range(1, 25):
+        rows.append(" ".join([f"x{n}", *shared[n + 2 :], "b", f"y{n}"]))
+        rows.append(" ".join([f"z{n}", "c", *shared[: 49 - n], f"v{n}"]))
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: (r.start, r.end) for r in suffixes.repeated_passages(docs).collect()}
+    assert found[0] == found[1] == (1, 52)
+
+
+def test_passages_that_repeat_within_themselves_are_found(spark):
+    for period in (1, 2, 3, 7):
+        text = " ".join(["a", *(f"p{i % period}" for i in range(66)), "b"])
+        docs = spark.createDataFrame([(0, text)], "doc_id long, text string")
+        assert [(r.start, r.end) for r in suffixes.repeated_passages(docs).collect()] == [(1, 67)]
+
+
 def test_simhash_groups_equal_plain_comparison(docs, texts, none):
     def bits(text):
         words = bytes(text or "", "utf-8").lower().split()
