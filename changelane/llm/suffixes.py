@@ -35,14 +35,15 @@ def _places(runs: list[dict], row: list[bytes], gram: int) -> set[tuple[int, int
     return found
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], before: int, after: int) -> Iterator[pa.RecordBatch]:
-    """Suffixes at the anchors, as far as they are compared, and the words before them, nearest first."""
+def _suffixes(batches: Iterator[pa.RecordBatch], gram: int, after: int) -> Iterator[pa.RecordBatch]:
+    """Suffixes at the anchors, as far as they are compared, and as many words before them as an anchor has,
+    nearest first. The anchor's own words are left out, since its hash stands for them."""
     for batch in (part for whole in batches for part in slices(whole)):
         out: list[list] = [[], [], [], [], []]
         for doc_id, text, runs in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("runs").to_pylist(), strict=True):
             row = text.as_buffer().to_pybytes().split()
-            for place, anchor in _places(runs, row, before):
-                values = doc_id, place, anchor, b" ".join(row[place : place + after]), b" ".join(row[max(0, place - before) : place][::-1])
+            for place, anchor in _places(runs, row, gram):
+                values = doc_id, place, anchor, b" ".join(row[place + gram : place + after]), b" ".join(row[max(0, place - gram) : place][::-1])
                 for column, value in zip(out, values, strict=True):
                     column.append(value)
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
@@ -50,7 +51,8 @@ def _suffixes(batches: Iterator[pa.RecordBatch], before: int, after: int) -> Ite
 
 
 def _compare(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Extend the match of each suffix with its neighbours in order to both sides and keep the longer one."""
+    """Extend the match of each suffix with its neighbours in order to both sides of the anchor and keep the longer
+    one, if it has ``least`` words beside the anchor."""
     last = None  # of the row before: names, suffix, prefix, the best match so far, anchor
     for batch in batches:
         out = []
@@ -106,16 +108,17 @@ def repeated_passages(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
     suffixes = stored(found.mapInArrow(
         lambda b: _suffixes(b, half, min_words), "doc_id long, place int, anchor long, suffix binary, prefix binary"), "suffixes")
     release_shuffles(docs.sparkSession)
-    names = [F.xxhash64("suffix", "prefix").alias("id"), F.xxhash64("prefix", "suffix", F.lit(1)).alias("other_id")]
+    names = [F.xxhash64("anchor", "suffix", "prefix").alias("id"), F.xxhash64("prefix", "suffix", "anchor").alias("other_id")]
     distinct = suffixes.groupBy("anchor", "suffix", "prefix").agg(F.count("*").alias("copies")).select("*", *names)
-    together = distinct.repartition("anchor")
+    together = stored(distinct, "distinct-suffixes").repartition("anchor")
+    release_shuffles(docs.sparkSession)
     schema = "id long, other_id long, left int, right int"
     orders = []
     for n in (*range(0, half, 2), half):
         begin = F.substring_index(F.col("prefix").cast("string"), " ", n)
-        orders.append(together.sortWithinPartitions("anchor", begin, "suffix").mapInArrow(lambda b: _compare(b, min_words), schema))
+        orders.append(together.sortWithinPartitions("anchor", begin, "suffix").mapInArrow(lambda b: _compare(b, min_words - half), schema))
     matches = reduce(DataFrame.union, orders).distinct()
     spans = suffixes.select("doc_id", "place", *names).join(matches, ["id", "other_id"]).select(
-        "doc_id", F.struct((F.col("place") - F.col("left")).alias("a"), (F.col("place") + F.col("right")).alias("b")).alias("span"))
+        "doc_id", F.struct((F.col("place") - F.col("left")).alias("a"), (F.col("place") + half + F.col("right")).alias("b")).alias("span"))
     gathered = spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
     return gathered.mapInArrow(_merge, "doc_id long, start long, end long, n_words long")
