@@ -1,24 +1,13 @@
 """Late arrivals: events that landed after a greater log position had already landed.
 
-For a late event ``r`` (per database) the report counts ``behind``: the
-distinct positions greater than ``r``'s that landed before it.  That is a
-two-dimensional dominance count (earlier landing, greater position), computed
-exactly without pairing events:
-
-* Take the distinct positions with their first landing offset.  The
-  positions that set a new running maximum ("records") form a chain that
-  rises in both landing order and position.  For a late event, the records
-  that landed before it and lie above it are (records landed up to it) minus
-  (records at or below its position): two prefix counts.
-* Remove the records and repeat on the rest.  An event stops once no
-  remaining position that landed before it lies above it.  The number of
-  rounds is the longest chain of mutually out-of-order positions (a handful
-  per day of lateness), not the data size.
-
-Every prefix count runs as a window inside a bounded chunk of landing offsets
-or a bounded bucket of positions, plus a small per-chunk/per-bucket prefix
-table, so a database holding nearly all events never lands in one task.  Each
-round cuts lineage with a reliable checkpoint.
+For a late event the report counts ``behind``: the distinct greater positions of its database that landed
+before it. Positions are numbered in log order. The numbers greater than ``r`` fall into one block for each
+0 bit of ``r``: those that equal ``r`` above this bit and have a 1 in it. So each event is set against one
+block a bit, and within a block a running count in landing order gives the answer. The work grows with the
+logarithm of the number of positions, and how disordered the log is does not matter.
+
+Running counts are taken within bounded chunks of landing offsets or buckets of positions, plus a prefix table
+with one row for each of them, so that a database holding nearly all events never lands in one task.
 """
 
 from __future__ import annotations
@@ -32,105 +21,57 @@ from changelane.session import checkpoint_root
 
 SEQ_CHUNK = 1 << 16
 POS_BUCKET = 1 << 20
-MAX_ROUNDS = 10_000
-
-_UNB = Window.unboundedPreceding
-
-
-def _prefix_over(table: DataFrame, order: str, value: Column, name: str, agg) -> DataFrame:
-    """Per-database running aggregate over earlier ``order`` values of a small table."""
-    w = Window.partitionBy("db").orderBy(order).rowsBetween(_UNB, -1)
-    return table.withColumn(name, agg(value).over(w))
 
 
-def _seq_pass(u: DataFrame, chunk: int) -> DataFrame:
-    """Running maximum of earlier positions and record flags, in landing order."""
-    u = u.withColumn("chunk", F.floor(F.col("s") / chunk))
-    pmax_col = F.when(F.col("is_pt"), F.col("p"))
-    chunks = u.groupBy("db", "chunk").agg(F.max(pmax_col).alias("cmax"))
-    chunks = _prefix_over(chunks, "chunk", F.col("cmax"), "pmax", F.max).select("db", "chunk", "pmax")
-    u = u.join(chunks, ["db", "chunk"], "left")
-    # At equal offsets a query sorts before its own point, so the point is not "earlier".
-    w = Window.partitionBy("db", "chunk").orderBy("s", "is_pt").rowsBetween(_UNB, -1)
-    u = u.withColumn("m", F.greatest(F.col("pmax"), F.max(pmax_col).over(w)))
-    return u.withColumn("is_rec", F.col("is_pt") & (F.col("m").isNull() | (F.col("p") > F.col("m"))))
-
-
-def _records_up_to_seq(u: DataFrame) -> DataFrame:
-    """Records landed at or before each row (the row's own point included)."""
-    chunks = u.groupBy("db", "chunk").agg(F.count_if("is_rec").alias("crec"))
-    chunks = _prefix_over(chunks, "chunk", F.col("crec"), "prec", F.sum).select("db", "chunk", "prec")
-    u = u.join(chunks, ["db", "chunk"], "left")
-    w = Window.partitionBy("db", "chunk").orderBy(F.col("s"), F.col("is_pt").desc()).rowsBetween(_UNB, 0)
-    return u.withColumn("rec_le_s", F.coalesce(F.col("prec"), F.lit(0)) + F.sum(F.col("is_rec").cast("long")).over(w))
-
-
-def _records_up_to_position(u: DataFrame, bucket: int) -> DataFrame:
-    """Records at or below each row's position."""
-    u = u.withColumn("bkt", F.struct(F.col("p.file_no").alias("f"), F.floor(F.col("p.pos") / bucket).alias("b")))
-    bk = u.groupBy("db", "bkt").agg(F.count_if("is_rec").alias("brec"))
-    bk = _prefix_over(bk, "bkt", F.col("brec"), "pbrec", F.sum).select("db", "bkt", "pbrec")
-    u = u.join(bk, ["db", "bkt"], "left")
-    w = Window.partitionBy("db", "bkt").orderBy(F.col("p"), F.col("is_pt").desc()).rowsBetween(_UNB, 0)
-    return u.withColumn("rec_le_p", F.coalesce(F.col("pbrec"), F.lit(0)) + F.sum(F.col("is_rec").cast("long")).over(w))
+def _running_count(rows: DataFrame, group: list[str], part: Column, order: list[str], counted: Column) -> DataFrame:
+    """Append ``before``: the counted rows of the group ahead of each row. ``part`` rises with the order."""
+    rows = rows.withColumn("part", part)
+    sizes = rows.groupBy(*group, "part").agg(F.count_if(counted).alias("size"))
+    earlier = Window.partitionBy(*group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*group, "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
+    inside = Window.partitionBy(*group, "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = F.col("start") + F.coalesce(F.count_if(counted).over(inside), F.lit(0))
+    return rows.join(starts, [*group, "part"]).withColumn("before", ahead).drop("part", "start")
 
 
 def behind_counts(points: DataFrame, queries: DataFrame, chunk: int = SEQ_CHUNK, bucket: int = POS_BUCKET) -> DataFrame:
-    """For each query (db, s, p): distinct points with smaller s and greater p.
+    """For each query (db, s, p): distinct points with smaller s and greater p, if there are any.
 
-    ``points`` has one row per (db, p) with its first offset ``s``; queries
-    whose count is zero are left out.
+    ``points`` has one row per (db, p) with its first offset ``s``, the position of every query among them;
+    ``db`` is never null.
     """
+    place = F.struct(F.col("p.file_no").alias("file_no"), F.floor(F.col("p.pos") / bucket).alias("bucket"))
     checkpoint_root(points.sparkSession)
-    pts = points.select("db", "s", "p").checkpoint()
-    qs = queries.select("db", "s", "p", F.lit(0).cast("long").alias("n")).checkpoint()
-    done = None
-    for _ in range(MAX_ROUNDS):
-        u = pts.select("db", "s", "p", F.lit(True).alias("is_pt"), F.lit(None).cast("long").alias("n")).unionByName(
-            qs.select("db", "s", "p", F.lit(False).alias("is_pt"), "n")
-        )
-        u = _seq_pass(u, chunk).checkpoint()
-        u = _records_up_to_position(_records_up_to_seq(u), bucket)
-        active = F.col("m").isNotNull() & (F.col("m") > F.col("p"))
-        u = u.select(
-            "db", "s", "p", "is_pt", "is_rec", active.alias("active"),
-            (F.col("n") + F.when(active, F.col("rec_le_s") - F.col("rec_le_p")).otherwise(0)).alias("n"),
-        ).checkpoint()
-        q = u.where(~F.col("is_pt"))
-        finished = q.where(~F.col("active") & (F.col("n") > 0)).select("db", "s", "p", "n")
-        done = finished if done is None else done.unionByName(finished)
-        qs = q.where(F.col("active")).select("db", "s", "p", "n")
-        pts = u.where(F.col("is_pt") & ~F.col("is_rec")).select("db", "s", "p")
-        if qs.isEmpty():
-            break
-        if pts.isEmpty():
-            done = done.unionByName(qs)
-            break
-    return done
+    ranked = _running_count(points, ["db"], place, ["p"], F.lit(True)).withColumnRenamed("before", "r").checkpoint()
+    bits = (ranked.agg(F.max("r")).first()[0] or 0).bit_length()
+    if not bits:
+        return queries.select("db", "s", "p", F.lit(0).cast("long").alias("n")).where("n > 0")
+    asked = queries.join(ranked.select("db", "p", "r"), ["db", "p"])
+    both = ranked.select("db", "s", "p", "r", F.lit(True).alias("is_point")).unionByName(asked.withColumn("is_point", F.lit(False)))
+    levels = both.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))))
+    levels = levels.where(F.expr("(shiftright(r, bit) & 1 = 1) = is_point")).withColumn("block", F.expr("shiftright(r, bit + 1)"))
+    # At equal offsets a query sorts before the point, which did not land earlier.
+    counted = _running_count(levels, ["db", "bit", "block"], F.floor(F.col("s") / chunk), ["s", "is_point"], F.col("is_point"))
+    return counted.where(~F.col("is_point")).groupBy("db", "s", "p").agg(F.sum("before").alias("n")).where("n > 0")
 
 
 def late_arrivals(df: DataFrame, chunk: int = SEQ_CHUNK, bucket: int = POS_BUCKET) -> DataFrame:
     """Rows landed after a greater position of their database, with how far behind they were.
 
-    ``chunk`` (landing offsets) and ``bucket`` (binlog positions) bound the
-    work of each window task.
+    ``chunk`` (landing offsets) and ``bucket`` (binlog positions) bound the work of each window task. Events
+    without a database name are compared with each other.
     """
     parsed = E.with_event(df)
     pos = order_position()
     rows = parsed.where(pos.isNotNull()).select(
-        E.src("db").alias("db"), "seq", pos.alias("p"), E.src("file").alias("file"), "landed_at"
+        E.src("db").alias("name"), F.coalesce(F.concat(F.lit("="), E.src("db")), F.lit("")).alias("db"),
+        F.col("seq").alias("s"), pos.alias("p"), E.src("file").alias("file"), "landed_at",
     )
     checkpoint_root(df.sparkSession)
     rows = rows.checkpoint()
-    points = rows.groupBy("db", "p").agg(F.min("seq").alias("s"))
-    queries = rows.select("db", F.col("seq").alias("s"), "p").distinct()
-    counts = behind_counts(points, queries, chunk, bucket)
-    joined = rows.alias("r").join(
-        counts.alias("c"),
-        (F.col("r.seq") == F.col("c.s")) & F.col("r.db").eqNullSafe(F.col("c.db")) & (F.col("r.p") == F.col("c.p")),
-    )
-    return joined.select(
-        F.col("r.seq").alias("seq"), F.col("r.db").alias("db"), F.col("r.file").alias("file"),
-        F.col("r.p.pos").alias("pos"), F.col("r.p.row").alias("row"), F.col("r.landed_at").alias("landed_at"),
-        F.col("c.n").alias("behind"),
+    points = rows.groupBy("db", "p").agg(F.min("s").alias("s"))
+    counts = behind_counts(points, rows.select("db", "s", "p").distinct(), chunk, bucket)
+    return rows.join(counts, ["db", "s", "p"]).select(
+        F.col("s").alias("seq"), F.col("name").alias("db"), "file", F.col("p.pos").alias("pos"), F.col("p.row").alias("row"),
+        "landed_at", F.col("n").alias("behind"),
     )

@@ -46,3 +46,10 @@ def test_late_arrivals_with_tiny_chunks_and_buckets(spark, small_dir):
     rows = [(r.seq, r.value) for r in log.select("seq", "value").collect()]
     got = Counter((r.seq, r.db, r.file, r.pos, r.row, r.behind) for r in late_arrivals(log, chunk=5, bucket=500).collect())
     assert got == _expected(rows)
+
+
+def test_reversed_log_is_counted_like_any_other(spark):
+    # Made-up events that land in reverse log order, without a database name.
+    rows = [(n, f'{{"op":"c","source":{{"file":"bin.1","pos":{100 - n}}}}}') for n in range(100)]
+    log = spark.createDataFrame(rows, "seq long, value string").selectExpr("*", "timestamp'2026-06-01' AS landed_at")
+    assert {(r.seq, r.behind) for r in late_arrivals(log, chunk=7, bucket=9).collect()} == {(n, n) for n in range(1, 100)}
