@@ -16,7 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-MAX_DECODE_BYTES = 15  # 256**15 still fits decimal(38, 0)
+SHORT_BYTES = 15  # 256**15 still fits decimal(38, 0)
+_LIMB = 10**9
 
 
 def plain(c: Column) -> Column:
@@ -53,12 +54,13 @@ _L32 = 4294967296
 
 
 def _hex128(u: Column) -> Column:
-    """32 hex digits of the 128-bit two's complement of a decimal(38,0) below 10^36.
+    """32 hex digits of the 128-bit two's complement of a decimal(38,0).
 
     The magnitude is split into limbs (a: 64 bits, b, c: 32 bits) with exact
     decimal remainders; a negative value is ~m + 1, taken limb by limb.
     """
-    m = F.abs(u)
+    # Taken from the text, since abs() rounds negative values to 34 digits.
+    m = F.regexp_replace(u.cast("string"), "^-", "").cast("decimal(38,0)")
     c = (m % _L32).cast("decimal(38,0)")
     q1 = ((m - c) / _L32).cast("decimal(38,0)")
     b = (q1 % _L32).cast("decimal(38,0)")
@@ -78,8 +80,6 @@ def encode_decimal(c: Column, dtype: DecimalType) -> Column:
     """Connector form of a decimal: base64 two's-complement of the unscaled value."""
     if dtype.precision <= 18:
         return twos_complement_base64_long(unscaled_long(c))
-    if dtype.precision > 36:
-        raise ValueError(f"decimals wider than 36 digits are not supported: {dtype}")
     u = F.regexp_replace(c.cast("string"), r"\.", "").cast("decimal(38,0)")
     return F.base64(F.unhex(_strip_sign_bytes(_hex128(u))))
 
@@ -97,26 +97,51 @@ def insert_point(signed_digits: Column, scale: Column) -> Column:
 
 
 def _powers_of_256() -> Column:
-    return F.array(*[F.lit(Decimal(256**n)).cast("decimal(38,0)") for n in range(0, MAX_DECODE_BYTES + 1)])
+    return F.array(*[F.lit(Decimal(256**n)).cast("decimal(38,0)") for n in range(0, SHORT_BYTES + 1)])
+
+
+def _times_256_plus(limbs: Column, x: Column) -> Column:
+    """``limbs * 256 + x`` over limbs of nine decimal digits, lowest first; a carry may add one limb."""
+    start = F.struct(F.array().cast("array<bigint>").alias("done"), x.cast("bigint").alias("carry"))
+
+    def step(acc: Column, limb: Column) -> Column:
+        value = limb * 256 + acc["carry"]
+        return F.struct(
+            F.concat(acc["done"], F.array(value % _LIMB)).alias("done"), F.floor(value / _LIMB).cast("bigint").alias("carry"))
+
+    return F.aggregate(limbs, start, step, lambda acc: F.when(
+        acc["carry"] > 0, F.concat(acc["done"], F.array(acc["carry"]))).otherwise(acc["done"]))
+
+
+def _long_integer_text(byte_vals: Column, negative: Column) -> Column:
+    """Signed integer text of any number of bytes. A negative value is -(v + 1), v having all bits turned."""
+    zero = F.array(F.lit(0).cast("bigint"))
+    limbs = F.aggregate(byte_vals, zero, lambda acc, x: _times_256_plus(acc, F.when(negative, 255 - x).otherwise(x)))
+    one_more = F.aggregate(
+        limbs, F.struct(F.array().cast("array<bigint>").alias("done"), F.when(negative, 1).otherwise(0).cast("bigint").alias("carry")),
+        lambda acc, limb: F.struct(
+            F.concat(acc["done"], F.array((limb + acc["carry"]) % _LIMB)).alias("done"),
+            F.floor((limb + acc["carry"]) / _LIMB).cast("bigint").alias("carry")),
+        lambda acc: F.concat(acc["done"], F.array(acc["carry"])),
+    )
+    digits = F.array_join(F.transform(F.reverse(one_more), lambda x: F.lpad(x.cast("string"), 9, "0")), "")
+    shown = F.regexp_replace(digits, "^0+(?=[0-9])", "")
+    return F.concat(F.when(negative, "-").otherwise(""), shown)
 
 
 def twos_complement_integer_text(b: Column) -> Column:
-    """Signed integer text of big-endian two's-complement bytes (1 to 15 bytes)."""
+    """Signed integer text of big-endian two's-complement bytes of any length; null for none."""
     hx = F.hex(b)
     n = (F.length(hx) / 2).cast("int")
-    idx = F.sequence(F.lit(0), n - 1)
-    byte_vals = F.transform(
-        F.when(n > 0, idx).otherwise(F.array().cast("array<int>")),
-        lambda i: F.conv(hx.substr(i * 2 + 1, F.lit(2)), 16, 10).cast("int"),
-    )
+    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    byte_vals = F.transform(idx, lambda i: F.conv(hx.substr(i * 2 + 1, F.lit(2)), 16, 10).cast("int"))
+    negative = F.get(byte_vals, F.lit(0)) >= 128
     acc = F.aggregate(
-        byte_vals,
-        F.lit(0).cast("decimal(38,0)"),
+        F.when(n <= SHORT_BYTES, byte_vals), F.lit(0).cast("decimal(38,0)"),
         lambda a, x: (a * F.lit(256) + x).cast("decimal(38,0)"),
     )
-    negative = F.element_at(byte_vals, 1) >= 128
-    value = F.when(negative, (acc - F.element_at(_powers_of_256(), n + 1)).cast("decimal(38,0)")).otherwise(acc)
-    return F.when((n > 0) & (n <= MAX_DECODE_BYTES), value.cast("string"))
+    short = F.when(negative, (acc - F.get(_powers_of_256(), n)).cast("decimal(38,0)")).otherwise(acc).cast("string")
+    return F.when((n > 0) & (n <= SHORT_BYTES), short).when(n > SHORT_BYTES, _long_integer_text(byte_vals, negative))
 
 
 def decode_decimal_base64(text: Column, scale: Column) -> Column:

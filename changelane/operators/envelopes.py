@@ -99,13 +99,13 @@ def decode_decimal_members(raw_log: DataFrame, scales) -> DataFrame:
     For every landed event that is a JSON object, every ``after``/``before``
     image and every member listed in ``scales`` for the event's source
     database and table: a JSON string is read as base64 two's-complement
-    bytes of the unscaled value, a JSON number is taken as written; both are
-    rendered with exactly the column's scale.  Returns seq, side,
+    bytes of the unscaled value, a JSON number as that number, rounded half up; both
+    are rendered with exactly the column's scale.  Returns seq, side,
     column_name, value.  Images are parsed to variants so strings and numbers
     stay distinguishable; the parse sits below a one-element explode so
     filters cannot re-inline it.
     """
-    from changelane.functions.decimals import decode_decimal_base64, insert_point
+    from changelane.functions.decimals import decode_decimal_base64
 
     schema = "source map<string,string>, before map<string,variant>, after map<string,variant>, _bad string"
     parsed = F.from_json("value", schema, {"columnNameOfCorruptRecord": "_bad"})
@@ -122,13 +122,9 @@ def decode_decimal_members(raw_log: DataFrame, scales) -> DataFrame:
                     F.lit(side).alias("side"), F.lit(sc.column).alias("column_name"),
                     F.lit(sc.scale).alias("scale"), F.schema_of_variant(v).alias("kind"),
                     F.variant_get(v, "$", "string").alias("text"),
+                    F.try_variant_get(v, "$", "string").try_cast(f"decimal(38,{sc.scale})").cast("string").alias("number"),
                 ))
             )
     cell = p.select("seq", F.explode(F.filter(F.array(*cells), lambda c: c.isNotNull())).alias("c"))
-    text, scale = F.col("c.text"), F.col("c.scale")
-    number = F.regexp_extract(text, r"^(-?)([0-9]*)\.?([0-9]*)$", 0) != ""
-    int_part = F.regexp_extract(text, r"^-?([0-9]*)", 1)
-    frac = F.regexp_extract(text, r"\.([0-9]*)$", 1)
-    as_number = insert_point(F.concat(F.regexp_extract(text, "^(-?)", 1), int_part, F.rpad(frac, scale, "0")), scale)
-    value = F.when(F.col("c.kind") == "STRING", decode_decimal_base64(text, scale)).when(number, as_number)
+    value = F.when(F.col("c.kind") == "STRING", decode_decimal_base64(F.col("c.text"), F.col("c.scale"))).otherwise(F.col("c.number"))
     return cell.select("seq", "c.side", "c.column_name", value.alias("value"))

@@ -9,9 +9,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from changelane.functions.decimals import decode_decimal_base64, encode_decimal, py_twos_complement_b64
+from changelane.functions.decimals import (
+    decode_decimal_base64,
+    encode_decimal,
+    py_twos_complement_b64,
+    twos_complement_integer_text,
+)
 from changelane.functions.normalize import BUSINESS, RAW, normalize, to_json_text
-from changelane.operators.envelopes import business_envelope, raw_envelope
+from changelane.operators.envelopes import business_envelope, decode_decimal_members, raw_envelope
+from changelane.sources.config import ColumnScale
 
 
 def _norm_json(spark, rows, ddl, style=BUSINESS):
@@ -102,3 +108,31 @@ def test_results_do_not_depend_on_caller_session_settings(spark, small_dir):
         a = getattr(jobs, f"{job}_job")(spark, small_dir).collect()
         b = getattr(jobs, f"{job}_job")(other, small_dir).collect()
         assert sorted(map(str, a)) == sorted(map(str, b)), job
+
+
+def test_integers_of_any_number_of_bytes_are_decoded(spark):
+    values = []
+    for n in range(1, 41):
+        top = 1 << (8 * n - 1)
+        values += [(v.to_bytes(n, "big", signed=True), str(v)) for v in (0, 1, -1, top - 1, -top, top // 3, -(top // 7) - 1)]
+    rows = spark.createDataFrame(values, "b binary, want string").select("want", twos_complement_integer_text(F.col("b")).alias("got"))
+    assert [(r.want, r.got) for r in rows.collect() if r.want != r.got] == []
+
+
+def test_decimals_of_38_digits_are_encoded(spark):
+    values = [Decimal(s * v) for s in (1, -1) for v in (10**38 - 1, 10**36 - 1, 10**35 + 1, 1 << 96, 1 << 64, (1 << 64) - 1, 0)]
+    rows = spark.createDataFrame([(v,) for v in values], "d decimal(38,0)")
+    got = [r.e for r in rows.select(encode_decimal(F.col("d"), DecimalType(38, 0)).alias("e")).collect()]
+    assert [base64.b64decode(e) for e in got] == [
+        int(v).to_bytes(((int(v) if v >= 0 else ~int(v)).bit_length() + 8) // 8, "big", signed=True) for v in values]
+
+
+def test_json_numbers_are_decoded_at_the_column_scale(spark):
+    # Made-up connector events whose decimal members hold plain JSON numbers.
+    texts = ["12.5", "1E-8", "12.999", "-7", "12.995", "true"]
+    event = '{"op":"c","source":{"db":"d","table":"t"},"after":{"a":%s,"b":%s}}'
+    log = spark.createDataFrame([(i, event % (t, t)) for i, t in enumerate(texts)], "seq long, value string")
+    scales = [ColumnScale("d", "t", "a", 10, 2), ColumnScale("d", "t", "b", 10, 8)]
+    got = {(r.seq, r.column_name): r.value for r in decode_decimal_members(log, scales).collect()}
+    assert [got[i, "a"] for i in range(6)] == ["12.50", "0.00", "13.00", "-7.00", "13.00", None]
+    assert [got[i, "b"] for i in range(6)] == ["12.50000000", "0.00000001", "12.99900000", "-7.00000000", "12.99500000", None]
