@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,12 +13,18 @@ from pyspark.sql import functions as F
 
 from changelane.session import stored
 
-#: Vectors that the centroids are fitted on at most, and centroids at most.
-SAMPLE_VECTORS = 50_000
+#: Vectors sampled at most, half to fit the centroids and half to measure the recall, and centroids at most.
+SAMPLE_VECTORS = 100_000
 MOST_LISTS = 10_000
+#: Sampled vectors whose neighbours are sought to measure the recall.
+TRIALS = 500
+#: Lists that would have a query read more than this share of the table are not worth their copies.
+WORTHWHILE = 0.1
 #: Vectors, and queries, that one task compares at once; larger lists are split.
 PART_VECTORS = 20_000
 PART_QUERIES = 5_000
+#: A list is split into up to so many parts of this size even if it is smaller, so that tasks share it.
+LEAST_PARTS, SMALL_PART = 16, 1_000
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -96,6 +102,34 @@ class Centroids:
         row, place = np.nonzero(taken)
         return row, ids[row, place]
 
+    def nearest(self, x: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (row, list) of the ``count`` lists nearest to each vector."""
+        count = min(count, len(self.points))
+        ids = np.argpartition(-(x @ self.points.T), count - 1, axis=1)[:, :count]
+        return np.repeat(np.arange(len(x)), count), ids.ravel()
+
+    def needed(self, pool: np.ndarray, k: int, recall: float, copy_ratio: float, copies: int) -> tuple[int, float]:
+        """How many lists a query must read to find this share of its ``k`` nearest, and the lists each vector enters.
+
+        Measured by comparing some of the pool with all of it. In a larger table neighbours are nearer and so
+        easier to find than in the pool. The vectors must not be those that the centroids were fitted on.
+        """
+        tried = pool[:TRIALS]
+        ranks, entered = [], 0
+        for at in range(0, len(tried), 50):
+            x = tried[at : at + 50]
+            close = x @ pool.T
+            close[np.arange(len(x)), at + np.arange(len(x))] = -np.inf
+            near = np.argpartition(-close, k - 1, axis=1)[:, :k].ravel()
+            row, lists = self.lists(pool[near], copy_ratio, copies, True)
+            place = np.argsort(np.argsort(-(x @ self.points.T), axis=1), axis=1)
+            first = np.full(len(near), len(self.points))
+            np.minimum.at(first, row, place[row // k, lists])
+            ranks.append(first)
+            entered += len(row)
+        ranks = np.sort(np.concatenate(ranks))
+        return int(ranks[math.ceil(recall * len(ranks)) - 1]) + 1, entered / len(ranks)
+
 
 def _matrix(column: pa.Array) -> np.ndarray:
     return np.stack(column.to_numpy(zero_copy_only=False)).astype(np.float64)
@@ -103,13 +137,14 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 def nearest(
     vectors: DataFrame, queries: DataFrame, *, k: int = 5, list_size: int = 200, copies: int = 4, copy_ratio: float = 1.15,
-    probes: int = 24, probe_ratio: float = 1.6,
+    recall: float = 0.95,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` vectors of largest cosine found for each query, its own id apart.
 
     Both inputs hold ``vec_id`` and ``embedding`` (arrays of one length). Centroids come from a bounded sample;
     every vector enters the list of its nearest centroid and, near a boundary, those of several. A query reads
-    the lists whose distance is within ``probe_ratio`` of its nearest. Scores are taken in double precision on
+    as many of its nearest lists as a sample needs to find ``recall`` of its true neighbours. Where that is much
+    of the table, as with vectors that form no clusters, every query is compared with every vector. Scores are taken in double precision on
     the original vectors; ties go to the smaller vec_id. Equal vectors are searched once, and only the
     smallest k + 1 ids of each can be results, so very many copies do not fill a list. Vectors that are null,
     zero, or hold a null or non-finite component take no part. Repeated ids count once, with any one of their
@@ -132,23 +167,32 @@ def nearest(
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sample = base.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_VECTORS).select("v").toArrow()
     sample = _unit(_matrix(sample.column("v").combine_chunks()))
-    index = vectors.sparkSession.sparkContext.broadcast(Centroids.fit(sample, min(MOST_LISTS, max(1, total // list_size))))
-
-    def route(ratio: float, most: int, apart: bool):
+    centroids, probes = Centroids.fit(sample[::2], min(MOST_LISTS, max(1, total // list_size))), 1
+    if len(centroids.points) > 1 and len(sample) // 2 > k:
+        probes, entered = centroids.needed(sample[1::2].astype(np.float32), k, recall, copy_ratio, copies)
+        if probes * entered > WORTHWHILE * len(centroids.points):
+            centroids, probes = Centroids.fit(sample[:1], 1), 1
+    else:
+        centroids = Centroids.fit(sample[:1], 1)
+    index = vectors.sparkSession.sparkContext.broadcast(centroids)
+
+    def route(choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]):
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for at in range(0, batch.num_rows, 2000):
                     part = batch.slice(at, 2000)
-                    row, lists = index.value.lists(_unit(_matrix(part.column("v"))).astype(np.float32), ratio, most, apart)
+                    row, lists = choose(_unit(_matrix(part.column("v"))).astype(np.float32))
                     yield pa.record_batch([pa.array(lists, pa.int32()), *part.take(pa.array(row)).columns], names=["list", *part.schema.names])
 
         return rows
 
-    listed = stored(base.select("vec_id", "v").mapInArrow(route(copy_ratio, copies, True), "list int, vec_id long, v array<double>"), "lists")
+    listed = stored(base.select("vec_id", "v").mapInArrow(
+        route(lambda x: index.value.lists(x, copy_ratio, copies, True)), "list int, vec_id long, v array<double>"), "lists")
     distinct = asked.groupBy("same").agg(F.first("v").alias("v"))
-    probing = stored(distinct.mapInArrow(route(probe_ratio, probes, False), "list int, same string, v array<double>"), "probes")
+    probing = stored(distinct.mapInArrow(route(lambda x: index.value.nearest(x, probes)), "list int, same string, v array<double>"), "probes")
     # A list with many vectors or queries is cut into parts, and every part of the one meets every part of the other.
-    sizes = listed.groupBy("list").agg(F.ceil(F.count("*") / PART_VECTORS).alias("a")).join(
+    held_parts = F.greatest(F.ceil(F.count("*") / PART_VECTORS), F.least(F.ceil(F.count("*") / SMALL_PART), F.lit(LEAST_PARTS)))
+    sizes = listed.groupBy("list").agg(held_parts.alias("a")).join(
         probing.groupBy("list").agg(F.ceil(F.count("*") / PART_QUERIES).alias("b")), "list")
 
     def every(n: str) -> Column:
@@ -164,10 +208,12 @@ def nearest(
             order = np.argsort(ids, kind="stable")
             x, ids = x[order], ids[order]
             norms, units = np.sqrt((x * x).sum(axis=1)), _unit(x)
-            for name, q in zip(asking.column("same").to_pylist(), _matrix(asking.column("v").combine_chunks()), strict=True):
-                close = units @ (q / np.linalg.norm(q))
-                limit = np.partition(close, -(k + 1))[-(k + 1)] if len(close) > k + 1 else -2.0
-                near = np.flatnonzero(close >= limit - 1e-12)
+            names, asked_v = asking.column("same").to_pylist(), _matrix(asking.column("v").combine_chunks())
+            for i, (name, q) in enumerate(zip(names, asked_v, strict=True)):
+                if i % 100 == 0:
+                    block = _unit(asked_v[i : i + 100]) @ units.T
+                    limits = np.partition(block, -(k + 1), axis=1)[:, -(k + 1)] if len(ids) > k + 1 else np.full(len(block), -2.0)
+                near = np.flatnonzero(block[i % 100] >= limits[i % 100] - 1e-12)
                 exact = (x[near] * q).sum(axis=1) / (norms[near] * np.sqrt((q * q).sum()))
                 best = np.argsort(-exact, kind="stable")[: k + 1]
                 out[0] += [name] * len(best)

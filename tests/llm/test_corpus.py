@@ -258,6 +258,21 @@ def test_neighbours_reach_the_exact_ones(spark):
     assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == 150] == [7, 100, 101, 102, 103]
 
 
+def test_neighbours_are_found_among_many_lists(spark):
+    """Vectors without clusters, whose neighbours lie in lists all over, and vectors in tight clusters."""
+    rng = np.random.default_rng(6)
+    loose = rng.normal(size=(6000, 48))
+    tight = np.repeat(rng.normal(size=(300, 48)), 20, axis=0) + 0.1 * rng.normal(size=(6000, 48))
+    for x in (loose, tight):
+        vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+        got = neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), list_size=20).collect()
+        unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+        score = unit[::50] @ unit.T
+        score[np.arange(120), np.arange(0, 6000, 50)] = -2
+        want = {(50 * q, int(i)) for q, near in enumerate(np.argsort(-score, axis=1)[:, :5]) for i in near}
+        assert len(want & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(want)
+
+
 def test_quality_separates_held_out_documents(spark, mid_dir):
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet").withColumn("held_out", jobs.held_out())
     rows = jobs.quality_scores(spark, mid_dir).join(labels.drop("held_out"), "doc_id").where("held_out").collect()
