@@ -147,8 +147,8 @@ def nearest(
     of the table, as with vectors that form no clusters, every query is compared with every vector. Scores are taken in double precision on
     the original vectors; ties go to the smaller vec_id. Equal vectors are searched once, and only the
     smallest k + 1 ids of each can be results, so very many copies do not fill a list. Vectors that are null,
-    zero, or hold a null or non-finite component take no part. Repeated ids count once, with any one of their
-    vectors' scores; a table without candidates gives no rows; other columns are ignored.
+    zero, or hold a null or non-finite component take no part. Repeated ids count once, with one of their
+    vectors; a table without candidates gives no rows; other columns are ignored.
     """
     parts = F.transform("embedding", lambda v: v.cast("double"))
     bad = F.exists("embedding", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
@@ -156,7 +156,8 @@ def nearest(
 
     def clean(df: DataFrame) -> DataFrame:
         same = F.sha2(F.to_binary(F.array_join(parts, ","), F.lit("utf-8")), 256)
-        return df.where(usable).select(F.col("vec_id").cast("long"), parts.alias("v"), same.alias("same"))
+        rows = df.where(usable).select(F.col("vec_id").cast("long"), parts.alias("v"), same.alias("same"))
+        return rows.groupBy("vec_id").agg(F.min_by("v", "same").alias("v"), F.min("same").alias("same"))
 
     by_id = Window.partitionBy("same").orderBy("vec_id")
     base = clean(vectors).withColumn("n", F.row_number().over(by_id)).where(F.col("n") <= k + 1)

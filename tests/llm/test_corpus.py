@@ -273,6 +273,15 @@ def test_neighbours_are_found_among_many_lists(spark):
         assert len(want & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(want)
 
 
+def test_repeated_vectors_take_one_place(spark):
+    x = np.random.default_rng(8).normal(size=(60, 6)).tolist()
+    x[9] = x[3]
+    once = spark.createDataFrame(list(enumerate(x)), "vec_id long, embedding array<double>")
+    often = once.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(7)))).drop("n")
+    want, got = (sorted(map(tuple, neighbours.nearest(v, v.where("vec_id < 10")).collect())) for v in (once, often))
+    assert len(want) == 50 and [r[:3] for r in got] == [r[:3] for r in want]
+
+
 def test_quality_separates_held_out_documents(spark, mid_dir):
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet").withColumn("held_out", jobs.held_out())
     rows = jobs.quality_scores(spark, mid_dir).join(labels.drop("held_out"), "doc_id").where("held_out").collect()
