@@ -51,25 +51,25 @@ def _suffixes(batches: Iterator[pa.RecordBatch], gram: int, after: int) -> Itera
 
 
 def _compare(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Extend the match of each suffix with its neighbours in order to both sides of the anchor and keep the longer
-    one, if it has ``least`` words beside the anchor."""
-    last = None  # of the row before: names, suffix, prefix, the best match so far, anchor
+    """Extend the match of each suffix with its neighbours in order to both sides of the anchor and keep those that
+    have ``least`` words beside the anchor, since the two can reach past each other."""
+    last = None  # of the row before: names, suffix, prefix, its matches so far, anchor
     for batch in batches:
         out = []
         columns = (batch.column(c).to_pylist() for c in ("id", "other_id", "anchor", "copies", "suffix", "prefix"))
         for name, other, anchor, copies, suffix, prefix in zip(*columns, strict=True):
             right, left = suffix.split(), prefix.split()
-            best = (len(left), len(right)) if copies > 1 else (0, 0)
+            found = {(len(left), len(right))} if copies > 1 else set()
             if last is not None and anchor == last[4]:
                 match = _shared(last[2], left), _shared(last[1], right)
-                best = max(best, match, key=sum)
-                last = *last[:3], max(last[3], match, key=sum), anchor
+                found.add(match)
+                last[3].add(match)
             if last is not None:
-                out.append((*last[0], *last[3]))
-            last = (name, other), right, left, best, anchor
+                out += [(*last[0], *match) for match in last[3]]
+            last = (name, other), right, left, found, anchor
         yield _matches(out, least)
     if last is not None:
-        yield _matches([(*last[0], *last[3])], least)
+        yield _matches([(*last[0], *match) for match in last[3]], least)
 
 
 def _matches(rows: list[tuple], least: int) -> pa.RecordBatch:

@@ -154,6 +154,17 @@ def test_passages_are_found_beside_longer_matches_on_either_side(spark):
     assert found[0] == found[1] == (1, 52)
 
 
+def test_overlapping_passages_shared_with_different_texts_are_found(spark):
+    """The first of three texts shares 60 words with the second and, 20 words on, 55 with the third."""
+    rows = []
+    for group in range(30):
+        w = [f"w{group}-{i}" for i in range(75)]
+        rows += [" ".join(["a", *w, "b"]), " ".join(["c", *w[:60], "d"]), " ".join(["e", *w[20:], "f"])]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.end) for r in suffixes.repeated_passages(docs).collect()}
+    assert found == {(i, 1, [76, 61, 56][i % 3]) for i in range(90)}
+
+
 def test_passages_that_repeat_within_themselves_are_found(spark):
     for period in (1, 2, 3, 7):
         text = " ".join(["a", *(f"p{i % period}" for i in range(66)), "b"])
