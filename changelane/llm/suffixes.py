@@ -36,14 +36,14 @@ def _places(runs: list[dict], row: list[bytes], gram: int) -> set[tuple[int, int
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], gram: int, after: int) -> Iterator[pa.RecordBatch]:
-    """Suffixes at the anchors, as far as they are compared, and as many words before them as an anchor has,
-    nearest first. The anchor's own words are left out, since its hash stands for them."""
+    """Suffixes at the anchors, as far as they are compared, and as many words before them as after the
+    anchor, nearest first. The anchor's own words are left out, since its hash stands for them."""
     for batch in (part for whole in batches for part in slices(whole)):
         out: list[list] = [[], [], [], [], []]
         for doc_id, text, runs in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("runs").to_pylist(), strict=True):
             row = text.as_buffer().to_pybytes().split()
             for place, anchor in _places(runs, row, gram):
-                values = doc_id, place, anchor, b" ".join(row[place + gram : place + after]), b" ".join(row[max(0, place - gram) : place][::-1])
+                values = doc_id, place, anchor, b" ".join(row[place + gram : place + after]), b" ".join(row[max(0, place + gram - after) : place][::-1])
                 for column, value in zip(out, values, strict=True):
                     column.append(value)
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
@@ -96,9 +96,8 @@ def repeated_passages(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
 
     Suffixes are kept only at anchors, which equal passages have at equal places. Each is compared with the
     one before and after it, to the right and to the left of the anchor. The longest match to the right may hide
-    a longer one in all, so suffixes are sorted anew from every second word before the anchor on; the neighbour
-    then shares at least those words too, and every passage of more than ``min_words`` words is found. Of those
-    of just ``min_words`` words, one can be missed where other texts share more to the right of the anchor.
+    a longer one in all, so suffixes are sorted anew from every word before the anchor on; the neighbour then
+    shares at least those words too, and every passage of ``min_words`` words is found.
     Equal suffixes with equal words before them are sorted once.
     All copies of a passage are reported, within one document too. Documents without any are absent, as are
     null and empty texts; rows that repeat an id are reported together under it; other columns are ignored.
@@ -114,7 +113,7 @@ def repeated_passages(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
     release_shuffles(docs.sparkSession)
     schema = "id long, other_id long, left int, right int"
     orders = []
-    for n in (*range(0, half, 2), half):
+    for n in range(min_words - half + 1):
         begin = F.substring_index(F.col("prefix").cast("string"), " ", n)
         orders.append(together.sortWithinPartitions("anchor", begin, "suffix").mapInArrow(lambda b: _compare(b, min_words - half), schema))
     matches = reduce(DataFrame.union, orders).distinct()

@@ -154,6 +154,17 @@ def test_passages_are_found_beside_longer_matches_on_either_side(spark):
     assert found[0] == found[1] == (1, 52)
 
 
+def test_passages_of_just_the_least_length_are_found(spark):
+    """Two texts share 50 words; the others share 49 of them and sort in between."""
+    rows = []
+    for group in range(30):
+        w = [f"w{group}-{i}" for i in range(50)]
+        rows += [" ".join(r) for r in (["a", *w, "b"], ["e", *w, "d"], ["x", *w[1:], "c"], ["c", *w[:49], "z"])]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.end) for r in suffixes.repeated_passages(docs).collect()}
+    assert found == {(i, 1, 51) for i in range(120) if i % 4 < 2}
+
+
 def test_overlapping_passages_shared_with_different_texts_are_found(spark):
     """The first of three texts shares 60 words with the second and, 20 words on, 55 with the third."""
     rows = []
