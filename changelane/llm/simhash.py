@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from changelane.llm.anchors import row_key
 from changelane.llm.components import components
 from changelane.session import stored
 
@@ -40,15 +41,17 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id, fingerprint`` (the 64 bits as a signed long) of each row's whole text."""
+    """``doc_id, row_key, fingerprint`` (the 64 bits as a signed long) of each row's whole text."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pc.ascii_lower(pc.fill_null(batch.column("text"), ""))
             bits = np.array([fingerprint(t.as_buffer().to_pybytes(), shingle) for t in texts], np.uint64)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(bits.view(np.int64))], names=["doc_id", "fingerprint"])
+            yield pa.record_batch(
+                [batch.column("doc_id"), batch.column("row_key"), pa.array(bits.view(np.int64))], names=["doc_id", "row_key", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "doc_id long, fingerprint long")
+    keyed = docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), "text")
+    return keyed.mapInArrow(rows, "doc_id long, row_key long, fingerprint long")
 
 
 def _agreeing(bits: Column, blocks: int, radius: int) -> Column:
@@ -168,7 +171,8 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarra
 
 
 def near_duplicates(docs: DataFrame, *, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """``doc_id, fingerprint, component_id``: each document with the smallest doc_id that links lead to.
+    """``doc_id, fingerprint, component_id, row_key, first_key``: each document with the smallest doc_id that links
+    lead to, its row's key, and the key of the row that stands for all that are linked: one with the smallest id.
 
     Words are runs other than ASCII white space, A-Z in lower case; a text with fewer words than a shingle is
     one shingle. Null, empty and blank texts have fingerprint 0 and link like any other. Repeated rows come
@@ -177,7 +181,9 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 3, radius: int = 2) -> Da
     prints = stored(fingerprints(docs, shingle), "fingerprints")
     reached = stored(components(link(prints, radius)), "components")
     rooted = prints.join(reached, prints.fingerprint == reached.node, "left").select(
-        "doc_id", "fingerprint", F.coalesce("root", "fingerprint").alias("root")
+        "doc_id", "row_key", "fingerprint", F.coalesce("root", "fingerprint").alias("root")
     )
-    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rooted.join(smallest, "root").select("doc_id", "fingerprint", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    smallest = rooted.groupBy("root").agg(first.alias("first"))
+    return rooted.join(smallest, "root").select(
+        "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"), "row_key", F.col("first.row_key").alias("first_key"))

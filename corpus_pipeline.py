@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelane.llm import jobs, mixing, packing, quality, simhash, substrings
+from changelane.llm.anchors import row_key
 from changelane.session import stored
 
 
@@ -19,10 +20,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies; rows that repeat an id are one."""
-    found = simhash.near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.alias("d").join(found.alias("f"), F.expr("d.doc_id <=> f.doc_id"), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of every group of near copies, whatever ids other groups have."""
+    found = simhash.near_duplicates(docs).where("row_key = first_key").select("row_key").distinct()
+    kept = docs.withColumn("row_key", row_key()).join(found, "row_key", "left_semi")
+    return kept.dropDuplicates(["row_key"]).drop("row_key")
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from changelane.llm import counts, fingerprints, jobs, mixing, neighbours, packing, quality, simhash, substrings, suffixes, warc
 from changelane.llm.components import components
 from changelane.llm.fm_index import FmIndex
@@ -199,6 +200,15 @@ def test_simhash_groups_equal_plain_comparison(docs, texts, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_one_document_of_each_group_is_kept_under_any_id(spark):
+    one, two, three, four = (" ".join(f"{c}{i}" for i in range(40)) for c in "abcd")
+    rows = [(None, one), (None, two), (5, three), (5, four), (5, four), (7, four), (None, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, one), (None, two), (5, three), (5, four)])
+
+
 def test_crowded_fingerprints_are_all_compared(spark):
     base = 0x0123456789ABCDEF
     values = [base ^ (1 << a) ^ (1 << b) for a in range(0, 64, 3) for b in range(a, 64, 5)] + [base ^ 0xFFFF, 5]
