@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelane.llm import counts, fingerprints, mixing, neighbours, packing, quality, simhash, substrings, suffixes, warc
+from changelane.llm import counts, fingerprints, lexical, mixing, neighbours, packing, private, quality, simhash, substrings, suffixes, warc
 from changelane.session import new_work_dir
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -105,3 +105,22 @@ def edited_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
         fingerprints.likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
         fingerprints.likeness(F.col("marks"), F.col("next_marks")).alias("near_next"),
     )
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: how many finds of each kind, and where they stand."""
+    found = private.personal_spans(table(spark, base_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_pattern = F.filter("spans", lambda s: s["kind"].isin(*private.KINDS))
+    return found.select("doc_id", *map(count_of, private.KINDS), F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return lexical.rank(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
