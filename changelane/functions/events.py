@@ -16,64 +16,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changelane.functions.numbers import is_marked, mark_numbers, restore_numbers
+
 EVENT = "_ev"
 MAP_SS = "map<string,string>"
-# Images and source as maps; ts_ms as text so that a non-numeric timestamp does
-# not spoil an otherwise readable event.
-TYPED_EVENT_SCHEMA = (
-    f"op string, ts_ms string, source {MAP_SS}, before {MAP_SS}, after {MAP_SS}, _bad string"
-)
-# Every member as raw JSON text: parses any object, whatever its members hold.
-LOOSE_EVENT_SCHEMA = "op string, ts_ms string, source string, before string, after string, _bad string"
-_CORRUPT = {"columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false"}
+# Events are read as members of a list: its end shows that nothing follows the object, and a member that holds
+# the wrong kind of JSON becomes null by itself.
+_LISTED_SCHEMA = f"array<struct<op:string,ts_ms:string,source:{MAP_SS},before:{MAP_SS},after:{MAP_SS}>>"
+_STRICT = {"allowSingleQuotes": "false"}
+# Numbers that parsing would rewrite, and positions written as strings; few events hold any.
+_NEEDS_MARKS = r'[:,\[]\s*+(?:-?[0-9]++[.eE]|-0)|"(?:pos|row)"\s*+:\s*+"'
 _INTEGER = r"^-?[0-9]+$"
 
 
-def _object_text_to_map(text: Column) -> Column:
-    return F.when(F.ltrim(text).startswith("{"), F.from_json(text, MAP_SS))
-
+def parse_listed(text: Column) -> Column:
+    """The event of a JSON text in a list of two, or a list of another size, or null, when it is no single object."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), _LISTED_SCHEMA, _STRICT)
 
-def _repair(loose: Column) -> Column:
-    return F.struct(
-        loose["op"].alias("op"),
-        loose["ts_ms"].alias("ts_ms"),
-        _object_text_to_map(loose["source"]).alias("source"),
-        _object_text_to_map(loose["before"]).alias("before"),
-        _object_text_to_map(loose["after"]).alias("after"),
-        loose["_bad"].alias("_bad"),
-    )
 
+def with_event(df: DataFrame, value: str = "value") -> DataFrame:
+    """Append the parsed event struct as column ``_ev`` (parsed once per row).
 
-def parse_event(value: Column) -> Column:
-    """Struct(op, ts_ms, source, before, after, _bad) of one JSON event text.
-
-    ``_bad`` is non-null when the text is not a JSON object; the struct itself
-    is null for SQL NULL and empty text.  When a member that should be an
-    object holds something else, only that member becomes null.  (Use
-    ``with_event`` on DataFrames; it evaluates the parse exactly once.)
+    It has ``op, ts_ms, source, before, after`` and the source position's
+    ``pos`` and ``row`` where they are JSON integers.  It is null when the text
+    is not exactly one JSON object; a member that should be an object and
+    holds something else is null by itself.
     """
-    typed = F.from_json(value, TYPED_EVENT_SCHEMA, _CORRUPT)
-    loose = F.from_json(value, LOOSE_EVENT_SCHEMA, _CORRUPT)
-    return F.when(typed.isNull() | typed["_bad"].isNull(), typed).otherwise(_repair(loose))
+    text = F.col(value)
+    marked = df.select("*", text.rlike(_NEEDS_MARKS).alias("_ev_m"))
+    told = F.when(F.col("_ev_m"), mark_numbers(text)).otherwise(text)
+    parsed = marked.select("*", parse_listed(told).alias("_ev_p"))
+    first = F.get("_ev_p", F.lit(0))
 
+    def restored(name: str) -> Column:
+        if name in ("op", "ts_ms"):
+            return F.when(F.col("_ev_m"), restore_numbers(first[name])).otherwise(first[name]).alias(name)
+        members = F.transform_values(first[name], lambda _, v: restore_numbers(v))
+        return F.when(F.col("_ev_m"), members).otherwise(first[name]).alias(name)
 
-def with_event(df: DataFrame, value: str = "value") -> DataFrame:
-    """Append the parsed event struct as column ``_ev`` (parsed once per row).
+    def integer(name: str) -> Column:
+        member = first["source"][name]
+        return as_long(F.when(~F.col("_ev_m"), member).when(is_marked(member), restore_numbers(member))).alias(name)
 
-    The typed parse runs in a projection; only rows it flags as not fitting
-    (a member holding the wrong kind of JSON, or not an object at all) are
-    parsed a second time, loosely.  The result passes a one-element explode,
-    which keeps later filters from re-inlining the parser.
-    """
-    # The parser stops at the end of the first object; text after it makes the value unreadable.
-    v = F.when(F.endswith(F.rtrim(F.col(value), F.lit(" \t\r\n")), F.lit("}")), F.col(value))
-    typed = df.select("*", F.from_json(v, TYPED_EVENT_SCHEMA, _CORRUPT).alias("_ev_t"))
-    t = F.col("_ev_t")
-    both = typed.select(
-        "*", F.when(t["_bad"].isNotNull(), F.from_json(v, LOOSE_EVENT_SCHEMA, _CORRUPT)).alias("_ev_l")
-    )
-    ev_col = F.when(F.col("_ev_l").isNull(), t).otherwise(_repair(F.col("_ev_l")))
-    return both.select("*", F.explode(F.array(ev_col)).alias(EVENT)).drop("_ev_t", "_ev_l")
+    event = F.struct(*map(restored, ("op", "ts_ms", "source", "before", "after")), integer("pos"), integer("row"))
+    single = (F.size("_ev_p") == 2) & first.isNotNull()
+    return parsed.select("*", F.explode(F.array(F.when(single, event))).alias(EVENT)).drop("_ev_m", "_ev_p")
 
 
 def ev(field: str) -> Column:
@@ -82,7 +69,7 @@ def ev(field: str) -> Column:
 
 def is_event() -> Column:
     """True when the value parses as a JSON object."""
-    return F.col(EVENT).isNotNull() & ev("_bad").isNull()
+    return F.col(EVENT).isNotNull()
 
 
 def source() -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from changelane.functions.events import as_long, is_integer_text, src
+from changelane.functions.events import ev, src
 
 _FILE_NUMBER = r"\.([0-9]+)$"
 
@@ -22,11 +22,12 @@ def file_number() -> Column:
 
 
 def pos() -> Column:
-    return as_long(src("pos"))
+    """Offset in the log file, where it is a JSON integer."""
+    return ev("pos")
 
 
 def row() -> Column:
-    return as_long(src("row")).try_cast("int")
+    return ev("row").try_cast("int")
 
 
 def has_order_position() -> Column:
@@ -49,9 +50,7 @@ def order_position() -> Column:
 def has_replay_position() -> Column:
     """A full position for replay detection: non-empty file, integer pos and row."""
     f = src("file")
-    return (
-        f.isNotNull() & (f != "") & is_integer_text(src("pos")) & is_integer_text(src("row"))
-    )
+    return f.isNotNull() & (f != "") & pos().isNotNull() & ev("row").isNotNull()
 
 
 def log_order(seq: Column) -> Column:

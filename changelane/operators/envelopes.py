@@ -16,7 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changelane.functions import events as E
+from changelane.functions.decimals import decode_decimal_base64
 from changelane.functions.normalize import BUSINESS, RAW, normalize, to_json_text
+from changelane.functions.numbers import at_scale, is_marked, mark_numbers, restore_numbers
 
 
 def _field_type(df: DataFrame, name: str):
@@ -99,32 +102,26 @@ def decode_decimal_members(raw_log: DataFrame, scales) -> DataFrame:
     For every landed event that is a JSON object, every ``after``/``before``
     image and every member listed in ``scales`` for the event's source
     database and table: a JSON string is read as base64 two's-complement
-    bytes of the unscaled value, a JSON number as that number, rounded half up; both
-    are rendered with exactly the column's scale.  Returns seq, side,
-    column_name, value.  Images are parsed to variants so strings and numbers
-    stay distinguishable; the parse sits below a one-element explode so
-    filters cannot re-inline it.
+    bytes of the unscaled value, a JSON number as that number, rounded half
+    up; both are rendered with exactly the column's scale.  Other kinds of
+    JSON and bytes that are no base64 give a null value.  Returns seq, side,
+    column_name, value.  Numbers are marked before the parse, which tells
+    them from strings and keeps all their digits.
     """
-    from changelane.functions.decimals import decode_decimal_base64
-
-    schema = "source map<string,string>, before map<string,variant>, after map<string,variant>, _bad string"
-    parsed = F.from_json("value", schema, {"columnNameOfCorruptRecord": "_bad"})
-    p = raw_log.select("seq", F.explode(F.array(parsed)).alias("e"))
-    p = p.where(F.col("e").isNotNull() & F.col("e._bad").isNull())
+    # The explode keeps later filters from parsing again.
+    parsed = raw_log.select("seq", F.explode(F.array(E.parse_listed(mark_numbers(F.col("value"))))).alias("events"))
+    p = parsed.where(F.size("events") == 2).select("seq", F.get("events", F.lit(0)).alias("e"))
     db, table = F.col("e.source")["db"], F.col("e.source")["table"]
     cells = []
     for side in ("after", "before"):
         for sc in scales:
-            v = F.col(f"e.{side}")[sc.column]
-            hit = (db == sc.db) & (table == sc.table)
-            cells.append(
-                F.when(hit & v.isNotNull() & ~F.is_variant_null(v), F.struct(
-                    F.lit(side).alias("side"), F.lit(sc.column).alias("column_name"),
-                    F.lit(sc.scale).alias("scale"), F.schema_of_variant(v).alias("kind"),
-                    F.variant_get(v, "$", "string").alias("text"),
-                    F.try_variant_get(v, "$", "string").try_cast(f"decimal(38,{sc.scale})").cast("string").alias("number"),
-                ))
-            )
+            text = F.col(f"e.{side}")[sc.column]
+            cells.append(F.when((db == sc.db) & (table == sc.table) & text.isNotNull(), F.struct(
+                F.lit(side).alias("side"), F.lit(sc.column).alias("column_name"), F.lit(sc.scale).alias("scale"), text.alias("text"))))
     cell = p.select("seq", F.explode(F.filter(F.array(*cells), lambda c: c.isNotNull())).alias("c"))
-    value = F.when(F.col("c.kind") == "STRING", decode_decimal_base64(F.col("c.text"), F.col("c.scale"))).otherwise(F.col("c.number"))
-    return cell.select("seq", "c.side", "c.column_name", value.alias("value"))
+    return cell.select("seq", "c.side", "c.column_name", decoded_member(F.col("c.text"), F.col("c.scale")).alias("value"))
+
+
+def decoded_member(text: Column, scale: Column) -> Column:
+    """Plain text of a decimal member parsed with marked numbers: a number, or base64 of its unscaled bytes."""
+    return F.when(is_marked(text), at_scale(restore_numbers(text), scale)).otherwise(decode_decimal_base64(text, scale))

@@ -21,8 +21,8 @@ def parse_envelope(df: DataFrame) -> DataFrame:
         E.src("db").alias("source_db"),
         E.source_table().alias("source_table"),
         E.src("file").alias("source_file"),
-        E.as_long(E.src("pos")).alias("source_pos"),
-        E.as_long(E.src("row")).try_cast("int").alias("source_row"),
+        E.ev("pos").alias("source_pos"),
+        E.ev("row").try_cast("int").alias("source_row"),
         F.when(ok, E.has_after()).alias("has_after"),
         F.when(ok, E.has_before()).alias("has_before"),
     )

@@ -35,8 +35,8 @@ def replay_group():
             E.src("db").alias("db"),
             E.source_table().alias("table_name"),
             E.src("file").alias("file"),
-            E.as_long(E.src("pos")).alias("pos"),
-            E.as_long(E.src("row")).try_cast("int").alias("row"),
+            E.ev("pos").alias("pos"),
+            E.ev("row").try_cast("int").alias("row"),
             E.op().alias("op"),
         ),
     )

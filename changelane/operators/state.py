@@ -101,7 +101,7 @@ def entity_history(df: DataFrame, rules: Iterable[KeyRule]) -> DataFrame:
     keyed = with_keys(df, rules)
     rows = keyed.select(
         "key", "seq", E.source_table().alias("table_name"), E.op().alias("op"), E.src("file").alias("file"),
-        E.as_long(E.src("pos")).alias("pos"), E.as_long(E.src("row")).try_cast("int").alias("row"),
+        E.ev("pos").alias("pos"), E.ev("row").try_cast("int").alias("row"),
         log_order(F.col("seq")).alias("_ord"),
     ).dropDuplicates(["seq"])
     checkpoint_root(df.sparkSession)

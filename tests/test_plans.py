@@ -38,7 +38,7 @@ def test_reports_parse_each_event_once(spark, small_dir):
 
 def test_raw_decimal_decoding_parses_once(spark, small_dir):
     plan = _plan(jobs.decimal_decode_job(spark, small_dir))
-    assert plan.count("from_json(StructField(source,MapType") == 1
+    assert plan.count("StructField(source,MapType") == 1
 
 
 def test_allow_list_then_keys_parses_once(spark, small_dir):
