@@ -16,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from changelane.functions.let import let
+
 SHORT_BYTES = 15  # 256**15 still fits decimal(38, 0)
 _LIMB = 10**9
 
@@ -86,14 +88,15 @@ def encode_decimal(c: Column, dtype: DecimalType) -> Column:
 
 def insert_point(signed_digits: Column, scale: Column) -> Column:
     """``u * 10^-scale`` as plain text, from signed integer text ``u``."""
-    neg = signed_digits.startswith("-")
-    mag = F.regexp_replace(signed_digits, "^-", "")
-    mag = F.lpad(mag, F.greatest(F.length(mag), scale + 1).cast("int"), "0")
-    n = F.length(mag)
-    int_part = mag.substr(F.lit(1), n - scale)
-    frac = mag.substr(n - scale + 1, scale)
-    body = F.when(scale > 0, F.concat(int_part, F.lit("."), frac)).otherwise(mag)
-    return F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), body)
+
+    def placed(u: Column) -> Column:
+        sign = F.when(u.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+        digits = F.regexp_replace(u, "^-", "")
+        padded = F.lpad(digits, F.greatest(F.length(digits), scale + 1).cast("int"), "0")
+        return F.concat(sign, let(padded, lambda d: F.when(scale > 0, F.concat(
+            F.left(d, F.length(d) - scale), F.lit("."), F.right(d, scale))).otherwise(d)))
+
+    return let(signed_digits, placed)
 
 
 def _powers_of_256() -> Column:
@@ -131,17 +134,19 @@ def _long_integer_text(byte_vals: Column, negative: Column) -> Column:
 
 def twos_complement_integer_text(b: Column) -> Column:
     """Signed integer text of big-endian two's-complement bytes of any length; null for none."""
-    hx = F.hex(b)
-    n = (F.length(hx) / 2).cast("int")
-    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    byte_vals = F.transform(idx, lambda i: F.conv(hx.substr(i * 2 + 1, F.lit(2)), 16, 10).cast("int"))
-    negative = F.get(byte_vals, F.lit(0)) >= 128
-    acc = F.aggregate(
-        F.when(n <= SHORT_BYTES, byte_vals), F.lit(0).cast("decimal(38,0)"),
-        lambda a, x: (a * F.lit(256) + x).cast("decimal(38,0)"),
-    )
-    short = F.when(negative, (acc - F.get(_powers_of_256(), n)).cast("decimal(38,0)")).otherwise(acc).cast("string")
-    return F.when((n > 0) & (n <= SHORT_BYTES), short).when(n > SHORT_BYTES, _long_integer_text(byte_vals, negative))
+
+    def byte_values(hx: Column) -> Column:
+        n = (F.length(hx) / 2).cast("int")
+        places = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda i: F.conv(hx.substr(i * 2 + 1, F.lit(2)), 16, 10).cast("int"))
+
+    def integer(v: Column) -> Column:
+        n, negative = F.size(v), F.get(v, F.lit(0)) >= 128
+        total = F.aggregate(F.when(n <= SHORT_BYTES, v), F.lit(0).cast("decimal(38,0)"), lambda a, x: (a * F.lit(256) + x).cast("decimal(38,0)"))
+        short = let(total, lambda t: F.when(negative, (t - F.get(_powers_of_256(), n)).cast("decimal(38,0)")).otherwise(t).cast("string"))
+        return F.when((n > 0) & (n <= SHORT_BYTES), short).when(n > SHORT_BYTES, _long_integer_text(v, negative))
+
+    return let(let(F.hex(b), byte_values), integer)
 
 
 def decode_decimal_base64(text: Column, scale: Column) -> Column:

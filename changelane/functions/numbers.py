@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from changelane.functions.let import let
+
 #: Unicode keeps this code point out of all text that is exchanged.
 MARK = "\ufdd0"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![0-9.eE+-])"
@@ -34,12 +36,15 @@ def restore_numbers(text: Column) -> Column:
 
 
 def _one_more(digits: Column) -> Column:
-    """The next greater whole number, for digits of any length."""
-    head = F.regexp_extract(digits, "^(.*?)([0-8]?)(9*)$", 1)
-    turned = F.regexp_extract(digits, "^(.*?)([0-8]?)(9*)$", 2)
-    nines = F.regexp_extract(digits, "^(.*?)([0-8]?)(9*)$", 3)
-    last = F.when(turned == "", "1").otherwise((F.coalesce(turned.try_cast("int"), F.lit(0)) + 1).cast("string"))
-    return F.concat(head, last, F.repeat(F.lit("0"), F.length(nines)))
+    """The next greater whole number, for digits of any length: nines at the end turn to zeros."""
+
+    def raised(nines: Column) -> Column:
+        head = F.left(digits, F.length(digits) - F.length(nines))
+        last = F.coalesce(F.right(head, F.lit(1)).try_cast("int"), F.lit(0)) + 1
+        rest = F.left(head, F.greatest(F.length(head) - 1, F.lit(0)))
+        return F.concat(rest, last.cast("string"), F.repeat(F.lit("0"), F.length(nines)))
+
+    return let(F.regexp_extract(digits, "(9*)$", 1), raised)
 
 
 def at_scale(number: Column, scale: Column) -> Column:
@@ -47,12 +52,13 @@ def at_scale(number: Column, scale: Column) -> Column:
 
     Numbers with an exponent must fit 38 digits; longer ones give null.
     """
-    plain = F.when(number.rlike("[eE]"), number.try_cast("decimal(38,18)").cast("string")).otherwise(number)
-    sign = F.when(plain.startswith("-"), "-").otherwise("")
-    whole, rest = F.regexp_extract(plain, r"^-?([0-9]+)", 1), F.regexp_extract(plain, r"\.([0-9]+)$", 1)
-    kept = F.concat(whole, F.rpad(F.left(rest, scale), scale, "0"))
-    up = F.substr(rest, scale + 1, F.lit(1)) >= "5"
-    digits = F.when(up, _one_more(kept)).otherwise(kept)
-    size = F.length(digits)
-    body = F.when(scale > 0, F.concat(F.left(digits, size - scale), F.lit("."), F.right(digits, scale))).otherwise(digits)
-    return F.when(plain.isNotNull(), F.concat(F.when(body.rlike("[1-9]"), sign).otherwise(""), body))
+
+    def rounded(plain: Column) -> Column:
+        rest = F.regexp_extract(plain, r"\.([0-9]+)$", 1)
+        kept = F.concat(F.regexp_extract(plain, r"^-?([0-9]+)", 1), F.rpad(F.left(rest, scale), scale, "0"))
+        up = F.substr(rest, scale + 1, F.lit(1)) >= "5"
+        return let(let(kept, lambda k: F.when(up, _one_more(k)).otherwise(k)), lambda digits: F.concat(
+            F.when(plain.startswith("-") & digits.rlike("[1-9]"), "-").otherwise(""),
+            F.when(scale > 0, F.concat(F.left(digits, F.length(digits) - scale), F.lit("."), F.right(digits, scale))).otherwise(digits)))
+
+    return let(F.when(number.rlike("[eE]"), number.try_cast("decimal(38,18)").cast("string")).otherwise(number), rounded)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from changelane.functions import events as E
 from changelane.functions.decimals import decode_decimal_base64
+from changelane.functions.let import let
 from changelane.functions.normalize import BUSINESS, RAW, normalize, to_json_text
 from changelane.functions.numbers import at_scale, is_marked, mark_numbers, restore_numbers
 
@@ -124,4 +125,4 @@ def decode_decimal_members(raw_log: DataFrame, scales) -> DataFrame:
 
 def decoded_member(text: Column, scale: Column) -> Column:
     """Plain text of a decimal member parsed with marked numbers: a number, or base64 of its unscaled bytes."""
-    return F.when(is_marked(text), at_scale(restore_numbers(text), scale)).otherwise(decode_decimal_base64(text, scale))
+    return let(text, lambda t: F.when(is_marked(t), at_scale(restore_numbers(t), scale)).otherwise(decode_decimal_base64(t, scale)))

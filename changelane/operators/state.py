@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelane.functions import events as E
@@ -41,8 +41,11 @@ def parent_moves(df: DataFrame, rules: Iterable[KeyRule]) -> DataFrame:
     return moved.where(F.col("old_key") != F.col("new_key"))
 
 
-def replica_changes(df: DataFrame, rules: Iterable[KeyRule], database: str = "crm") -> DataFrame:
-    """Positioned row changes of captured tables: (table_name, row_id, position, op, image)."""
+def replica_changes(df: DataFrame, rules: Iterable[KeyRule], *more: Column, database: str = "crm") -> DataFrame:
+    """Positioned row changes of captured tables: table_name, row_id, position, file, seq, deleted, image.
+
+    ``more`` adds columns of the parsed event or of these.
+    """
     tables = sorted({r.table for r in rules})
     p = E.with_event(df)
     img = E.image()
@@ -62,6 +65,7 @@ def replica_changes(df: DataFrame, rules: Iterable[KeyRule], database: str = "cr
         F.col("seq"),
         E.op().eqNullSafe(F.lit("d")).alias("deleted"),
         img.alias("image"),
+        *more,
     )
 
 
@@ -70,14 +74,14 @@ def merge_replica(current: DataFrame | None, changes: DataFrame) -> DataFrame:
 
     The state keeps the winning position and a delete marker per row, so a
     late, older change can never resurrect a deleted row, and re-applying the
-    same changes is a no-op.  Returns the full new state, markers included.
+    same changes is a no-op.  Of copies at one position the first landed
+    counts.  Returns the full new state, markers included, with every column
+    of ``changes``.
     """
-    cols = ["table_name", "row_id", "position", "file", "seq", "deleted", "image"]
-    both = changes.select(*cols) if current is None else current.select(*cols).unionByName(changes.select(*cols))
-    win = F.max_by(F.struct("position", "seq", "file", "deleted", "image"), F.struct("position", "seq"))
-    return both.groupBy("table_name", "row_id").agg(win.alias("w")).select(
-        "table_name", "row_id", "w.position", "w.file", "w.seq", "w.deleted", "w.image"
-    )
+    rest = [c for c in changes.columns if c not in ("table_name", "row_id")]
+    both = changes if current is None else current.select(*changes.columns).unionByName(changes)
+    win = F.max_by(F.struct(*rest), F.struct("position", -F.col("seq")))
+    return both.groupBy("table_name", "row_id").agg(win.alias("w")).select("table_name", "row_id", "w.*")
 
 
 def replica_view(state: DataFrame) -> DataFrame:
@@ -88,6 +92,23 @@ def replica_view(state: DataFrame) -> DataFrame:
     )
 
 
+def entity_profile(state: DataFrame, rules: Iterable[KeyRule]) -> DataFrame:
+    """Each business entity as it stands: its main row, and how many rows each child table holds for it.
+
+    ``root`` is null where the key has no row of a root table or several; ``children`` is never null.
+    """
+    rules = tuple(rules)
+    table = F.col("table_name")
+    rows = state.where(~F.col("deleted")).select(
+        entity_key_of(rules, table, F.col("image")).alias("key"), "table_name", (rule_role(rules, table) == "root").alias("is_root"), "image")
+    # Counted per table first, so that a key which very many rows share needs only one row a table.
+    parts = rows.groupBy("key", "table_name", "is_root").agg(F.count("*").alias("n"), F.first(F.when(F.col("is_root"), F.col("image"))).alias("image"))
+    child = F.when(~F.col("is_root"), F.struct("table_name", "n"))
+    found = parts.groupBy("key").agg(
+        F.coalesce(F.sum(F.when(F.col("is_root"), F.col("n"))), F.lit(0)).alias("roots"),
+        F.first("image", ignorenulls=True).alias("image"), F.map_from_entries(F.collect_list(child)).alias("children"))
+    return found.select("key", "roots", F.when(F.col("roots") == 1, F.col("image")).alias("root"), "children")
+
 
 def entity_history(df: DataFrame, rules: Iterable[KeyRule]) -> DataFrame:
     """Each key's change history as ordered rows: key, ordinal (0-based, log order), events and event fields.

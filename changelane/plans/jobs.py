@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 from changelane.functions.normalize import BUSINESS, normalize, to_json_text
 from changelane.operators import envelopes as EN
 from changelane.operators.arrivals import late_arrivals
+from changelane.operators import history as H
 from changelane.operators import inspect as I
 from changelane.operators import keys as K
 from changelane.operators import monitor as M
 from changelane.operators import ordering as O
 from changelane.operators import state as S
+from changelane.operators.upgrade import upgrade_envelopes
 from changelane.functions import events as E
 from changelane.plans.collectors import TYPED_COLUMNS, collect_landed, write_ordered
 from changelane.session import apply_defaults, new_work_dir
 from changelane.sinks.archive import archive
 from changelane.sinks.kafka import kafka_records
+from changelane.sinks.replica import merge_batch, read_replica
 from changelane.sinks.tables import append_with_retry, read_committed, write_batch
 from changelane.streaming import collector as SC
 from changelane.streaming import reports as SR
@@ -250,11 +253,46 @@ def entity_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def replica_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the log into a replica table (new version folder) and return its visible rows."""
-    work = new_work_dir(spark, "replica_upsert")
-    changes = S.replica_changes(change_log(spark, base_dir), rules(spark, base_dir))
-    S.merge_replica(None, changes).write.parquet(f"{work}/replica/version=1")
-    return S.replica_view(spark.read.parquet(f"{work}/replica/version=1"))
+    """Merge the log into a stored replica and return its rows."""
+    replica = f"{new_work_dir(spark, 'replica_upsert')}/replica"
+    merge_batch(S.replica_changes(change_log(spark, base_dir), rules(spark, base_dir)), replica, 0)
+    return S.replica_view(read_replica(spark, replica))
+
+
+def stream_replica_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep a stored replica up to date from the streamed log, batch by batch; return its rows."""
+    apply_defaults(spark)
+    work = new_work_dir(spark, "stream_replica_upsert")
+    SC.run_stream(spark, stream_path(base_dir, "change_log"), f"{work}/checkpoint", SC.replica_batches(rules(spark, base_dir), f"{work}/replica"))
+    return S.replica_view(read_replica(spark, f"{work}/replica"))
+
+
+def entity_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each business entity's main row as it stands, and how many child rows each table holds for it."""
+    r = rules(spark, base_dir)
+    return S.entity_profile(S.merge_replica(None, S.replica_changes(change_log(spark, base_dir), r)), r)
+
+
+def row_versions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every state of each captured row, with the time from which and until which it held."""
+    return H.row_versions(change_log(spark, base_dir), rules(spark, base_dir))
+
+
+def lost_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places where a row's next change does not start from the state that its last one left."""
+    return H.lost_changes(change_log(spark, base_dir), rules(spark, base_dir))
+
+
+def net_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One change per captured row and day, from its state before to its state after."""
+    return H.net_changes(change_log(spark, base_dir), rules(spark, base_dir))
+
+
+def raw_log_upgrade_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The connector-format log as keyed business envelopes, so that consumers read one format."""
+    apply_defaults(spark)
+    raw = read_change_log(spark, table_path(base_dir, "raw_change_log"))
+    return upgrade_envelopes(raw, rules(spark, base_dir), load_column_scales(read_table(spark, base_dir, "column_scales")))
 
 
 # --- typed change records and envelopes ------------------------------------
