@@ -30,6 +30,7 @@ from changelane.sinks.replica import merge_batch, read_replica
 from changelane.sinks.tables import append_with_retry, read_committed, write_batch
 from changelane.streaming import collector as SC
 from changelane.streaming import reports as SR
+from changelane.streaming.replays import recent_replay_batches
 from changelane.sources import filters as FL
 from changelane.sources.config import KeyRule, load_capture_list, load_column_scales, load_key_rules
 from changelane.sources.tables import (
@@ -548,7 +549,7 @@ def stream_replay_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming replay removal with a 24-hour horizon on landing time."""
     work = _work(spark, "stream_replay_dedup")
     path = _stream_change_log(base_dir)
-    SC.run_stream(spark, path, f"{work}/checkpoint", SC.replay_dedup_batch(rules(spark, base_dir), work))
+    SC.run_stream(spark, path, f"{work}/checkpoint", recent_replay_batches(rules(spark, base_dir), work))
     return read_committed(spark, f"{work}/sink").select("seq", "key", "value")
 
 

@@ -76,6 +76,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote in this run."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write a result once under the shared folder and read it back, so that later steps neither recompute it
     nor depend on the executors that made it, and read only the columns they use."""

@@ -12,6 +12,7 @@ from changelane.sources.config import CRM_KEY_RULES
 from changelane.sources.tables import CHANGE_LOG_SCHEMA, read_change_log_stream
 from changelane.streaming import collector as SC
 from changelane.streaming import reports as SR
+from changelane.streaming.replays import recent_replay_batches
 
 T0 = dt.datetime(2026, 6, 1, 0, 0, 0)
 
@@ -46,7 +47,7 @@ def _batches(spark, landing):
 def test_stream_replay_dedup_across_batches(spark):
     work = new_work_dir(spark, "test_stream_dedup")
     _batches(spark, f"{work}/landing")
-    SC.run_stream(spark, f"{work}/landing", f"{work}/ck", SC.replay_dedup_batch(CRM_KEY_RULES, f"{work}/out"),
+    SC.run_stream(spark, f"{work}/landing", f"{work}/ck", recent_replay_batches(CRM_KEY_RULES, f"{work}/out"),
                   max_files_per_trigger=1)
     out = read_committed(spark, f"{work}/out/sink")
     assert out.select("batch_id").distinct().count() == 3
@@ -54,6 +55,9 @@ def test_stream_replay_dedup_across_batches(spark):
     # 4 repeats seq 1 within a day: dropped.  8 repeats seq 5 beyond the horizon: may stay.
     # 7 repeats seq 3 three days later: beyond 48 h, may stay.  Unpositioned copies all stay.
     assert [s for s in seqs if s not in (7, 8)] == [1, 2, 2, 3, 5, 6]
+    # What landed on the first day is forgotten once the log is three days further.
+    kept = spark.read.parquet(f"{work}/out/recent")
+    assert {str(r.day) for r in kept.select("day").distinct().collect()} == {"2026-06-04"}
 
 
 def test_running_key_counts_equal_batch_counts_across_restart(spark):
@@ -85,7 +89,7 @@ def test_streaming_collector_resumes_without_repeats(spark):
 def test_processing_time_trigger_keeps_running_until_stopped(spark):
     work = new_work_dir(spark, "test_stream_continuous")
     rows = _batches(spark, f"{work}/landing")
-    q = SC.run_stream(spark, f"{work}/landing", f"{work}/ck", SC.replay_dedup_batch(CRM_KEY_RULES, f"{work}/out"),
+    q = SC.run_stream(spark, f"{work}/landing", f"{work}/ck", recent_replay_batches(CRM_KEY_RULES, f"{work}/out"),
                       processing_time="1 second")
     try:
         q.processAllAvailable()
