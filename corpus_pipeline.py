@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all that the one before kept and returns it with the columns of ``documents``; the last
-returns where each document's tokens lie in the sequences.
+returns where each document's tokens lie in the sequences. Ids may be null or repeat and further columns may have any
+name; a null or empty text is a text without words, and a stage makes no rows of an empty table.
 """
 
 from __future__ import annotations
@@ -14,6 +15,13 @@ from changelane.llm.anchors import row_key
 from changelane.session import stored
 
 
+def spare_name(docs: DataFrame, name: str) -> str:
+    """A column name that ``docs`` does not have."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose lines are mostly junk."""
     return quality.keep(docs, jobs.quality_model(spark, sf_dir), jobs.GOOD_SCORE)
@@ -21,9 +29,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies, whatever ids other groups have."""
-    found = simhash.near_duplicates(docs).where("row_key = first_key").select("row_key").distinct()
-    kept = docs.withColumn("row_key", row_key()).join(found, "row_key", "left_semi")
-    return kept.dropDuplicates(["row_key"]).drop("row_key")
+    key = spare_name(docs, "row_key")
+    found = simhash.near_duplicates(docs).where("row_key = first_key").select(F.col("row_key").alias(key)).distinct()
+    kept = docs.withColumn(key, row_key()).join(found, key, "left_semi")
+    return kept.dropDuplicates([key]).drop(key)
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,10 +47,16 @@ def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that sources come near their weights."""
-    taken = mixing.mix(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
-    rows = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("id")))
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    """Repeat or drop documents so that sources come near their weights.
+
+    Rows equal in id, source and text take their copies together.
+    """
+    key, copies = spare_name(docs, "row_key"), spare_name(docs, "copies")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "source", "text"))
+    mixed = mixing.mix(keyed.select(F.col(key).alias("doc_id"), "source", "text"))
+    taken = mixed.groupBy(F.col("doc_id").alias(key)).agg(F.sum("copies").cast("int").alias(copies)).where(F.col(copies) > 0)
+    rows = keyed.join(taken, key).dropDuplicates([key, "doc_id", "source"])
+    return rows.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
