@@ -5,7 +5,6 @@ from __future__ import annotations
 import gc
 import logging
 import tempfile
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
