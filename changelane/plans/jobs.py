@@ -19,7 +19,9 @@ from changelane.operators import inspect as I
 from changelane.operators import keys as K
 from changelane.operators import monitor as M
 from changelane.operators import ordering as O
+from changelane.operators import sales
 from changelane.operators import state as S
+from changelane.operators.erasure import forget_deleted
 from changelane.operators.upgrade import upgrade_envelopes
 from changelane.functions import events as E
 from changelane.plans.collectors import TYPED_COLUMNS, collect_landed, write_ordered
@@ -31,6 +33,7 @@ from changelane.sinks.tables import append_with_retry, read_committed, write_bat
 from changelane.streaming import collector as SC
 from changelane.streaming import reports as SR
 from changelane.streaming.replays import recent_replay_batches
+from changelane.streaming.totals import order_total_batches, read_totals
 from changelane.sources import filters as FL
 from changelane.sources.config import KeyRule, load_capture_list, load_column_scales, load_key_rules
 from changelane.sources.tables import (
@@ -289,6 +292,41 @@ def net_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.net_changes(change_log(spark, base_dir), rules(spark, base_dir))
 
 
+def student_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The students' current rows as a typed table that lists values which did not fit."""
+    return sales.student_table(change_log(spark, base_dir), rules(spark, base_dir))
+
+
+def channel_funnel_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Students, follow-ups, buyers, orders and payments per acquisition channel."""
+    return sales.channel_funnel(change_log(spark, base_dir), rules(spark, base_dir))
+
+
+def order_status_flow_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many orders went from one status to another, and the median time that took."""
+    return sales.order_status_flow(change_log(spark, base_dir), rules(spark, base_dir))
+
+
+def orders_as_of_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order change with the student as they stood at that moment."""
+    return sales.orders_as_of(change_log(spark, base_dir), rules(spark, base_dir))
+
+
+def forget_students_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the log without deleted students; return each event's fate, and its value where it stays."""
+    work = new_work_dir(spark, "forget_students")
+    written = forget_deleted(change_log(spark, base_dir), rules(spark, base_dir), f"{work}/log")
+    return written.select("seq", "fate", F.when(F.col("fate") == "keep", F.col("value")).alias("value"))
+
+
+def stream_order_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paid totals per day and payment channel, kept up to date from the streamed log."""
+    apply_defaults(spark)
+    work = new_work_dir(spark, "stream_order_totals")
+    SC.run_stream(spark, stream_path(base_dir, "change_log"), f"{work}/checkpoint", order_total_batches(rules(spark, base_dir), work))
+    return read_totals(spark, work)
+
+
 def raw_log_upgrade_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The connector-format log as keyed business envelopes, so that consumers read one format."""
     apply_defaults(spark)

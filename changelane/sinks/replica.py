@@ -25,7 +25,8 @@ STATE = (
 FOLDERS = "bucket int, folder string"
 
 
-def _bucket(buckets: int) -> Column:
+def row_bucket(buckets: int) -> Column:
+    """The bucket that a row's table and id put it in."""
     return F.pmod(F.xxhash64("table_name", "row_id"), F.lit(buckets)).cast("int")
 
 
@@ -43,9 +44,10 @@ def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
     return spark.read.schema(STATE).parquet(*folders) if folders else spark.createDataFrame([], STATE)
 
 
-def read_replica(spark: SparkSession, path: str) -> DataFrame:
-    """The replica's state with its delete markers (``operators.state.replica_view`` shows the rows)."""
-    return _read(spark, list(_folders(spark, path).values()))
+def read_replica(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame:
+    """The replica's state with its delete markers (``operators.state.replica_view`` shows the rows), or some buckets of it."""
+    folders = _folders(spark, path)
+    return _read(spark, [folder for b, folder in folders.items() if buckets is None or b in buckets])
 
 
 def merge_batch(changes: DataFrame, path: str, batch_id: int, buckets: int = BUCKETS) -> bool:
@@ -59,13 +61,13 @@ def merge_batch(changes: DataFrame, path: str, batch_id: int, buckets: int = BUC
         return False
     fresh = merge_replica(None, changes).persist()
     try:
-        touched = [r[0] for r in fresh.select(_bucket(buckets)).distinct().toLocalIterator()]
+        touched = [r[0] for r in fresh.select(row_bucket(buckets)).distinct().toLocalIterator()]
         folders = _folders(spark, path)
         if touched:
             merged = merge_replica(_read(spark, [folders[b] for b in touched if b in folders]), fresh)
             new = f"{path}/rows/batch_id={batch_id}/attempt={new_attempt()}"
             # Rebalancing gives a bucket as many files as its size asks for.
-            merged.withColumn("bucket", _bucket(buckets)).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(new)
+            merged.withColumn("bucket", row_bucket(buckets)).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(new)
             folders |= {b: f"{new}/bucket={b}" for b in touched}
     finally:
         fresh.unpersist()

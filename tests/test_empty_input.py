@@ -15,6 +15,7 @@ LOG_JOBS = (
     "per_key_order_audit", "late_arrivals", "entity_history", "replica_upsert", "landed_log_collector",
     "archive_by_table_date", "exactly_once_sink", "best_effort_sink", "collector_fan_out", "stream_replay_dedup",
     "stream_ordered_batches", "stream_key_counts", "stream_capture_lag", "decimal_decode",
+    "student_table", "channel_funnel", "order_status_flow", "orders_as_of", "forget_students", "stream_order_totals",
 )
 
 
