@@ -50,9 +50,13 @@ def _suffixes(batches: Iterator[pa.RecordBatch], gram: int, after: int) -> Itera
         yield pa.record_batch([pa.array(c, t) for c, t in zip(out, kinds, strict=True)], names=["doc_id", "place", "anchor", "suffix", "prefix"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], least: int, begin: int) -> Iterator[pa.RecordBatch]:
     """Extend the match of each suffix with its neighbours in order to both sides of the anchor and keep those that
-    have ``least`` words beside the anchor, since the two can reach past each other."""
+    have ``least`` words beside the anchor, since the two can reach past each other.
+
+    Rows are sorted from ``begin`` words before the anchor on. A match that shares more words there than these turns up
+    again in the order that begins with its first word, or a longer one does, so it is kept in that order alone.
+    """
     last = None  # of the row before: names, suffix, prefix, its matches so far, anchor
     for batch in batches:
         out = []
@@ -67,13 +71,13 @@ def _compare(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Recor
             if last is not None:
                 out += [(*last[0], *match) for match in last[3]]
             last = (name, other), right, left, found, anchor
-        yield _matches(out, least)
+        yield _matches(out, least, begin)
     if last is not None:
-        yield _matches([(*last[0], *match) for match in last[3]], least)
+        yield _matches([(*last[0], *match) for match in last[3]], least, begin)
 
 
-def _matches(rows: list[tuple], least: int) -> pa.RecordBatch:
-    kept = [r for r in rows if r[2] + r[3] >= least]
+def _matches(rows: list[tuple], least: int, left: int) -> pa.RecordBatch:
+    kept = [r for r in rows if r[2] == left and left + r[3] >= least]
     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
     return pa.record_batch([pa.array([r[i] for r in kept], t) for i, t in enumerate(kinds)], names=["id", "other_id", "left", "right"])
 
@@ -115,7 +119,7 @@ def repeated_passages(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
     orders = []
     for n in range(min_words - half + 1):
         begin = F.substring_index(F.col("prefix").cast("string"), " ", n)
-        orders.append(together.sortWithinPartitions("anchor", begin, "suffix").mapInArrow(lambda b: _compare(b, min_words - half), schema))
+        orders.append(together.sortWithinPartitions("anchor", begin, "suffix").mapInArrow(lambda b, n=n: _compare(b, min_words - half, n), schema))
     matches = reduce(DataFrame.union, orders).distinct()
     spans = suffixes.select("doc_id", "place", *names).join(matches, ["id", "other_id"]).select(
         "doc_id", F.struct((F.col("place") - F.col("left")).alias("a"), (F.col("place") + half + F.col("right")).alias("b")).alias("span"))
