@@ -14,6 +14,8 @@ from changelane.llm.texts import flat, slices, word_hashes, words
 
 #: Labelled documents that the model is fitted on at most.
 SAMPLE_DOCUMENTS = 4000
+#: Pieces of them that are fitted on at most; together they take at most 64 MB.
+SAMPLE_CHAINS = 8000
 #: Lines of one chain while fitting; a longer document gives several chains.
 CHAIN_LINES = 64
 LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
@@ -116,26 +118,38 @@ def fit_chain(features: np.ndarray, labels: np.ndarray, first: np.ndarray, passe
     return model
 
 
-def fit(docs: DataFrame, labels: DataFrame, *, max_documents: int = SAMPLE_DOCUMENTS) -> Chain:
+def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's line features in pieces of ``CHAIN_LINES`` lines."""
+    for batch in batches:
+        for part in slices(batch):
+            x, _, first = line_features(*flat(part.column("text")))
+            pieces = [
+                (doc_id, start - begin, label, x[start : min(start + CHAIN_LINES, end)].astype(np.float32).tobytes())
+                for doc_id, label, begin, end in zip(part.column("doc_id").to_pylist(), part.column("label").to_pylist(), first[:-1], first[1:], strict=True)
+                for start in range(begin, end, CHAIN_LINES)
+            ]
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+            yield pa.record_batch([pa.array([p[i] for p in pieces], t) for i, t in enumerate(kinds)], names=["doc_id", "line", "label", "features"])
+
+
+def fit(docs: DataFrame, labels: DataFrame, *, max_documents: int = SAMPLE_DOCUMENTS, max_chains: int = SAMPLE_CHAINS) -> Chain:
     """Fit on at most ``max_documents`` of the rows of ``labels`` (``doc_id, label``), chosen by a hash of the id.
 
-    Every line takes its document's label. Rows with a null or without a text of that id are passed over;
-    without any labelled text, the model gives every line an even chance.
+    Every line takes its document's label. Tasks work out the features of whole texts, of which at most ``max_chains``
+    pieces of ``CHAIN_LINES`` lines, chosen by a hash too, reach the driver, so that neither very long texts nor
+    repeated ids can fill it. Rows with a null or without a text of that id are passed over; without any labelled
+    text, the model gives every line an even chance.
     """
     sample = labels.dropna().dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", F.col("label").cast("int")).toArrow()
-    xs, ys, starts, n = [np.zeros((0, 1))], [np.zeros(0, int)], [], 0
-    for batch in texts.combine_chunks().to_batches():
-        for part in slices(batch):
-            x, _, first = line_features(*flat(part.column("text")))
-            xs.append(x)
-            ys.append(np.repeat(part.column("label").to_numpy(), np.diff(first)))
-            starts += [n + np.arange(a, b, CHAIN_LINES) for a, b in zip(first[:-1], first[1:], strict=True)]
-            n += len(x)
-    if not n:
-        width = line_features(np.zeros(0, np.uint8), np.array([0, 0]))[0].shape[1]
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(F.col("doc_id").cast("long"), "text", F.col("label").cast("int"))
+    chains = texts.mapInArrow(_chains, "doc_id long, line long, label int, features binary")
+    rows = chains.orderBy(F.xxhash64("doc_id", "line"), "features").limit(max_chains).select("label", "features").toArrow()
+    width = line_features(np.zeros(0, np.uint8), np.array([0, 0]))[0].shape[1]
+    if not rows.num_rows:
         return Chain(np.zeros(width), np.zeros((2, 2)))
-    return fit_chain(np.concatenate(xs[1:]), np.concatenate(ys), np.append(np.concatenate(starts), n))
+    pieces = [np.frombuffer(b, np.float32).reshape(-1, width) for b in rows.column("features").to_pylist()]
+    sizes = [len(x) for x in pieces]
+    return fit_chain(np.concatenate(pieces), np.repeat(rows.column("label").to_numpy(), sizes), np.append(0, np.cumsum(sizes)))
 
 
 def _scores(part: pa.RecordBatch, model: Chain) -> np.ndarray:
