@@ -57,29 +57,24 @@ def _compare(batches: Iterator[pa.RecordBatch], least: int, begin: int) -> Itera
     Rows are sorted from ``begin`` words before the anchor on. A match that shares more words there than these turns up
     again in the order that begins with its first word, or a longer one does, so it is kept in that order alone.
     """
-    last = None  # of the row before: names, suffix, prefix, its matches so far, anchor
+    # So many words take at least so many bytes; most neighbours differ in these and need no splitting.
+    near_left, near_right = max(0, 2 * begin - 1), max(0, 2 * (least - begin) - 1)
+    last = None  # of the row before: names, suffix, prefix, anchor
     for batch in batches:
         out = []
         columns = (batch.column(c).to_pylist() for c in ("id", "other_id", "anchor", "copies", "suffix", "prefix"))
         for name, other, anchor, copies, suffix, prefix in zip(*columns, strict=True):
-            right, left = suffix.split(), prefix.split()
-            found = {(len(left), len(right))} if copies > 1 else set()
-            if last is not None and anchor == last[4]:
-                match = _shared(last[2], left), _shared(last[1], right)
-                found.add(match)
-                last[3].add(match)
-            if last is not None:
-                out += [(*last[0], *match) for match in last[3]]
-            last = (name, other), right, left, found, anchor
-        yield _matches(out, least, begin)
-    if last is not None:
-        yield _matches([(*last[0], *match) for match in last[3]], least, begin)
-
-
-def _matches(rows: list[tuple], least: int, left: int) -> pa.RecordBatch:
-    kept = [r for r in rows if r[2] == left and left + r[3] >= least]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-    return pa.record_batch([pa.array([r[i] for r in kept], t) for i, t in enumerate(kinds)], names=["id", "other_id", "left", "right"])
+            row = (name, other), suffix, prefix, anchor
+            if copies > 1 and len(prefix.split()) == begin:
+                out.append((name, other, begin, len(suffix.split())))
+            if (last is not None and anchor == last[3] and suffix[:near_right] == last[1][:near_right]
+                    and prefix[:near_left] == last[2][:near_left] and _shared(last[2].split(), prefix.split()) == begin):
+                right = _shared(last[1].split(), suffix.split())
+                out += [(*last[0], begin, right), (name, other, begin, right)]
+            last = row
+        kept = [r for r in out if begin + r[3] >= least]
+        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+        yield pa.record_batch([pa.array([r[i] for r in kept], t) for i, t in enumerate(kinds)], names=["id", "other_id", "left", "right"])
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
