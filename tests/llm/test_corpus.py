@@ -155,6 +155,12 @@ def test_passages_are_found_beside_longer_matches_on_either_side(spark):
     assert found[0] == found[1] == (1, 52)
 
 
+def test_passages_around_crowded_anchors_are_the_same(spark, docs):
+    for rows in (docs, docs.union(docs.select(F.col("doc_id") + 1000, F.concat(F.lit("z "), "text"), *docs.columns[2:]))):
+        few, many = ({tuple(r) for r in suffixes.repeated_passages(rows, crowded=n).collect()} for n in (1, 50_000))
+        assert few == many != set()
+
+
 def test_passages_of_just_the_least_length_are_found(spark):
     """Two texts share 50 words; the others share 49 of them and sort in between."""
     rows = []
