@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelane.session import stored
@@ -16,15 +16,15 @@ from changelane.session import stored
 #: Vectors sampled at most, half to fit the centroids and half to measure the recall, and centroids at most.
 SAMPLE_VECTORS = 100_000
 MOST_LISTS = 10_000
-#: Sampled vectors whose neighbours are sought to measure the recall.
+#: Sampled vectors, at most, whose neighbours are sought to measure the recall.
 TRIALS = 500
-#: Lists that would have a query read more than this share of the table are not worth their copies.
-WORTHWHILE = 0.1
-#: Vectors, and queries, that one task compares at once; larger lists are split.
+#: Entries of the lists that one task holds, and queries that it compares with them. Small tables are still dealt to
+#: up to LEAST_PARTS tasks, if each gets SMALL_PART entries.
 PART_VECTORS = 20_000
-PART_QUERIES = 5_000
-#: A list is split into up to so many parts of this size even if it is smaller, so that tasks share it.
+PART_QUERIES = 20_000
 LEAST_PARTS, SMALL_PART = 16, 1_000
+#: Squared distance to the nearest centroid from which ratios are taken at least, for vectors that lie on one.
+NEAR = 1e-4
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -102,37 +102,100 @@ class Centroids:
         row, place = np.nonzero(taken)
         return row, ids[row, place]
 
-    def nearest(self, x: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (row, list) of the ``count`` lists nearest to each vector."""
-        count = min(count, len(self.points))
-        ids = np.argpartition(-(x @ self.points.T), count - 1, axis=1)[:, :count]
-        return np.repeat(np.arange(len(x)), count), ids.ravel()
+    def within(self, x: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (row, list) of the lists whose distance is within ``ratio`` of the nearest, however many.
 
-    def needed(self, pool: np.ndarray, k: int, recall: float, copy_ratio: float, copies: int) -> tuple[int, float]:
-        """How many lists a query must read to find this share of its ``k`` nearest, and the lists each vector enters.
+        The graph is searched for the nearest and then followed outwards as far as the distance allows.
+        """
+        size, found = len(self.points), []
+        step = max(1, 200_000 // size)
+        for at in range(0, len(x), step):
+            part = x[at : at + step]
+            ids, far = self.search(part, 16)
+            limit = ratio**2 * np.maximum(far[:, 0], NEAR) + 1e-6
+            row, column = np.nonzero(far <= limit[:, None])
+            node = ids[row, column]
+            seen = np.zeros((len(part), size), bool)
+            seen[row, node] = True
+            while len(row):
+                found.append((row + at, node))
+                row, node = np.repeat(row, self.graph.shape[1]), self.graph[node].ravel()
+                new = ~seen[row, node]
+                row, node = np.divmod(np.unique(row[new] * size + node[new]), size)
+                seen[row, node] = True
+                near = 2 - 2 * np.einsum("ij,ij->i", part[row], self.points[node]) <= limit[row]
+                row, node = row[near], node[near]
+        row, node = (np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.zeros(0, int), np.zeros(0, int))
+        return row, node
+
+    def ratio(self, pool: np.ndarray, fitted: np.ndarray, k: int, recall: float, copy_ratio: float, copies: int) -> float:
+        """The distance ratio within which a query's lists hold this share of its ``k`` nearest.
 
         Measured by comparing some of the pool with all of it. In a larger table neighbours are nearer and so
-        easier to find than in the pool. The vectors must not be those that the centroids were fitted on.
+        easier to find than in the pool. The pool holds no vectors that the centroids were fitted on: these lie
+        nearer to their own centroid than others do, so they are tried too, in ``fitted``, as often as the table holds them.
         """
-        tried = pool[:TRIALS]
-        ranks, entered = [], 0
+        needed = []
+        own = min(TRIALS - len(fitted), len(pool))
+        tried = np.concatenate([pool[:own], fitted])
         for at in range(0, len(tried), 50):
             x = tried[at : at + 50]
             close = x @ pool.T
-            close[np.arange(len(x)), at + np.arange(len(x))] = -np.inf
+            itself = np.arange(at, min(at + len(x), own))
+            close[itself - at, itself] = -np.inf
             near = np.argpartition(-close, k - 1, axis=1)[:, :k].ravel()
             row, lists = self.lists(pool[near], copy_ratio, copies, True)
-            place = np.argsort(np.argsort(-(x @ self.points.T), axis=1), axis=1)
-            first = np.full(len(near), len(self.points))
-            np.minimum.at(first, row, place[row // k, lists])
-            ranks.append(first)
-            entered += len(row)
-        ranks = np.sort(np.concatenate(ranks))
-        return int(ranks[math.ceil(recall * len(ranks)) - 1]) + 1, entered / len(ranks)
+            far = np.maximum(2 - 2 * x @ self.points.T, NEAR)
+            far /= far.min(axis=1, keepdims=True)
+            least = np.full(len(near), np.inf)
+            np.minimum.at(least, row, far[row // k, lists])
+            needed.append(least)
+        needed = np.sort(np.concatenate(needed))
+        return math.sqrt(needed[math.ceil(recall * len(needed)) - 1])
+
+
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Arrays of one length as the rows of a matrix."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.stack(column.to_numpy(zero_copy_only=False)).astype(np.float64)
+def _best(asked: np.ndarray, ids: np.ndarray, score: np.ndarray, most: int) -> np.ndarray:
+    """Places of the ``most`` highest scores of each query, ties by id, every id once."""
+    order = np.lexsort((ids, -score, asked))
+    again = np.zeros(len(order), bool)
+    again[1:] = (asked[order[1:]] == asked[order[:-1]]) & (ids[order[1:]] == ids[order[:-1]])
+    order = order[~again]
+    begins = np.searchsorted(asked[order], asked[order])
+    return order[np.arange(len(order)) - begins < most]
+
+
+def _compare(held: pa.Table, asking: pa.Table, most: int) -> pa.Table:
+    """The ``most`` nearest vectors to each query in the lists that it reads here."""
+    found = [(np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0))]
+    if held.num_rows and asking.num_rows:
+        held, q = held.sort_by([("list", "ascending"), ("vec_id", "ascending")]), _matrix(asking.column("v"))
+        x, ids, lists = _matrix(held.column("v")), held.column("vec_id").to_numpy(), held.column("list").to_numpy()
+        units, norms = _unit(x), np.sqrt((x * x).sum(axis=1))
+        asked_units, asked_norms = _unit(q), np.sqrt((q * q).sum(axis=1))
+        reads = asking.column("lists").combine_chunks()
+        reader, read = np.repeat(np.arange(len(q)), reads.value_lengths().to_numpy()), reads.flatten().to_numpy()
+        for name in np.unique(lists):
+            begin, end = np.searchsorted(lists, [name, name + 1])
+            readers = reader[read == name]
+            step = max(1, 2_000_000 // (end - begin))
+            for part in (readers[at : at + step] for at in range(0, len(readers), step)):
+                block = asked_units[part] @ units[begin:end].T
+                limit = np.partition(block, -most, axis=1)[:, -most] if end - begin > most else np.full(len(part), -2.0)
+                row, column = np.nonzero(block >= limit[:, None] - 1e-12)
+                row, column = part[row], column + begin
+                score = (x[column] * q[row]).sum(axis=1) / (norms[column] * asked_norms[row])
+                best = _best(row, ids[column], score, most)
+                found.append((row[best], ids[column[best]], score[best]))
+    row, vec_id, score = (np.concatenate(c) for c in zip(*found, strict=True))
+    best = _best(row, vec_id, score, most)
+    return pa.table([asking.column("same").take(pa.array(row[best])), pa.array(vec_id[best]), pa.array(score[best])], names=["same", "vec_id", "score"])
 
 
 def nearest(
@@ -143,8 +206,9 @@ def nearest(
 
     Both inputs hold ``vec_id`` and ``embedding`` (arrays of one length). Centroids come from a bounded sample;
     every vector enters the list of its nearest centroid and, near a boundary, those of several. A query reads
-    as many of its nearest lists as a sample needs to find ``recall`` of its true neighbours. Where that is much
-    of the table, as with vectors that form no clusters, every query is compared with every vector. Scores are taken in double precision on
+    the lists whose centroids are within a ratio of its nearest one's distance, which is as wide as a sample needs
+    to find ``recall`` of its true neighbours: a few lists where vectors form clusters, a good part of the table
+    where they form none. Scores are taken in double precision on
     the original vectors; ties go to the smaller vec_id. Equal vectors are searched once, and only the
     smallest k + 1 ids of each can be results, so very many copies do not fill a list. Vectors that are null,
     zero, or hold a null or non-finite component take no part. Repeated ids count once, with one of their
@@ -166,64 +230,54 @@ def nearest(
     total = base.count()
     if not total:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sample = base.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_VECTORS).select("v").toArrow()
-    sample = _unit(_matrix(sample.column("v").combine_chunks()))
-    centroids, probes = Centroids.fit(sample[::2], min(MOST_LISTS, max(1, total // list_size))), 1
-    if len(centroids.points) > 1 and len(sample) // 2 > k:
-        probes, entered = centroids.needed(sample[1::2].astype(np.float32), k, recall, copy_ratio, copies)
-        if probes * entered > WORTHWHILE * len(centroids.points):
-            centroids, probes = Centroids.fit(sample[:1], 1), 1
-    else:
-        centroids = Centroids.fit(sample[:1], 1)
+    hashed = F.xxhash64("vec_id")
+    # A little more than the sample, so that the sort never meets the whole table.
+    drawn = base.where(F.pmod(hashed, F.lit(1 << 30)) <= int(1.1 * SAMPLE_VECTORS / total * (1 << 30)))
+    sample = _unit(_matrix(drawn.orderBy(hashed).limit(SAMPLE_VECTORS).select("v").toArrow().column("v")))
+    centroids = Centroids.fit(sample[::2], min(MOST_LISTS, max(1, total // list_size)))
+    pool, fitted = sample[1::2].astype(np.float32), sample[::2].astype(np.float32)
+    ratio = centroids.ratio(pool, fitted[: TRIALS * len(fitted) // total], k, recall, copy_ratio, copies) if len(pool) > k else 1e3
     index = vectors.sparkSession.sparkContext.broadcast(centroids)
 
-    def route(choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]):
-        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for at in range(0, batch.num_rows, 2000):
-                    part = batch.slice(at, 2000)
-                    row, lists = choose(_unit(_matrix(part.column("v"))).astype(np.float32))
-                    yield pa.record_batch([pa.array(lists, pa.int32()), *part.take(pa.array(row)).columns], names=["list", *part.schema.names])
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (b.slice(at, 2000) for b in batches for at in range(0, b.num_rows, 2000)):
+            row, lists = index.value.lists(_unit(_matrix(part.column("v"))).astype(np.float32), copy_ratio, copies, True)
+            yield pa.record_batch([pa.array(lists, pa.int32()), *part.take(pa.array(row)).columns], names=["list", *part.schema.names])
+
+    listed = stored(base.select("vec_id", "v").mapInArrow(enter, "list int, vec_id long, v array<double>"), "lists")
+    # The lists stand one after another and are cut into parts of equal size, one for each task: a part holds several
+    # small lists or some of a large one. A query goes once to each part that holds any of its lists.
+    counts = np.zeros(len(centroids.points), np.int64)
+    for name, count in listed.groupBy("list").count().collect():
+        counts[name] = count
+    ends = np.cumsum(counts)
+    size = min(PART_VECTORS, max(SMALL_PART, -(-int(ends[-1]) // LEAST_PARTS)))
+    places = vectors.sparkSession.createDataFrame(
+        [(i, int(e - c), int(c)) for i, (e, c) in enumerate(zip(ends, counts, strict=True)) if c], "list int, begin long, count long")
 
-        return rows
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (b.slice(at, 2000) for b in batches for at in range(0, b.num_rows, 2000)):
+            row, lists = index.value.within(_unit(_matrix(part.column("v"))).astype(np.float32), ratio)
+            row, lists = row[counts[lists] > 0], lists[counts[lists] > 0]
+            first, last = (ends[lists] - counts[lists]) // size, (ends[lists] - 1) // size
+            often = last - first + 1
+            to = np.repeat(first, often) + np.arange(often.sum()) - np.repeat(np.cumsum(often) - often, often)
+            row, lists = np.repeat(row, often), np.repeat(lists, often)
+            order = np.lexsort((to, row))
+            row, lists, to = row[order], lists[order], to[order]
+            begins = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (to[1:] != to[:-1]))[: len(row)])
+            reads = pa.ListArray.from_arrays(pa.array(np.append(begins, len(row)), pa.int32()), pa.array(lists, pa.int32()))
+            yield pa.record_batch([pa.array(to[begins]), reads, *part.take(pa.array(row[begins])).columns], names=["part", "lists", *part.schema.names])
 
-    listed = stored(base.select("vec_id", "v").mapInArrow(
-        route(lambda x: index.value.lists(x, copy_ratio, copies, True)), "list int, vec_id long, v array<double>"), "lists")
     distinct = asked.groupBy("same").agg(F.first("v").alias("v"))
-    probing = stored(distinct.mapInArrow(route(lambda x: index.value.nearest(x, probes)), "list int, same string, v array<double>"), "probes")
-    # A list with many vectors or queries is cut into parts, and every part of the one meets every part of the other.
-    held_parts = F.greatest(F.ceil(F.count("*") / PART_VECTORS), F.least(F.ceil(F.count("*") / SMALL_PART), F.lit(LEAST_PARTS)))
-    sizes = listed.groupBy("list").agg(held_parts.alias("a")).join(
-        probing.groupBy("list").agg(F.ceil(F.count("*") / PART_QUERIES).alias("b")), "list")
-
-    def every(n: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-
-    left = listed.join(sizes, "list").select("list", F.pmod(F.xxhash64("vec_id"), "a").alias("i"), every("b").alias("j"), "vec_id", "v")
-    right = probing.join(sizes, "list").select("list", every("a").alias("i"), F.pmod(F.xxhash64("same"), "b").alias("j"), "same", "v")
-
-    def compare(held: pa.Table, asking: pa.Table) -> pa.Table:
-        out: list[list] = [[], [], []]
-        if held.num_rows and asking.num_rows:
-            x, ids = _matrix(held.column("v").combine_chunks()), held.column("vec_id").to_numpy()
-            order = np.argsort(ids, kind="stable")
-            x, ids = x[order], ids[order]
-            norms, units = np.sqrt((x * x).sum(axis=1)), _unit(x)
-            names, asked_v = asking.column("same").to_pylist(), _matrix(asking.column("v").combine_chunks())
-            for i, (name, q) in enumerate(zip(names, asked_v, strict=True)):
-                if i % 100 == 0:
-                    block = _unit(asked_v[i : i + 100]) @ units.T
-                    limits = np.partition(block, -(k + 1), axis=1)[:, -(k + 1)] if len(ids) > k + 1 else np.full(len(block), -2.0)
-                near = np.flatnonzero(block[i % 100] >= limits[i % 100] - 1e-12)
-                exact = (x[near] * q).sum(axis=1) / (norms[near] * np.sqrt((q * q).sum()))
-                best = np.argsort(-exact, kind="stable")[: k + 1]
-                out[0] += [name] * len(best)
-                out[1] += ids[near[best]].tolist()
-                out[2] += exact[best].tolist()
-        return pa.table([pa.array(out[0], pa.string()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.float64())], names=["same", "vec_id", "score"])
-
-    keys = ["list", "i", "j"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, "same string, vec_id long, score double")
+    shares = -(-asked.count() // PART_QUERIES) or 1
+    right = distinct.mapInArrow(ask, "part long, lists array<int>, same string, v array<double>").withColumn(
+        "share", F.pmod(F.xxhash64("same"), F.lit(shares)))
+    place = F.floor((F.col("begin") + F.pmod(hashed, "count")) / size)
+    left = listed.join(F.broadcast(places), "list").select(  # at most MOST_LISTS rows
+        "list", "vec_id", "v", place.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))).alias("share"))
+    found = left.groupBy("part", "share").cogroup(right.groupBy("part", "share")).applyInArrow(
+        lambda held, asking: _compare(held, asking, k + 1), "same string, vec_id long, score double")
     order = [F.col("score").desc(), "vec_id"]
     best = found.groupBy("same", "vec_id").agg(F.max("score").alias("score")).withColumn(
         "n", F.row_number().over(Window.partitionBy("same").orderBy(*order))).where(F.col("n") <= k + 1)
