@@ -320,6 +320,15 @@ def test_repeated_vectors_take_one_place(spark):
     assert len(want) == 50 and [r[:3] for r in got] == [r[:3] for r in want]
 
 
+def test_neighbours_in_the_smallest_tables(spark):
+    schema = "vec_id long, embedding array<float>, list int, part string"
+    rows = [(1, [1.0, 0.0], 5, "a"), (2, [0.0, 2.0], None, None), (3, [3.0, 0.0], 5, "b")]
+    for n, want in ((0, []), (1, []), (3, [(1, 1, 3, 1.0), (1, 2, 2, 0.0)])):
+        vectors = spark.createDataFrame(rows[:n], schema)
+        assert sorted(map(tuple, neighbours.nearest(vectors, vectors.where("vec_id = 1")).collect())) == want
+        assert neighbours.nearest(vectors, vectors.where("vec_id = 7")).count() == 0
+
+
 def test_quality_separates_held_out_documents(spark, mid_dir):
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet").withColumn("held_out", jobs.held_out())
     rows = jobs.quality_scores(spark, mid_dir).join(labels.drop("held_out"), "doc_id").where("held_out").collect()
