@@ -120,3 +120,13 @@ def test_stream_ordered_batches_laws(spark, odd_dir):
             k = brute.log_order_key(r.seq, brute.parse(r.value))
             assert last.get(r.key, k) <= k
             last[r.key] = k
+
+
+def test_delivered_positions_take_few_files(spark):
+    """Files rise with tasks plus log files, not with their product."""
+    folder = new_work_dir(spark, "test_index_files")
+    rows = spark.range(400).repartition(8).selectExpr("id % 20 AS file_no", "CAST(id AS string) AS replay_id")
+    SC.write_index(rows, folder, 0)
+    written = spark.read.parquet(f"{folder}/data")
+    assert written.count() == 400
+    assert len(written.inputFiles()) <= 20 + 8
