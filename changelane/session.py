@@ -27,6 +27,11 @@ DEFAULT_CONF = {
 }
 
 
+# Compressed bytes of a table that one task reads. Landed events take ten times that as text and more once parsed,
+# all of which a task may have to sort or keep.
+READ_BYTES = "16m"
+
+
 def build_session(master: str = "local[*]", app: str = "changelane", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the library's defaults."""
     builder = SparkSession.builder.master(master).appName(app)
@@ -39,10 +44,11 @@ def build_session(master: str = "local[*]", app: str = "changelane", **conf: str
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Pin the runtime settings the library's expressions depend on."""
+    """Pin the runtime settings the library's expressions depend on, and the most that one task reads."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.ansi.enabled", "true")
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", READ_BYTES)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
