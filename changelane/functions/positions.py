@@ -11,14 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from changelane.functions.events import ev, src
+from changelane.functions.let import let
 
 _FILE_NUMBER = r"\.([0-9]+)$"
 
 
 def file_number() -> Column:
     """Digits after the last dot of source.file, as a number (null when absent)."""
-    f = src("file")
-    return F.when(f.rlike(_FILE_NUMBER), F.regexp_extract(f, _FILE_NUMBER, 1).try_cast("bigint"))
+    return F.regexp_extract(src("file"), _FILE_NUMBER, 1).try_cast("bigint")
 
 
 def pos() -> Column:
@@ -30,21 +30,16 @@ def row() -> Column:
     return ev("row").try_cast("int")
 
 
-def has_order_position() -> Column:
-    """A position usable for ordering: numbered file and integer pos (row defaults to 0)."""
-    return file_number().isNotNull() & pos().isNotNull()
-
-
 def order_position() -> Column:
-    """Struct(file_no, pos, row) for ordering, null without an ordering position."""
-    return F.when(
-        has_order_position(),
+    """Struct(file_no, pos, row) for ordering, null without a numbered file and an integer pos (row defaults to 0)."""
+    return let(file_number(), lambda number: F.when(
+        number.isNotNull() & pos().isNotNull(),
         F.struct(
-            file_number().alias("file_no"),
+            number.alias("file_no"),
             pos().alias("pos"),
             F.coalesce(row(), F.lit(0)).alias("row"),
         ),
-    )
+    ))
 
 
 def has_replay_position() -> Column:
@@ -59,12 +54,10 @@ def log_order(seq: Column) -> Column:
     Events without an ordering position come first, by landing offset; then
     positioned events by file number, pos, row, and landing offset.
     """
-    has = has_order_position()
-    p = order_position()
-    return F.struct(
-        has.alias("positioned"),
+    return let(order_position(), lambda p: F.struct(
+        p.isNotNull().alias("positioned"),
         p["file_no"].alias("file_no"),
         p["pos"].alias("pos"),
         p["row"].alias("row"),
         seq.alias("seq"),
-    )
+    ))

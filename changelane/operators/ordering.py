@@ -139,7 +139,7 @@ def ordered_layout(keyed: DataFrame, partitions: int, tasks: int | None = None)
     """Physical layout for writing: keys whole per ``partition``, log order within.
 
     Needs ``key``, ``seq`` and either ``_ord`` (see ``with_delivery_columns``)
-    or the parsed event.  Rows are range-partitioned on (partition, key, log
+    or the parsed event; a ``partition`` from ``with_partition`` is kept.  Rows are range-partitioned on (partition, key, log
     order) over ``tasks`` tasks (default: the session's shuffle partitions,
     merged by adaptive execution when small), so a hot key is spread over
     consecutive tasks rather than piled into one.  Written with
@@ -148,7 +148,7 @@ def ordered_layout(keyed: DataFrame, partitions: int, tasks: int | None = None)
     """
     if "_ord" not in keyed.columns:
         keyed = keyed.withColumn("_ord", log_order(F.col("seq")))
-    laid = with_partition(keyed, partitions)
+    laid = keyed if "partition" in keyed.columns else with_partition(keyed, partitions)
     cols = [F.col("partition"), F.col("key"), F.col("_ord")]
     # Without an explicit count adaptive execution may merge adjacent ranges of a small batch.
     ranged = laid.repartitionByRange(tasks, *cols) if tasks else laid.repartitionByRange(*cols)

@@ -130,3 +130,17 @@ def test_delivered_positions_take_few_files(spark):
     written = spark.read.parquet(f"{folder}/data")
     assert written.count() == 400
     assert len(written.inputFiles()) <= 20 + 8
+
+
+def test_a_small_batch_is_kept_in_few_parts(spark, monkeypatch):
+    work, seen, layout = new_work_dir(spark, "test_few_parts"), [], SC.ordered_layout
+
+    def noted(kept, partitions):
+        seen.append(kept.rdd.getNumPartitions())
+        return layout(kept, partitions)
+
+    monkeypatch.setattr(SC, "ordered_layout", noted)
+    _land(spark, f"{work}/landing/part=0", [(i, T0, _event("mysql-bin.000001", i, 1000, i)) for i in range(50)])  # made-up rows
+    SC.run_stream(spark, f"{work}/landing", f"{work}/checkpoint", SC.collector_batch(CRM_KEY_RULES, None, f"{work}/out"))
+    assert len(seen) == 1 and seen[0] <= 4 < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert SC.collector_output(spark, f"{work}/out").count() == 50
