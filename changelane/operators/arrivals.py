@@ -21,11 +21,13 @@ from changelane.session import checkpoint_root
 
 SEQ_CHUNK = 1 << 16
 POS_BUCKET = 1 << 20
+# Rows that a task orders on average: they are narrow, so tasks measured by their compressed bytes would take far more.
+TASK_ROWS = 500_000
 
 
-def _running_count(rows: DataFrame, group: list[str], part: Column, order: list[str], counted: Column) -> DataFrame:
+def _running_count(rows: DataFrame, group: list[str], part: Column, order: list[str], counted: Column, tasks: int) -> DataFrame:
     """Append ``before``: the counted rows of the group ahead of each row. ``part`` rises with the order."""
-    rows = rows.withColumn("part", part)
+    rows = rows.withColumn("part", part).repartition(tasks, *group, "part")
     sizes = rows.groupBy(*group, "part").agg(F.count_if(counted).alias("size"))
     earlier = Window.partitionBy(*group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(*group, "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
@@ -34,6 +36,10 @@ def _running_count(rows: DataFrame, group: list[str], part: Column, order: list[
     return rows.join(starts, [*group, "part"]).withColumn("before", ahead).drop("part", "start")
 
 
+def _tasks(rows: int) -> int:
+    return 1 + rows // TASK_ROWS
+
+
 def behind_counts(points: DataFrame, queries: DataFrame, chunk: int = SEQ_CHUNK, bucket: int = POS_BUCKET) -> DataFrame:
     """For each query (db, s, p): distinct points with smaller s and greater p, if there are any.
 
@@ -42,7 +48,9 @@ def behind_counts(points: DataFrame, queries: DataFrame, chunk: int = SEQ_CHUNK,
     """
     place = F.struct(F.col("p.file_no").alias("file_no"), F.floor(F.col("p.pos") / bucket).alias("bucket"))
     checkpoint_root(points.sparkSession)
-    ranked = _running_count(points, ["db"], place, ["p"], F.lit(True)).withColumnRenamed("before", "r").checkpoint()
+    points = points.checkpoint()
+    number = points.count()
+    ranked = _running_count(points, ["db"], place, ["p"], F.lit(True), _tasks(number)).withColumnRenamed("before", "r").checkpoint()
     bits = (ranked.agg(F.max("r")).first()[0] or 0).bit_length()
     if not bits:
         return queries.select("db", "s", "p", F.lit(0).cast("long").alias("n")).where("n > 0")
@@ -51,7 +59,7 @@ def behind_counts(points: DataFrame, queries: DataFrame, chunk: int = SEQ_CHUNK,
     levels = both.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))))
     levels = levels.where(F.expr("(shiftright(r, bit) & 1 = 1) = is_point")).withColumn("block", F.expr("shiftright(r, bit + 1)"))
     # At equal offsets a query sorts before the point, which did not land earlier.
-    counted = _running_count(levels, ["db", "bit", "block"], F.floor(F.col("s") / chunk), ["s", "is_point"], F.col("is_point"))
+    counted = _running_count(levels, ["db", "bit", "block"], F.floor(F.col("s") / chunk), ["s", "is_point"], F.col("is_point"), _tasks(number * bits))
     return counted.where(~F.col("is_point")).groupBy("db", "s", "p").agg(F.sum("before").alias("n")).where("n > 0")
 
 

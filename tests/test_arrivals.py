@@ -3,7 +3,9 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from changelane.operators import arrivals
 from changelane.operators.arrivals import late_arrivals
 from changelane.plans import jobs
 from tests import brute
@@ -53,3 +55,10 @@ def test_reversed_log_is_counted_like_any_other(spark):
     rows = [(n, f'{{"op":"c","source":{{"file":"bin.1","pos":{100 - n}}}}}') for n in range(100)]
     log = spark.createDataFrame(rows, "seq long, value string").selectExpr("*", "timestamp'2026-06-01' AS landed_at")
     assert {(r.seq, r.behind) for r in late_arrivals(log, chunk=7, bucket=9).collect()} == {(n, n) for n in range(1, 100)}
+
+
+def test_running_counts_go_to_as_many_tasks_as_asked(spark):
+    rows = spark.range(1000).selectExpr("id % 3 AS g", "id AS s")
+    counted = arrivals._running_count(rows, ["g"], F.floor(F.col("s") / 100), ["s"], F.lit(True), 7)
+    assert counted.rdd.getNumPartitions() == 7
+    assert {r.s: r.before for r in counted.collect()} == {i: i // 3 for i in range(1000)}
