@@ -3,6 +3,7 @@
 from changelane import session
 from changelane.session import new_work_dir
 from changelane.sources.tables import read_change_log, read_change_log_stream
+from changelane.streaming.collector import run_stream
 
 
 def test_tasks_read_bounded_shares(spark, monkeypatch):
@@ -17,3 +18,24 @@ def test_tasks_read_bounded_shares(spark, monkeypatch):
         tasks = read_change_log(spark, path).rdd.getNumPartitions()
     session.apply_defaults(spark)
     assert tasks >= 15
+
+
+def _one_row_group(spark, rows):
+    # Made-up log in a single row group, which Spark gives to one task whatever the number of splits.
+    path = new_work_dir(spark, "test_row_group")
+    text = "concat(sha2(cast(id AS string), 512), sha2(cast(-id AS string), 512)) AS value"
+    log = spark.range(0, rows, 1, 1).selectExpr("id AS seq", "timestamp_seconds(id) AS landed_at", text)
+    log.write.option("compression", "none").parquet(path)
+    return path
+
+
+def _largest_share(df):
+    return max(len(part) for part in df.select("seq").rdd.glom().collect())
+
+
+def test_a_streamed_row_group_is_dealt_to_all_tasks(spark):
+    shares = []
+    run_stream(spark, _one_row_group(spark, 20_000), new_work_dir(spark, "test_checkpoint"),
+               lambda batch, _: shares.append((batch.count(), _largest_share(batch))))
+    assert [rows for rows, _ in shares] == [20_000]
+    assert shares[0][1] < 10_000
