@@ -7,6 +7,7 @@ malformed payloads are carried along unchanged instead of failing the read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changelane.session import apply_defaults
 
@@ -42,15 +43,27 @@ def read_data_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, base_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a batch input into at least ``min_partitions`` tasks when it has fewer.
+def spread(df: DataFrame, min_partitions: int | None = None, by: str | None = None) -> DataFrame:
+    """Deal a batch input to as many tasks as its size asks for, ``min_partitions`` at least.
 
     Parsing JSON is CPU-bound; a log stored as a few large row groups would
-    otherwise be parsed by a few tasks.  Inputs with enough file splits (the
-    normal case for a large log) are returned untouched, with no shuffle.
+    otherwise be parsed, and kept, by a few tasks.  Inputs whose file splits
+    are many and hold like numbers of rows (the normal case for a large log)
+    are returned untouched, with no shuffle.  Rows go by the hash of ``by``,
+    which needs no memory, or else in turn, for which Spark sorts them first.
     """
+    splits = df.rdd.getNumPartitions()
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    if splits >= target and (min_partitions or _even(df, splits)):
+        return df
+    return df.repartition(max(target, splits), *([by] if by else []))
+
+
+def _even(df: DataFrame, splits: int) -> bool:
+    """Whether no split has over twice its share of the rows, which file footers tell. A row group lies in one split."""
+    rows = df.groupBy(F.spark_partition_id()).count()
+    total, most = rows.agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.max("count"), F.lit(0))).first()
+    return most * splits <= 2 * total
 
 
 def deal_batch(batch: DataFrame) -> DataFrame:
@@ -61,7 +74,7 @@ def deal_batch(batch: DataFrame) -> DataFrame:
 
 def read_change_log(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """Read a landed change log with its declared schema; every row is kept as stored."""
-    return spread(spark.read.schema(CHANGE_LOG_SCHEMA).parquet(path), min_partitions)
+    return spread(spark.read.schema(CHANGE_LOG_SCHEMA).parquet(path), min_partitions, "seq")
 
 
 def read_change_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:

@@ -33,6 +33,18 @@ def _largest_share(df):
     return max(len(part) for part in df.select("seq").rdd.glom().collect())
 
 
+def test_a_large_row_group_is_dealt_to_all_tasks(spark, monkeypatch):
+    path = _one_row_group(spark, 20_000)
+    with monkeypatch.context() as patch:
+        patch.setattr(session, "READ_BYTES", "500k")
+        session.apply_defaults(spark)
+        log = read_change_log(spark, path)
+        assert log.rdd.getNumPartitions() >= 8
+        assert _largest_share(log) < 5_000
+    session.apply_defaults(spark)
+    assert log.count() == 20_000
+
+
 def test_a_streamed_row_group_is_dealt_to_all_tasks(spark):
     shares = []
     run_stream(spark, _one_row_group(spark, 20_000), new_work_dir(spark, "test_checkpoint"),
