@@ -137,7 +137,9 @@ def repeated_spans(docs: DataFrame, *, window: int = 35, shard_passages: int = S
     runs = repeated_runs(docs, window, GRAMS[0]).mapInArrow(lambda b: _passages(b, window), "row_key long, start int, passage binary, anchor long")
     passages = stored(_named(runs), "passages")
     release_shuffles(docs.sparkSession)
-    found = _repeats(passages.select("anchor", "passage", F.lit(1).cast("long").alias("copies"), *NAMES), window, (*GRAMS[1:], window), shard_passages, crowded)
+    counted = passages.select("anchor", "passage", F.lit(1).cast("long").alias("copies"), *NAMES)
+    # Stored, so that the passages' way to their shards takes no disk any more when the whole texts are joined.
+    found = stored(_repeats(counted, window, (*GRAMS[1:], window), shard_passages, crowded), "passage-repeats")
     places = passages.select("row_key", "start", *NAMES).join(found, NAMES)
     return places.groupBy("row_key").agg(F.flatten(F.collect_set(_shifted(F.col("spans"), F.col("start")))).alias("spans"))
 

@@ -30,6 +30,8 @@ DEFAULT_CONF = {
 # Compressed bytes of a table that one task reads. Landed events take ten times that as text and more once parsed,
 # all of which a task may have to sort or keep.
 READ_BYTES = "16m"
+# Whether Spark deletes a query's shuffle files when the query ends, not when the driver collects its garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str = "local[*]", app: str = "changelane", **conf: str) -> SparkSession:
@@ -89,10 +91,17 @@ def remove_folder(spark: SparkSession, path: str) -> None:
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write a result once under the shared folder and read it back, so that later steps neither recompute it
-    nor depend on the executors that made it, and read only the columns they use."""
-    path = new_work_dir(df.sparkSession, job)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    nor depend on the executors that made it, and read only the columns they use.
+
+    The shuffle files behind it go as soon as it is written."""
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, job)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def release_shuffles(spark: SparkSession) -> None:

@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -18,7 +19,7 @@ import corpus_pipeline
 from changelane.llm import counts, fingerprints, jobs, mixing, neighbours, packing, quality, simhash, substrings, suffixes, warc
 from changelane.llm.components import components
 from changelane.llm.fm_index import FmIndex
-from changelane.session import new_work_dir
+from changelane.session import new_work_dir, stored
 
 SCHEMA = "doc_id long, text string, source string, n_tokens long, kept string, score double"
 
@@ -116,6 +117,26 @@ def test_substring_removal_equals_plain_windows(docs, texts, none, sizes):
     assert substrings.remove_repeats(none).count() == 0
 
 
+def shuffle_files(spark):
+    held = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+    return {name for name in held.split("\n") if "/shuffle_" in name}
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    before = shuffle_files(spark)
+    rows = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "test")
+    until = time.time() + 20
+    while shuffle_files(spark) - before and time.time() < until:  # Spark deletes them in the background
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - before
+    assert {r["k"]: r["count"] for r in rows.collect()} == {k: 143 if k < 6 else 142 for k in range(7)}
+
+
+def test_texts_are_joined_after_the_search_for_repeats(docs):
+    last_job = substrings.remove_repeats(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" not in last_job and "passage#" not in last_job
+
+
 def test_index_finds_repeats_of_any_length():
     rng = np.random.default_rng(2)
     rows = [rng.integers(1, 4, rng.integers(5, 40)) for _ in range(60)]
