@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelane.llm.texts import flat, run_hashes, slices, sliding_min, word_hashes, words
-from changelane.session import stored
+from changelane.session import discard, stored
 
 RUNS_SCHEMA = "row_key long, anchor long, start int, windows int, place int, last int"
 
@@ -70,4 +70,7 @@ def repeated_runs(docs: DataFrame, window: int, gram: int) -> DataFrame:
     runs = stored(keyed.drop("doc_id").mapInArrow(rows, RUNS_SCHEMA), "runs")
     again = runs.groupBy("anchor").agg(F.sum(F.when(F.col("last") > F.col("place"), 2).otherwise(1)).alias("times")).where("times > 1")
     kept = runs.join(again, "anchor").groupBy("row_key").agg(F.collect_set(F.struct("start", "windows", "place", "last", "anchor", "times")).alias("runs"))
+    # Stored, so that the runs' way to their anchors takes no disk any more when the whole texts are joined.
+    kept = stored(kept, "repeated-runs")
+    discard(runs)
     return keyed.join(kept, "row_key")

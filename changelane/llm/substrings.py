@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from changelane.llm.anchors import find_runs, repeated_runs, row_key
 from changelane.llm.fm_index import FmIndex
 from changelane.llm.texts import flat, slices, words
-from changelane.session import release_shuffles, stored
+from changelane.session import discard, release_shuffles, stored
 
 #: Word groups that name a passage's anchor, from the short ones that keep passages long to whole windows.
 GRAMS = (8, 20)
@@ -107,8 +107,8 @@ def _repeats(passages: DataFrame, window: int, grams: tuple[int, ...], shard_pas
     once. Anchors shared by too many different passages are not indexed whole: their passages are cut by longer word
     groups, at last window by window, and what repeats in the pieces is put together again.
     """
-    distinct = passages.groupBy("anchor", *NAMES, "passage").agg(F.sum("copies").alias("copies"))
-    sizes = stored(passages.select("anchor", *NAMES).distinct().groupBy("anchor").count(), "anchor-sizes")
+    distinct = stored(passages.groupBy("anchor", *NAMES, "passage").agg(F.sum("copies").alias("copies")), "distinct-passages")
+    sizes = stored(distinct.groupBy("anchor").count(), "anchor-sizes")
     total, most = sizes.agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.max("count"), F.lit(0))).first()
     split = most > crowded and bool(grams)
     busy = sizes.where(F.col("count") > crowded).select("anchor")
@@ -118,6 +118,8 @@ def _repeats(passages: DataFrame, window: int, grams: tuple[int, ...], shard_pas
     found = plain.select(shard, "passage", "copies", *NAMES).groupBy("shard").applyInArrow(
         lambda part: _search(part, window), f"id long, other_id long, spans {SPANS}")
     if not split:
+        found = stored(found, "passage-repeats")
+        discard(distinct)
         return found
     pieces = _named(distinct.join(busy, "anchor", "left_semi").mapInArrow(
         lambda b: _pieces(b, window, grams[0]), "whole_id long, whole_other_id long, copies long, start int, passage binary, anchor long"))
@@ -125,7 +127,10 @@ def _repeats(passages: DataFrame, window: int, grams: tuple[int, ...], shard_pas
     inner = _repeats(pieces.select("anchor", "passage", "copies", *NAMES), window, grams[1:], shard_passages, crowded)
     places = pieces.select("whole_id", "whole_other_id", "start", *NAMES).join(inner, NAMES)
     whole = places.groupBy("whole_id", "whole_other_id").agg(F.flatten(F.collect_list(_shifted(F.col("spans"), F.col("start")))).alias("spans"))
-    return found.union(whole)
+    found = stored(found.union(whole), "passage-repeats")
+    for rows in (distinct, pieces, inner):
+        discard(rows)
+    return found
 
 
 def repeated_spans(docs: DataFrame, *, window: int = 35, shard_passages: int = SHARD_PASSAGES, crowded: int = CROWDED) -> DataFrame:
@@ -135,13 +140,18 @@ def repeated_spans(docs: DataFrame, *, window: int = 35, shard_passages: int = S
     ``anchors.row_key``.
     """
     runs = repeated_runs(docs, window, GRAMS[0]).mapInArrow(lambda b: _passages(b, window), "row_key long, start int, passage binary, anchor long")
-    passages = stored(_named(runs), "passages")
+    passages = stored(runs, "passages")
     release_shuffles(docs.sparkSession)
-    counted = passages.select("anchor", "passage", F.lit(1).cast("long").alias("copies"), *NAMES)
-    # Stored, so that the passages' way to their shards takes no disk any more when the whole texts are joined.
-    found = stored(_repeats(counted, window, (*GRAMS[1:], window), shard_passages, crowded), "passage-repeats")
-    places = passages.select("row_key", "start", *NAMES).join(found, NAMES)
-    return places.groupBy("row_key").agg(F.flatten(F.collect_set(_shifted(F.col("spans"), F.col("start")))).alias("spans"))
+    named = _named(passages)
+    counted = named.select("anchor", "passage", F.lit(1).cast("long").alias("copies"), *NAMES)
+    found = _repeats(counted, window, (*GRAMS[1:], window), shard_passages, crowded)
+    places = named.select("row_key", "start", *NAMES).join(found, NAMES)
+    spans = places.groupBy("row_key").agg(F.flatten(F.collect_set(_shifted(F.col("spans"), F.col("start")))).alias("spans"))
+    # Stored, so that the passages take no disk any more when the whole texts are joined.
+    spans = stored(spans, "repeated-spans")
+    for rows in (passages, found):
+        discard(rows)
+    return spans
 
 
 def remove_repeats(docs: DataFrame, *, window: int = 35, **sizes: int) -> DataFrame:

@@ -6,6 +6,7 @@ import gc
 import logging
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,8 @@ DEFAULT_CONF = {
 READ_BYTES = "16m"
 # Whether Spark deletes a query's shuffle files when the query ends, not when the driver collects its garbage.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Folders that ``stored`` wrote, by the rows that it returned.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(master: str = "local[*]", app: str = "changelane", **conf: str) -> SparkSession:
@@ -101,7 +104,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
         df.write.option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    rows = spark.read.schema(df.schema).parquet(path)
+    _folders[rows] = path
+    return rows
+
+
+def discard(rows: DataFrame) -> None:
+    """Delete the files of a result of ``stored`` once no later step reads it."""
+    remove_folder(rows.sparkSession, _folders.pop(rows))
 
 
 def release_shuffles(spark: SparkSession) -> None:

@@ -7,6 +7,7 @@ import random
 import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import corpus_pipeline
 from changelane.llm import counts, fingerprints, jobs, mixing, neighbours, packing, quality, simhash, substrings, suffixes, warc
 from changelane.llm.components import components
 from changelane.llm.fm_index import FmIndex
-from changelane.session import new_work_dir, stored
+from changelane.session import checkpoint_root, new_work_dir, stored
 
 SCHEMA = "doc_id long, text string, source string, n_tokens long, kept string, score double"
 
@@ -137,6 +138,15 @@ def test_texts_are_joined_after_the_search_for_repeats(docs):
     assert "FlatMapGroupsInArrow" not in last_job and "passage#" not in last_job
 
 
+@pytest.mark.parametrize("sizes", [{}, {"crowded": 2, "shard_passages": 3}])
+def test_passages_take_no_disk_when_texts_are_joined(spark, docs, sizes):
+    folder = Path(checkpoint_root(spark).removeprefix("file:"), "changelane")
+    before = set(folder.glob("*"))
+    substrings.remove_repeats(docs, **sizes)
+    left = {path.name.rpartition("-")[0] for path in set(folder.glob("*")) - before}
+    assert left <= {"repeated-runs", "anchor-sizes", "repeated-spans"}
+
+
 def test_index_finds_repeats_of_any_length():
     rng = np.random.default_rng(2)
     rows = [rng.integers(1, 4, rng.integers(5, 40)) for _ in range(60)]
